@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 SCHEMAS: dict[str, str] = {
     # One row per snapshot row of a book: a stock plus up to four option legs.
@@ -70,8 +71,14 @@ KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
+_TYPES = {"long": LongType(), "int": IntegerType(), "double": DoubleType(),
+          "string": StringType(), "date": DateType(), "timestamp": TimestampType()}
+
+
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    """The declared schema of a table (flat ``name type`` lists, no session needed)."""
+    fields = [c.split() for c in SCHEMAS[name].split(",")]
+    return StructType([StructField(n, _TYPES[t]) for n, t in fields])
 
 
 def table_path(data_dir: str, name: str) -> str:
