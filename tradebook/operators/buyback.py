@@ -109,7 +109,7 @@ ltd AS (SELECT day, max(c) AS ltd FROM cand
         GROUP BY day),
 r AS (
   SELECT b.*, b.sc_book_date AS s, b.sc_exp_date AS e,
-         CASE WHEN NOT isnan(b.sc_book_price) THEN b.sc_book_price END AS prem,
+         CASE WHEN NOT (CAST(b.sc_book_price AS VARCHAR) LIKE '%nan') THEN b.sc_book_price END AS prem,
          {ask_expr} AS ask_value, l.ltd
   FROM base b LEFT JOIN ltd l ON l.day = b.sc_exp_date),
 m AS (
@@ -135,7 +135,7 @@ FROM n
 
 SCREEN_BUYBACKS_SQL = _screen_sql(
     "base AS (SELECT * FROM positions WHERE sc_exp_date IS NOT NULL)",
-    "CASE WHEN NOT isnan(b.sc_current_ask) THEN b.sc_current_ask END", "")
+    "CASE WHEN NOT (CAST(b.sc_current_ask AS VARCHAR) LIKE '%nan') THEN b.sc_current_ask END", "")
 
 
 def _repriced_sql() -> str:
@@ -148,7 +148,7 @@ base AS (
   WHERE p.sc_exp_date IS NOT NULL)"""
     return _screen_sql(
         rows,
-        "COALESCE(b.chain_ask, CASE WHEN NOT isnan(b.sc_current_ask) THEN b.sc_current_ask END)",
+        "COALESCE(b.chain_ask, CASE WHEN NOT (CAST(b.sc_current_ask AS VARCHAR) LIKE '%nan') THEN b.sc_current_ask END)",
         "ask_value AS ask, CASE WHEN chain_ask IS NOT NULL THEN 'chain' ELSE 'sheet' END AS ask_source,")
 
 

@@ -130,21 +130,21 @@ def price_equities(positions: DataFrame, quotes: DataFrame, bars: DataFrame,
 # Reference SQL (DuckDB) for the jobs above. The as-of day is 2026-11-20.
 
 _PRICE_EXPR = """COALESCE(
-    CASE WHEN NOT isnan(last_price) THEN last_price END,
-    CASE WHEN NOT isnan(last_price_alt) THEN last_price_alt END,
-    CASE WHEN NOT isnan(regular_market_price) THEN regular_market_price END,
-    CASE WHEN NOT isnan(current_price) THEN current_price END,
-    CASE WHEN NOT isnan(previous_close) THEN previous_close END,
-    CASE WHEN NOT isnan(previous_close_alt) THEN previous_close_alt END)"""
+    CASE WHEN NOT (CAST(last_price AS VARCHAR) LIKE '%nan') THEN last_price END,
+    CASE WHEN NOT (CAST(last_price_alt AS VARCHAR) LIKE '%nan') THEN last_price_alt END,
+    CASE WHEN NOT (CAST(regular_market_price AS VARCHAR) LIKE '%nan') THEN regular_market_price END,
+    CASE WHEN NOT (CAST(current_price AS VARCHAR) LIKE '%nan') THEN current_price END,
+    CASE WHEN NOT (CAST(previous_close AS VARCHAR) LIKE '%nan') THEN previous_close END,
+    CASE WHEN NOT (CAST(previous_close_alt AS VARCHAR) LIKE '%nan') THEN previous_close_alt END)"""
 
 BEST_EQUITY_PRICE_SQL = f"""
 SELECT quote_id, ticker, {_PRICE_EXPR} AS price,
-       CASE WHEN NOT isnan(last_price) THEN 'last_price'
-            WHEN NOT isnan(last_price_alt) THEN 'last_price_alt'
-            WHEN NOT isnan(regular_market_price) THEN 'regular_market_price'
-            WHEN NOT isnan(current_price) THEN 'current_price'
-            WHEN NOT isnan(previous_close) THEN 'previous_close'
-            WHEN NOT isnan(previous_close_alt) THEN 'previous_close_alt' END AS source
+       CASE WHEN NOT (CAST(last_price AS VARCHAR) LIKE '%nan') THEN 'last_price'
+            WHEN NOT (CAST(last_price_alt AS VARCHAR) LIKE '%nan') THEN 'last_price_alt'
+            WHEN NOT (CAST(regular_market_price AS VARCHAR) LIKE '%nan') THEN 'regular_market_price'
+            WHEN NOT (CAST(current_price AS VARCHAR) LIKE '%nan') THEN 'current_price'
+            WHEN NOT (CAST(previous_close AS VARCHAR) LIKE '%nan') THEN 'previous_close'
+            WHEN NOT (CAST(previous_close_alt AS VARCHAR) LIKE '%nan') THEN 'previous_close_alt' END AS source
 FROM equity_quotes
 """
 
@@ -179,7 +179,7 @@ last_close AS (
     SELECT ticker, close_price, ts,
            row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, bar_id DESC) AS rn
     FROM bars
-    WHERE close_price IS NOT NULL AND NOT isnan(close_price)
+    WHERE close_price IS NOT NULL AND NOT (CAST(close_price AS VARCHAR) LIKE '%nan')
       AND CAST(timezone('America/New_York', ts) AS DATE) = DATE '2026-11-20') WHERE rn = 1)
 """
 

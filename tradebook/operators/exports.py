@@ -246,7 +246,7 @@ VERIFY_PRICE_WRITES_SQL = f"""
 WITH {_PARSED_CTE}
 SELECT c.row_id, c.section, c.symbol, c.stored, cur.price AS expected,
        CASE WHEN c.stored IS NULL AND cur.price IS NULL THEN 'ok'
-            WHEN isnan(c.stored) THEN 'not_comparable'
+            WHEN (CAST(c.stored AS VARCHAR) LIKE '%nan') THEN 'not_comparable'
             WHEN c.stored IS NULL THEN 'missing'
             WHEN cur.price IS NULL THEN 'mismatch'
             WHEN abs(c.stored - cur.price) <= 0.001 THEN 'ok'

@@ -259,9 +259,9 @@ lines AS (
     FROM option_chain) WHERE rn = 1),
 found AS (
   SELECT r.occ, l.fetch_id AS chain_fetch, ln.fetch_id, ln.quote_row_id,
-         CASE WHEN NOT isnan(ln.bid) AND ln.bid >= 0 THEN ln.bid END AS b,
-         CASE WHEN NOT isnan(ln.ask) AND ln.ask >= 0 THEN ln.ask END AS a,
-         CASE WHEN NOT isnan(ln.last_price) AND ln.last_price >= 0 THEN ln.last_price END AS lp
+         CASE WHEN NOT (CAST(ln.bid AS VARCHAR) LIKE '%nan') AND ln.bid >= 0 THEN ln.bid END AS b,
+         CASE WHEN NOT (CAST(ln.ask AS VARCHAR) LIKE '%nan') AND ln.ask >= 0 THEN ln.ask END AS a,
+         CASE WHEN NOT (CAST(ln.last_price AS VARCHAR) LIKE '%nan') AND ln.last_price >= 0 THEN ln.last_price END AS lp
   FROM req r LEFT JOIN latest l USING (underlying, expiry)
   LEFT JOIN lines ln ON ln.fetch_id = l.fetch_id AND ln.contract_symbol = r.occ),
 quotes AS (
@@ -308,9 +308,9 @@ SELECT occ, quote_row_id, fetch_id FROM found
 NORMALIZE_QUOTES_SQL = """
 WITH s AS (
   SELECT quote_row_id, contract_symbol,
-         CASE WHEN NOT isnan(bid) AND bid >= 0 THEN bid END AS b,
-         CASE WHEN NOT isnan(ask) AND ask >= 0 THEN ask END AS a,
-         CASE WHEN NOT isnan(last_price) AND last_price >= 0 THEN last_price END AS lp
+         CASE WHEN NOT (CAST(bid AS VARCHAR) LIKE '%nan') AND bid >= 0 THEN bid END AS b,
+         CASE WHEN NOT (CAST(ask AS VARCHAR) LIKE '%nan') AND ask >= 0 THEN ask END AS a,
+         CASE WHEN NOT (CAST(last_price AS VARCHAR) LIKE '%nan') AND last_price >= 0 THEN last_price END AS lp
   FROM option_chain)
 SELECT quote_row_id, contract_symbol,
        CASE WHEN b IS NOT NULL OR a IS NOT NULL THEN COALESCE(b, 0.0) END AS bid,

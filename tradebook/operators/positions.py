@@ -174,13 +174,13 @@ WHERE row_pos >= 10 AND row_pos < 50
 EXPIRED_SHORT_CALLS_SQL = """
 SELECT row_id, book, row_pos, symbol, sc_exp_date, sc_strike_price, sc_book_price, sc_dte
 FROM positions
-WHERE sc_dte <= 0 AND sc_intrinsic_value = 0 AND NOT isnan(sc_intrinsic_value)
+WHERE sc_dte <= 0 AND sc_intrinsic_value = 0 AND NOT (CAST(sc_intrinsic_value AS VARCHAR) LIKE '%nan')
 """
 
 ASSIGNED_SHORT_CALLS_SQL = """
 SELECT row_id, book, row_pos, symbol, sc_exp_date, sc_intrinsic_value, sc_dte
 FROM positions
-WHERE sc_dte <= 0 AND sc_intrinsic_value > 0 AND NOT isnan(sc_intrinsic_value)
+WHERE sc_dte <= 0 AND sc_intrinsic_value > 0 AND NOT (CAST(sc_intrinsic_value AS VARCHAR) LIKE '%nan')
 """
 
 SELECTED_POSITIONS_SQL = """
