@@ -30,14 +30,16 @@ def _castable(column_name: Column, value: Column) -> Column:
     return expr.otherwise(F.lit(False))
 
 
-def checked_edits(edits: DataFrame, positions: DataFrame) -> DataFrame:
+def checked_edits(edits: DataFrame, positions: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Every distinct edit with its target row (``target_row_id``) and ``reason``.
 
     ``reason`` is null for a valid edit, else the first failing test:
     no_target, unknown_row, unknown_column, bad_value. Targets resolve by two
     equi-joins (on ``row_id``, and on ``(book, row_pos)``), never by a scan.
+    Exact repeats collapse unless ``dedupe`` is off (a stream whose later
+    steps are insensitive to repeats need not keep every edit id in state).
     """
-    distinct = edits.dropDuplicates(["edit_id"])
+    distinct = edits.dropDuplicates(["edit_id"]) if dedupe else edits
     by_id = (distinct.where(F.col("row_id").isNotNull())
              .join(positions.select(F.col("row_id"), F.col("row_id").alias("target_row_id")),
                    "row_id", "left"))

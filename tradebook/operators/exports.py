@@ -26,14 +26,14 @@ SECTION_COLUMNS = {s: (sym, tgt) for s, _, _, _, sym, tgt in EXPORT_SECTIONS}
 SECTION_NAMES = {s: name for s, name, *_ in EXPORT_SECTIONS}
 
 
-def parse_exports(exports: DataFrame) -> DataFrame:
+def parse_exports(exports: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Exact repeats collapsed, the payload parsed, ``usable`` and ``created_at`` added.
 
     A payload is usable when it parses as JSON with an identity object and
     all five sections; ``created`` is read as a local timestamp.
     """
     doc = F.from_json("payload", PAYLOAD_SCHEMA)
-    parsed = exports.dropDuplicates(["export_id"]).withColumn("doc", doc)
+    parsed = (exports.dropDuplicates(["export_id"]) if dedupe else exports).withColumn("doc", doc)
     usable = F.col("doc.identity").isNotNull()
     for _, name, *_ in EXPORT_SECTIONS:
         usable = usable & F.col(f"doc.{name}").isNotNull()
