@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions.columns import first_usable, first_usable_source
@@ -107,10 +107,12 @@ def price_fallback(positions: DataFrame, quotes: DataFrame, bars: DataFrame,
                  .select("book", "ticker").distinct())
     primary = requested.join(equity_quote_lookup(quotes).select("ticker", "price"),
                              "ticker", "left")
-    decision = (primary.groupBy("book")
-                .agg((~F.bool_or(F.col("price").isNotNull())).alias("used_fallback")))
+    # The all-or-nothing decision is a window over the book's requested
+    # tickers (bounded by one sheet), so the priced requests are planned once.
+    decided = primary.withColumn(
+        "used_fallback", ~F.bool_or(F.col("price").isNotNull()).over(Window.partitionBy("book")))
     closes = last_close(bars, day).select("ticker", F.col("close_price"))
-    return (primary.join(decision, "book")
+    return (decided
             .join(closes, "ticker", "left")
             .select("book", "ticker", "used_fallback",
                     F.when(F.col("used_fallback"), F.col("close_price"))
