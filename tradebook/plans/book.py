@@ -107,6 +107,22 @@ def close_expired_short_calls(spark: SparkSession, data_dir: str, *, strict: boo
     return audit.select("row_id", "book", "symbol", "campaign_id", "status", "leg_id")
 
 
+def close_out_ledger(spark: SparkSession, data_dir: str, *,
+                     out_dir: str | None = None) -> DataFrame:
+    """The ledger after the close-out: matched legs closed with their exit fields.
+
+    Written as a new ledger version from a written audit table; every other
+    leg and column is unchanged.
+    """
+    root = out_dir or work_dir(spark, "tradebook", "close_out")
+    audit_path = versions.write_version(close_out_audit(spark, data_dir), f"{root}/audit")
+    path = versions.write_version(
+        closeout.close_legs(table(spark, data_dir, "ledger", clean=False),
+                            spark.read.parquet(audit_path)),
+        f"{root}/ledger")
+    return spark.read.parquet(path)
+
+
 def close_out_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return closeout.status_counts(close_out_audit(spark, data_dir))
 
