@@ -18,17 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradebook.session import work_dir
-from tradebook.sources.tables import schema_of
+from tradebook.sources.tables import schema_of, table_path
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def feed(spark: SparkSession, data_dir: str, name: str, *,
          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table's files under ``data_dir`` as a stream, under its declared schema."""
-    reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """The table under ``data_dir`` as a stream, under its declared schema.
+
+    A table folder (``<name>.parquet/`` holding part files that keep
+    arriving) is watched as is; a single file is picked out of ``data_dir``.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_folder(spark: SparkSession, job: str, run_root: str | None) -> str:
