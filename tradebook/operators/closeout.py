@@ -35,7 +35,8 @@ from tradebook.operators.positions import clear_short_calls, expired_short_calls
 
 ABORT_STATUSES = ["bad_symbol", "unknown_trade", "ambiguous", "missing_premium"]
 
-_OUT_TYPE = "array<struct<row_id:bigint,status:string,leg_id:bigint>>"
+_OUT_TYPE = ("array<struct<row_id:bigint,row_pos:bigint,symbol:string,status:string,"
+             "leg_id:bigint,sc_exp_date:date,last_price:double>>")
 
 
 def expiring_rows(positions: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def _fold_step(legs):
             F.abs(l["premium"] - x["book_price"]).alias("d"), l["row_pos"].alias("p"),
             l["leg_id"].alias("id"))))
         tranche = x["has_tranches"]
-        status = (F.when(n == 0, "no_open_leg")
+        status = (F.when(x["status"] != "ok", x["status"])
+                  .when(n == 0, "no_open_leg")
                   .when(~tranche & (n > 1), "ambiguous")
                   .when(~tranche, "closed")
                   .when(F.size(m1) == 0, "no_expiry_match")
@@ -67,8 +69,10 @@ def _fold_step(legs):
         closed = status == "closed"
         used = F.when(closed, F.array_append(acc["used"], chosen)).otherwise(acc["used"])
         out = F.array_append(acc["out"], F.struct(
-            x["row_id"].alias("row_id"), status.alias("status"),
-            F.when(closed, chosen).alias("leg_id")))
+            x["row_id"].alias("row_id"), x["row_pos"].alias("row_pos"),
+            x["symbol"].alias("symbol"), status.alias("status"),
+            F.when(closed, chosen).alias("leg_id"), x["sc_exp_date"].alias("sc_exp_date"),
+            x["last_price"].alias("last_price")))
         return F.struct(used.alias("used"), out.alias("out"))
     return step
 
@@ -79,42 +83,41 @@ def close_out(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     Columns: row_id, book, row_pos, symbol, ticker, campaign_id, status,
     leg_id, sc_exp_date, last_price. Each campaign's expiring rows and open
     short-call legs become two arrays ordered by sheet and ledger position;
-    the fold walks the rows carrying the legs already used. Work per
-    campaign is rows x open short calls of that campaign; only campaigns with
-    an expiring row are gathered.
+    the fold walks the rows carrying the legs already used. Rows whose
+    campaign did not resolve form groups of their own (keyed by row_id) and
+    pass through with their status, so the positions are scanned once. Work
+    per campaign is rows x open short calls of that campaign; only campaigns
+    with an expiring row gather their legs.
     """
     rows = expiring_rows(positions)
-    resolved = resolve_campaigns(rows, ledger).join(
-        rows.select("row_id", "sc_exp_date", "sc_strike_price", "sc_book_price", "last_price"),
-        "row_id")
+    resolved = resolve_campaigns(rows, ledger, carry=(
+        "sc_exp_date", "sc_strike_price", "sc_book_price", "last_price"))
+    ok = F.col("status") == "ok"
     campaign = ["book", "ticker", "campaign_id"]
-    ok = resolved.where(F.col("status") == "ok")
-    row_lists = (ok.groupBy(*campaign)
+    row_lists = (resolved
+                 .withColumn("_solo", F.when(~ok, F.col("row_id")))
+                 .groupBy(*campaign, "_solo")
                  .agg(F.sort_array(F.collect_list(F.struct(
-                     "row_pos", "row_id", "has_tranches", "sc_exp_date", "sc_strike_price",
-                     F.col("sc_book_price").try_cast("decimal(18,4)").alias("book_price"))))
-                     .alias("rows")))
+                     "row_pos", "row_id", "symbol", "status", "has_tranches", "sc_exp_date",
+                     "sc_strike_price",
+                     F.col("sc_book_price").try_cast("decimal(18,4)").alias("book_price"),
+                     "last_price"))).alias("rows")))
+    wanted = row_lists.where(F.col("_solo").isNull()).select(*campaign)
     legs = (ledger.where((F.col("leg_type") == "SC") & is_open())
             .select("book", F.col("symbol").alias("ticker"), "campaign_id", "row_pos", "leg_id",
                     "exp_date", "strike_price", premium_of("entry_trade").alias("premium"))
-            .join(row_lists.select(*campaign), campaign, "left_semi"))
+            .join(wanted, campaign, "left_semi"))
     leg_lists = (legs.groupBy(*campaign)
                  .agg(F.sort_array(F.collect_list(F.struct(
                      "row_pos", "leg_id", "exp_date", "strike_price", "premium"))).alias("legs")))
     grouped = row_lists.join(leg_lists, campaign, "left")
-    leg_type = leg_lists.schema["legs"].dataType
-    legs_col = F.coalesce(F.col("legs"), F.array().cast(leg_type))
+    legs_col = F.coalesce(F.col("legs"), F.array().cast(leg_lists.schema["legs"].dataType))
     init = F.struct(F.array().cast("array<bigint>").alias("used"),
                     F.array().cast(_OUT_TYPE).alias("out"))
-    folded = grouped.select(F.explode(
+    folded = grouped.select(*campaign, F.explode(
         F.aggregate("rows", init, _fold_step(legs_col))["out"]).alias("o"))
-    matched = folded.select("o.row_id", "o.status", "o.leg_id")
-    decided = (resolved.where(F.col("status") == "ok").drop("status")
-               .join(matched, "row_id"))
-    failed = resolved.where(F.col("status") != "ok").withColumn("leg_id", F.lit(None).cast("long"))
-    cols = ["row_id", "book", "row_pos", "symbol", "ticker", "campaign_id", "status", "leg_id",
-            "sc_exp_date", "last_price"]
-    return decided.select(*cols).unionByName(failed.select(*cols))
+    return folded.select("o.row_id", "book", "o.row_pos", "o.symbol", "ticker", "campaign_id",
+                         "o.status", "o.leg_id", "o.sc_exp_date", "o.last_price")
 
 
 def status_counts(audit: DataFrame) -> DataFrame:
