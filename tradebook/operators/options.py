@@ -77,6 +77,17 @@ def chain_requests(positions: DataFrame) -> DataFrame:
             .groupBy(*CHAIN).agg(F.sort_array(F.collect_set("occ")).alias("contracts")))
 
 
+def chain_union(calls: DataFrame, puts: DataFrame) -> DataFrame:
+    """One chain table from a fetch delivered as separate call and put lists.
+
+    Calls come before puts, duplicates are kept and columns may differ
+    (missing ones become null); ``call_put`` tags each line. Line order must
+    travel in a column (``quote_row_id``), since a union has no row order.
+    """
+    return (calls.withColumn("call_put", F.lit("C"))
+            .unionByName(puts.withColumn("call_put", F.lit("P")), allowMissingColumns=True))
+
+
 def latest_fetches(chain: DataFrame) -> DataFrame:
     """The latest fetch of every chain: (underlying, expiry, fetch_id, fetched_at)."""
     return (chain.groupBy(*CHAIN)
@@ -191,6 +202,16 @@ def missing_chain_contracts(positions: DataFrame, chain: DataFrame) -> DataFrame
             .agg(F.count(F.lit(1)).alias("legs"), F.first("chain_exists").alias("chain_exists")))
 
 
+def leg_outcomes(marks: DataFrame, section: str | None = None) -> DataFrame:
+    """Outcomes of one leg type, or of all four with their order SC, SP, LC, LP."""
+    if section is not None:
+        if section not in dict(LEG_SECTIONS):
+            raise ValueError(f"unknown section {section!r}")
+        return marks.where(F.col("section") == section)
+    order = F.array_position(F.array(*[F.lit(s) for s, _ in LEG_SECTIONS]), F.col("section"))
+    return marks.withColumn("section_order", order.cast("int"))
+
+
 def duplicate_chain_contracts(chain: DataFrame) -> DataFrame:
     """Contracts listed more than once within one fetch, with the winning line."""
     return (chain.groupBy("fetch_id", "contract_symbol")

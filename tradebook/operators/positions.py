@@ -6,7 +6,7 @@ zero-based place in the book; every positional rule here is per book.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.functions.columns import not_blank
@@ -25,24 +25,36 @@ def active_positions(positions: DataFrame) -> DataFrame:
     return positions.where(not_blank("holding"))
 
 
-def position_slice(positions: DataFrame, start: int, end: int,
+def position_slice(positions: DataFrame, start: int = 0, end: int | None = None,
                    columns: list[str] | None = None) -> DataFrame:
     """Rows with ``start <= row_pos < end`` in their own book, chosen columns.
 
-    An empty or absent column list means all columns; an unknown column is an
-    error before anything runs. The bounds are plain literals, so the filter
-    reaches the Parquet scan.
+    Bounds follow Python slice rules per book: a negative bound counts from
+    the book's end and ``end=None`` means the end. Non-negative bounds are
+    plain literals, so the filter reaches the Parquet scan; negative ones
+    join each book's size (one aggregate, nothing on the driver). An empty or
+    absent column list means all columns; an unknown column is an error
+    before anything runs.
     """
-    if start < 0 or (end is not None and end < 0):
-        raise ValueError("slice bounds are row positions and must not be negative")
     cols = list(columns) if columns else [c for c in positions.columns if c not in ("book", "row_pos")]
     unknown = [c for c in cols if c not in positions.columns]
     if unknown:
         raise ValueError(f"unknown columns: {unknown}")
-    cond = F.col("row_pos") >= start
-    if end is not None:
-        cond = cond & (F.col("row_pos") < end)
-    return positions.where(cond).select("book", "row_pos", *cols)
+    if start >= 0 and (end is None or end >= 0):
+        cond = F.col("row_pos") >= start
+        if end is not None:
+            cond = cond & (F.col("row_pos") < end)
+        return positions.where(cond).select("book", "row_pos", *cols)
+    n = F.col("_rows")
+
+    def bound(b: int | None) -> Column:
+        if b is None:
+            return n
+        return F.greatest(n + F.lit(b), F.lit(0)) if b < 0 else F.least(F.lit(b), n)
+
+    sized = positions.join(_book_sizes(positions), "book")
+    return (sized.where((F.col("row_pos") >= bound(start)) & (F.col("row_pos") < bound(end)))
+            .select("book", "row_pos", *cols))
 
 
 def expired_short_calls(positions: DataFrame) -> DataFrame:
@@ -137,17 +149,33 @@ def patch_problems(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
     return unknown.unionByName(repeated)
 
 
+def slice_problems(table: DataFrame, patch: DataFrame, start_row: int, *,
+                   book: str | None = None) -> DataFrame:
+    """Patch rows that would land past the end of the book (``patch_pos`` kept)."""
+    target = table if book is None else table.where(F.col("book") == book)
+    keyed = patch.select("patch_pos", (F.col("patch_pos") + F.lit(start_row)).alias("row_pos"))
+    return keyed.join(target.select("row_pos"), "row_pos", "left_anti").select("patch_pos")
+
+
 def update_slice(table: DataFrame, patch: DataFrame, start_row: int, *,
-                 book: str | None = None, columns: list[str] | None = None) -> DataFrame:
+                 book: str | None = None, columns: list[str] | None = None,
+                 strict: bool = True) -> DataFrame:
     """Overwrite the block of rows from ``start_row``, in the patch's own order.
 
     ``patch`` carries ``patch_pos`` (its zero-based order); row
     ``start_row + patch_pos`` of the book takes the patch's values for
-    ``columns`` (all shared columns by default).
+    ``columns`` (all shared columns by default). An empty patch changes
+    nothing. With ``strict`` a patch that overruns the book is an error,
+    found by one small anti-join before the update is planned.
     """
     if start_row < 0:
         raise ValueError("start_row must not be negative")
     cols = columns or [c for c in patch.columns if c in table.columns and c not in ("row_id", "book", "row_pos")]
+    unknown = [c for c in cols if c not in table.columns or c not in patch.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {unknown}")
+    if strict and slice_problems(table, patch, start_row, book=book).limit(1).count():
+        raise ValueError("the patch runs past the end of the table")
     keyed = patch.select((F.col("patch_pos") + F.lit(start_row)).alias("row_pos"), *cols)
     target = table if book is None else table.where(F.col("book") == book)
     rest = None if book is None else table.where(F.col("book") != book)
