@@ -19,18 +19,22 @@ def split_by_keys(raw: DataFrame, keys: tuple[str, ...], unique_on: tuple[str, .
                   ) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): null keys or a repeated ``unique_on`` pair are quarantined.
 
-    The repeat count is a window over the near-unique ``unique_on`` key, so
-    the shuffle spreads evenly whatever the size of a book.
+    Rows with a null key are split off first, so they never meet in one
+    window partition however many there are; the repeat count is then a
+    window over the near-unique ``unique_on`` key, which spreads evenly
+    whatever the size of a book.
     """
     cleaned = nan_free(raw)
-    null_key = None
+    null_key = F.lit(False)
     for k in keys:
-        null_key = F.col(k).isNull() if null_key is None else null_key | F.col(k).isNull()
+        null_key = null_key | F.col(k).isNull()
+    keyed = cleaned.where(~null_key)
     repeats = F.count(F.lit(1)).over(Window.partitionBy(*unique_on))
-    flagged = cleaned.withColumn(
-        "_reason", F.when(null_key, "null_key").when(repeats > 1, "repeated_position"))
-    clean = flagged.where(F.col("_reason").isNull()).drop("_reason")
-    quarantined = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    flagged = keyed.withColumn("_repeats", repeats)
+    clean = flagged.where(F.col("_repeats") == 1).drop("_repeats")
+    quarantined = (flagged.where(F.col("_repeats") > 1).drop("_repeats")
+                   .withColumn("reason", F.lit("repeated_position"))
+                   .unionByName(cleaned.where(null_key).withColumn("reason", F.lit("null_key"))))
     return clean, quarantined
 
 
