@@ -107,16 +107,27 @@ def first_lines(chain: DataFrame) -> DataFrame:
 def chain_lines_for(requested: DataFrame, chain: DataFrame) -> DataFrame:
     """Each requested contract with its chain's latest fetch and its line there.
 
-    The chain scan is first narrowed to the requested chains by a semi-join,
-    so only chains someone holds are ranked. ``fetch_id`` is null when the
-    chain was never fetched, ``quote_row_id`` when the contract is not listed.
+    One scan of the requested chains (narrowed by a semi-join on
+    (underlying, expiry)) feeds one partial aggregate per contract: its
+    latest listing, first line within that fetch. The chain's latest fetch is
+    the greatest of its contracts' listings, and a contract counts as listed
+    only when its own latest listing is that fetch. ``fetch_id`` is null when
+    the chain was never fetched, ``quote_row_id`` when the contract is not
+    listed in the chain's latest fetch.
     """
     wanted = chain.join(requested.select(*CHAIN).distinct(), CHAIN, "left_semi")
-    latest = latest_fetches(wanted).select(*CHAIN, "fetch_id")
-    current = wanted.join(latest, [*CHAIN, "fetch_id"], "left_semi")
-    lines = first_lines(current).withColumnRenamed("contract_symbol", "occ")
+    listing = F.struct("fetched_at", "fetch_id", (-F.col("quote_row_id")).alias("_first"),
+                       "quote_row_id", "bid", "ask", "last_price")
+    per_contract = (wanted.groupBy(*CHAIN, F.col("contract_symbol").alias("occ"))
+                    .agg(F.max(listing).alias("l")))
+    latest = (per_contract.groupBy(*CHAIN)
+              .agg(F.max(F.struct(F.col("l.fetched_at"), F.col("l.fetch_id"))).alias("f"))
+              .select(*CHAIN, F.col("f.fetch_id").alias("fetch_id")))
+    lines = (per_contract.join(latest, CHAIN)
+             .where(F.col("l.fetch_id") == F.col("fetch_id"))
+             .select(*CHAIN, "occ", "l.quote_row_id", "l.bid", "l.ask", "l.last_price"))
     return (requested.join(latest, CHAIN, "left")
-            .join(lines, ["fetch_id", "occ"], "left"))
+            .join(lines, [*CHAIN, "occ"], "left"))
 
 
 def chain_lookup(positions: DataFrame, chain: DataFrame) -> DataFrame:
