@@ -18,5 +18,6 @@ def market_close(day: str | Column) -> Column:
 
 
 def market_date(ts: str | Column) -> Column:
-    """The New York calendar date of a UTC instant."""
-    return F.to_date(F.from_utc_timestamp(col_(ts), MARKET_ZONE))
+    """The New York calendar date of an instant, whatever the session time zone."""
+    local = col_(ts).cast("timestamp_ntz")  # wall time in the session zone
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit(MARKET_ZONE), local))
