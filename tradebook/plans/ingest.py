@@ -37,8 +37,9 @@ def ingest_ledger(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 def ingest_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Distinct bars, NaN prices null, written partitioned by New York trading day.
 
-    Rows are only sorted by day within each task (no shuffle by day, which
-    would put a whole day in one task), so each task writes a few day files.
+    Copies are removed with map-side pre-aggregation, then the distinct bars
+    are shuffled by (day, bucket), so each writer task holds few days and a
+    large day is spread over many tasks and files.
     """
     root = _root(spark, out_dir, "bars")
     bars = ingest.clean_bars(read_table(spark, data_dir, "bars", clean=False))
@@ -49,9 +50,14 @@ def ingest_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 def ingest_option_chain(spark: SparkSession, data_dir: str, *,
                         out_dir: str | None = None) -> DataFrame:
-    """Every chain line, NaN as null, written partitioned by expiry."""
+    """Every chain line, NaN as null, written partitioned by expiry.
+
+    One shuffle by (expiry, bucket of quote_row_id) gives each writer task few
+    expiries, so the table is not written as tasks x expiries small files.
+    """
     root = _root(spark, out_dir, "option_chain")
-    chain = nan_free(read_table(spark, data_dir, "option_chain", clean=False))
+    chain = ingest.spread_by(nan_free(read_table(spark, data_dir, "option_chain", clean=False)),
+                             "expiry", "quote_row_id").drop("_bucket")
     path = versions.write_version(chain.sortWithinPartitions("expiry"), f"{root}/versions",
                                   partition_by=["expiry"])
     return (spark.read.schema(schema_of("option_chain")).parquet(path)

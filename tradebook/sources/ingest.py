@@ -8,7 +8,7 @@ clean rows plus quarantined rows always equal the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.functions.time import market_date
@@ -19,29 +19,49 @@ def split_by_keys(raw: DataFrame, keys: tuple[str, ...], unique_on: tuple[str, .
                   ) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): null keys or a repeated ``unique_on`` pair are quarantined.
 
-    Rows with a null key are split off first, so they never meet in one
-    window partition however many there are; the repeat count is then a
-    window over the near-unique ``unique_on`` key, which spreads evenly
-    whatever the size of a book.
+    Repeated pairs are found by a count per pair that pre-aggregates in every
+    task, so a pair repeated a billion times costs one row per task; the
+    (usually few) repeated pairs then join back to the rows, which the
+    planner can broadcast. Rows with a null key are split off first.
     """
     cleaned = nan_free(raw)
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     keyed = cleaned.where(~null_key)
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(*unique_on))
-    flagged = keyed.withColumn("_repeats", repeats)
-    clean = flagged.where(F.col("_repeats") == 1).drop("_repeats")
-    quarantined = (flagged.where(F.col("_repeats") > 1).drop("_repeats")
+    repeated = (keyed.groupBy(*unique_on).count().where(F.col("count") > 1)
+                .select(*unique_on, F.lit(True).alias("_repeated")))
+    flagged = keyed.join(repeated, list(unique_on), "left")
+    clean = flagged.where(F.col("_repeated").isNull()).select(*cleaned.columns)
+    quarantined = (flagged.where(F.col("_repeated").isNotNull()).select(*cleaned.columns)
                    .withColumn("reason", F.lit("repeated_position"))
                    .unionByName(cleaned.where(null_key).withColumn("reason", F.lit("null_key"))))
     return clean, quarantined
 
 
+# Writer spread per partition value: rows of one trading day (or expiry) are
+# hashed over this many buckets, so a large day is written by many tasks and
+# a task holds few days, whatever the cluster's shuffle partition count.
+SPREAD = 1024
+
+
+def spread_by(df: DataFrame, part: str, key: str) -> DataFrame:
+    """Shuffle once by (partition value, hash bucket of ``key``); adds ``_bucket``."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(SPREAD))
+    return df.withColumn("_bucket", bucket).repartition(part, "_bucket")
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
-    """Bars with exact repeats (same bar_id) collapsed, NaN prices null, and trade_day."""
-    return (nan_free(raw).dropDuplicates(["bar_id"])
-            .withColumn("trade_day", market_date("ts")))
+    """Bars with exact repeats (same bar_id) collapsed, NaN prices null, and trade_day.
+
+    The de-duplication pre-aggregates in every task before its shuffle, so
+    even a bar copied a billion times costs one row per task; the distinct
+    bars are then spread by (trade_day, bucket) for writing, so each writer
+    task holds few days and a large day is written by many tasks.
+    """
+    distinct = (nan_free(raw).dropDuplicates(["bar_id"])
+                .withColumn("trade_day", market_date("ts")))
+    return spread_by(distinct, "trade_day", "bar_id").drop("_bucket")
 
 
 # Reference SQL (DuckDB) for the ingest jobs, generated from the declared schemas.
