@@ -2,7 +2,7 @@
 
     python -m tradebook marking.price_equities /data/book
     python -m tradebook book.close_expired_short_calls /data/book --out /data/out/audit
-    spark-submit --py-files tradebook.zip -m tradebook exports.export_prices /data/book
+    spark-submit --py-files tradebook.zip tradebook/__main__.py exports.export_prices /data/book
 
 The job is ``<module>.<function>`` under ``tradebook.plans`` or
 ``tradebook.streaming``. Jobs that write tables write them under the
