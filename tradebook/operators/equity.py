@@ -52,11 +52,14 @@ def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
 def last_close(bars: DataFrame, day: dt.date) -> DataFrame:
     """Each ticker's last usable one-minute close on the New York date ``day``.
 
-    Null and NaN closes are dropped before ranking, even when later. The
-    coarse UTC bounds reach the Parquet scan (row-group pruning, and partition
-    pruning on a day-partitioned table); the exact New York date test follows.
+    Null and NaN closes are dropped before ranking, even when later. On an
+    ingested bar table the ``trade_day`` partition is pruned to the one day;
+    otherwise coarse UTC bounds reach the Parquet scan (row-group pruning)
+    before the exact New York date test.
     """
     lo, hi = _day_bounds(day)
+    if "trade_day" in bars.columns:  # an ingested, day-partitioned bar table
+        bars = bars.where(F.col("trade_day") == F.lit(day))
     usable = (bars
               .where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
               .where(F.col("close_price").isNotNull() & ~F.isnan("close_price"))
