@@ -21,10 +21,6 @@ _SECTION_TYPE = ("struct<symbol_column:string,target_column:string,"
 PAYLOAD_SCHEMA = ("struct<identity:struct<wkb:string,wks:string,tbl:string,created:string>,"
                   + ",".join(f"{name}:{_SECTION_TYPE}" for _, name, *_ in EXPORT_SECTIONS) + ">")
 
-# Position column of each section's symbols and of its target prices.
-SECTION_COLUMNS = {s: (sym, tgt) for s, _, _, _, sym, tgt in EXPORT_SECTIONS}
-SECTION_NAMES = {s: name for s, name, *_ in EXPORT_SECTIONS}
-
 
 def parse_exports(exports: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Exact repeats collapsed, the payload parsed, ``usable`` and ``created_at`` added.

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SECTIONS = ["equity", "SC", "SP", "LC", "LP"]
-
 # Export layout per section: the document's section name, the sheet's symbol
 # and target column headers, and the position columns behind them.
 EXPORT_SECTIONS = [
