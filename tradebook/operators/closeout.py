@@ -31,7 +31,8 @@ from tradebook.functions.text import premium_of
 from tradebook.functions.time import market_close
 from tradebook.operators.campaigns import resolve_campaigns
 from tradebook.operators.ledger import is_open
-from tradebook.operators.positions import clear_short_calls, expired_short_calls
+from tradebook.operators.positions import (SHORT_CALL_DETAIL_COLUMNS, clear_short_calls,
+                                           expired_short_calls)
 
 ABORT_STATUSES = ["bad_symbol", "unknown_trade", "ambiguous", "missing_premium"]
 
@@ -148,3 +149,104 @@ def close_legs(ledger: DataFrame, audit: DataFrame, event: str = "Expiration") -
 def clear_closed(positions: DataFrame, audit: DataFrame) -> DataFrame:
     """Positions with the short-call details of closed rows cleared."""
     return clear_short_calls(positions, audit.where(F.col("status") == "closed").select("row_id"))
+
+
+# Reference SQL (DuckDB): the close-out as a recursive walk over each
+# campaign's expiring rows in sheet order, carrying the list of used legs.
+
+def _audit_cte() -> str:
+    from tradebook.operators.campaigns import _RESOLVED_CTE
+    return _RESOLVED_CTE + r""",
+ex AS (
+  SELECT r.row_id, r.book, r.row_pos, r.symbol, r.ticker, r.campaign_id, r.has_tranches,
+         r.status AS status0, p.sc_exp_date, p.sc_strike_price, p.last_price,
+         TRY_CAST(p.sc_book_price AS DECIMAL(18,4)) AS book_price
+  FROM r JOIN positions p USING (row_id)
+  WHERE p.sc_dte <= 0 AND p.sc_intrinsic_value = 0
+    AND CAST(p.sc_intrinsic_value AS VARCHAR) NOT LIKE '%nan' AND p.sc_exp_date IS NOT NULL),
+okrows AS (
+  SELECT *, row_number() OVER (PARTITION BY book, ticker, campaign_id ORDER BY row_pos) AS k
+  FROM ex WHERE status0 = 'ok'),
+legs AS (
+  SELECT book, symbol AS ticker, campaign_id,
+         list({'row_pos': row_pos, 'leg_id': leg_id, 'exp_date': exp_date,
+               'strike': CASE WHEN CAST(strike_price AS VARCHAR) NOT LIKE '%nan' THEN strike_price END,
+               'premium': COALESCE(TRY_CAST(NULLIF(regexp_extract(entry_trade,
+                   '(?s)^(?:.*\s)?([+-]?[0-9]+(?:\.[0-9]+)?)(?:\s.*)?$', 1), '') AS DECIMAL(18,4)),
+                   0)::DECIMAL(18,4)} ORDER BY row_pos) AS legs
+  FROM ledger
+  WHERE leg_type = 'SC' AND is_closed IS DISTINCT FROM 'Y' AND campaign_id IS NOT NULL
+  GROUP BY book, symbol, campaign_id),
+walk AS (
+  SELECT DISTINCT book, ticker, campaign_id, 0::BIGINT AS k, []::BIGINT[] AS used,
+         NULL::BIGINT AS row_id, NULL::VARCHAR AS status, NULL::BIGINT AS leg_id
+  FROM okrows
+  UNION ALL
+  SELECT w.book, w.ticker, w.campaign_id, w.k + 1,
+         CASE WHEN s.status = 'closed' THEN list_append(w.used, s.leg) ELSE w.used END,
+         o.row_id, s.status, CASE WHEN s.status = 'closed' THEN s.leg END
+  FROM walk w
+  JOIN okrows o ON o.book = w.book AND o.ticker = w.ticker AND o.campaign_id = w.campaign_id
+               AND o.k = w.k + 1
+  LEFT JOIN legs g ON g.book = w.book AND g.ticker = w.ticker AND g.campaign_id = w.campaign_id,
+  LATERAL (SELECT list_filter(COALESCE(g.legs, []), lambda l: NOT list_contains(w.used, l.leg_id))
+                  AS avail) a,
+  LATERAL (SELECT list_filter(a.avail, lambda l: l.exp_date = o.sc_exp_date) AS m1) b,
+  LATERAL (SELECT list_filter(b.m1, lambda l: l.strike = o.sc_strike_price) AS m2) c,
+  LATERAL (SELECT
+    CASE WHEN len(a.avail) = 0 THEN 'no_open_leg'
+         WHEN NOT o.has_tranches AND len(a.avail) > 1 THEN 'ambiguous'
+         WHEN NOT o.has_tranches THEN 'closed'
+         WHEN len(b.m1) = 0 THEN 'no_expiry_match'
+         WHEN len(c.m2) = 0 THEN 'no_strike_match'
+         WHEN len(c.m2) = 1 THEN 'closed'
+         WHEN o.book_price IS NULL THEN 'missing_premium'
+         ELSE 'closed' END AS status,
+    CASE WHEN NOT o.has_tranches AND len(a.avail) = 1 THEN a.avail[1].leg_id
+         WHEN o.has_tranches AND len(c.m2) = 1 THEN c.m2[1].leg_id
+         WHEN o.has_tranches AND len(c.m2) > 1 AND o.book_price IS NOT NULL THEN
+           list_sort(list_transform(c.m2, lambda l: {'d': abs(l.premium - o.book_price),
+                                               'p': l.row_pos, 'id': l.leg_id}))[1].id
+    END AS leg) s),
+audit AS (
+  SELECT e.row_id, e.book, e.row_pos, e.symbol, e.ticker, e.campaign_id,
+         COALESCE(w.status, e.status0) AS status, w.leg_id, e.sc_exp_date, e.last_price
+  FROM ex e LEFT JOIN walk w ON w.row_id = e.row_id AND w.k > 0)
+"""
+
+
+def _ledger_cols() -> str:
+    from tradebook.sources.tables import schema_of
+    closed = {"is_closed": "'Y'", "exit_trigger": "'OPEX'", "exit_trade": "'Expiration'",
+              "exit_und_price": "a.last_price",
+              "exit_fill_time": "timezone('America/New_York', CAST(a.sc_exp_date AS TIMESTAMP) "
+                                "+ INTERVAL 16 HOUR)"}
+    return ", ".join(f"CASE WHEN a.leg_id IS NOT NULL THEN {closed[n]} ELSE l.{n} END AS {n}"
+                     if n in closed else f"l.{n}" for n in schema_of("ledger").fieldNames())
+
+
+CLOSE_EXPIRED_SHORT_CALLS_SQL = f"""
+WITH RECURSIVE {_audit_cte()}
+SELECT row_id, book, symbol, campaign_id, status, leg_id FROM audit
+"""
+
+CLOSE_OUT_STATUS_COUNTS_SQL = f"""
+WITH RECURSIVE {_audit_cte()}
+SELECT book, status, count(*) AS rows FROM audit GROUP BY book, status
+"""
+
+CLEAR_CLOSED_SHORT_CALLS_SQL = f"""
+WITH RECURSIVE {_audit_cte()},
+hit AS (SELECT row_id FROM audit WHERE status = 'closed')
+SELECT p.row_id, p.sc_symbol,
+       {", ".join(f"CASE WHEN h.row_id IS NULL THEN p.{c} END AS {c}" for c in SHORT_CALL_DETAIL_COLUMNS)},
+       p.sc_dte, p.sc_intrinsic_value
+FROM positions p LEFT JOIN hit h USING (row_id)
+"""
+
+CLOSE_OUT_LEDGER_SQL = f"""
+WITH RECURSIVE {_audit_cte()},
+a AS (SELECT leg_id, last_price, sc_exp_date FROM audit WHERE status = 'closed')
+SELECT {_ledger_cols()}
+FROM ledger l LEFT JOIN a USING (leg_id)
+"""
