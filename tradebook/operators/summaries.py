@@ -141,3 +141,26 @@ SELECT book, row_id, (row_pos + 2)::BIGINT AS sheet_row, price AS expected_price
   SELECT *, row_number() OVER (PARTITION BY book ORDER BY row_pos) AS rn
   FROM eq WHERE success) WHERE rn = 1
 """
+
+EXPORT_PRICES_SQL = f"""
+WITH {_outcomes_cte()},
+books AS (SELECT DISTINCT book FROM positions),
+secs AS (SELECT * FROM (VALUES ('equity', 'equity', 'Symbol', 'Last Price'),
+                               ('SC', 'short_calls', 'SC Symbol', 'SC Current Ask'),
+                               ('SP', 'short_puts', 'SP Symbol', 'SP Current Ask'),
+                               ('LC', 'long_calls', 'LC Symbol', 'LC Contract Value'),
+                               ('LP', 'long_puts', 'LP Symbol', 'LP Contract Value'))
+         t(section, export_section, symbol_column, target_column)),
+agg AS (
+  SELECT book, section, count(*) AS total, count(*) FILTER (WHERE success) AS succeeded,
+         list({{'symbol': symbol, 'price': CAST(price AS DOUBLE)}} ORDER BY row_pos)
+           FILTER (WHERE success) AS prices,
+         list(symbol ORDER BY row_pos) FILTER (WHERE NOT success) AS failed_symbols
+  FROM outc GROUP BY book, section)
+SELECT b.book, s.export_section AS section, s.symbol_column, s.target_column,
+       COALESCE(a.prices, []) AS prices,
+       COALESCE(a.total, 0)::BIGINT AS total, COALESCE(a.succeeded, 0)::BIGINT AS succeeded,
+       (COALESCE(a.total, 0) - COALESCE(a.succeeded, 0))::BIGINT AS failed,
+       COALESCE(a.failed_symbols, []::VARCHAR[]) AS failed_symbols
+FROM books b CROSS JOIN secs s LEFT JOIN agg a ON a.book = b.book AND a.section = s.section
+"""
