@@ -48,3 +48,19 @@ def test_last_close_stream_matches_batch_per_day(spark, data_root):
                  .agg(F.max(F.struct("ts", "bar_id", "close_price")).alias("b"))
                  .select("ticker", "day", "b.close_price", "b.ts", "b.bar_id"))
     assert got == want
+
+
+def test_streams_over_empty_feeds_return_empty_results(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    feed_dir = os.path.join(scratch, "empty")
+    for name in ("positions", "bars", "option_chain", "position_edits", "price_exports"):
+        df = read_table(spark, src, name, clean=False)
+        if name == "positions":
+            df.write.parquet(f"{feed_dir}/{name}.parquet")
+        else:
+            df.limit(0).write.parquet(f"{feed_dir}/{name}.parquet")
+    assert jobs.stream_last_close(spark, feed_dir).count() == 0
+    assert jobs.stream_latest_chain_quotes(spark, feed_dir).count() == 0
+    assert jobs.stream_position_edits(spark, feed_dir).count() == 0
+    applied = jobs.stream_apply_exports(spark, feed_dir)
+    assert applied.count() == read_table(spark, src, "positions").count()

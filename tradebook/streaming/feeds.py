@@ -65,5 +65,8 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def read_changes(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/changes").drop("batch")
+def read_changes(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
+    """All changes written so far; empty (with ``like``'s schema) before the first batch."""
+    if not _is_dir(spark, f"{root}/changes"):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(f"{root}/changes")

@@ -38,7 +38,7 @@ def stream_last_close(spark: SparkSession, data_dir: str, *, run_root: str | Non
             .agg(F.max(F.struct("ts", "bar_id", "close_price")).alias("b")))
     run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write_changes(root)),
                         f"{root}/checkpoint")
-    return (read_changes(spark, root).groupBy("ticker", "day").agg(F.max("b").alias("b"))
+    return (read_changes(spark, root, best).groupBy("ticker", "day").agg(F.max("b").alias("b"))
             .select("ticker", "day", "b.close_price", "b.ts", "b.bar_id"))
 
 
@@ -58,7 +58,7 @@ def stream_latest_chain_quotes(spark: SparkSession, data_dir: str, *,
     best = lines.groupBy("contract_symbol").agg(F.max(rank).alias("l"))
     run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write_changes(root)),
                         f"{root}/checkpoint")
-    current = (read_changes(spark, root).groupBy("contract_symbol").agg(F.max("l").alias("l"))
+    current = (read_changes(spark, root, best).groupBy("contract_symbol").agg(F.max("l").alias("l"))
                .select("contract_symbol", "l.*"))
     chain_latest = (current.groupBy("underlying", "expiry")
                     .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("f"))
@@ -94,7 +94,7 @@ def stream_position_edits(spark: SparkSession, data_dir: str, *,
                .agg(F.max(F.struct("edited_at", "edit_id", "new_value")).alias("w")))
     run_until_caught_up(winners.writeStream.outputMode("update").foreachBatch(write_changes(root)),
                         f"{root}/checkpoint")
-    return (read_changes(spark, root).groupBy("row_id", "column_name").agg(F.max("w").alias("w"))
+    return (read_changes(spark, root, winners).groupBy("row_id", "column_name").agg(F.max("w").alias("w"))
             .select("row_id", "column_name", F.col("w.new_value").alias("value"),
                     F.col("w.edited_at").alias("edited_at"), F.col("w.edit_id").alias("edit_id")))
 
@@ -118,7 +118,7 @@ def stream_apply_exports(spark: SparkSession, data_dir: str, *,
                .agg(F.max(F.struct("created_at", "export_id", "created", "payload")).alias("d")))
     run_until_caught_up(current.writeStream.outputMode("update").foreachBatch(write_changes(root)),
                         f"{root}/checkpoint")
-    docs = (read_changes(spark, root).groupBy("book").agg(F.max("d").alias("d"))
+    docs = (read_changes(spark, root, current).groupBy("book").agg(F.max("d").alias("d"))
             .select(F.col("d.export_id").alias("export_id"), "book",
                     F.col("d.created").alias("created"), F.col("d.payload").alias("payload")))
     applied = exports.apply_exported_prices(table(spark, data_dir, "positions", clean=False), docs)
