@@ -38,3 +38,17 @@ def test_bars_are_written_by_trading_day(spark, data_root, scratch):
     path = versions.latest_version(spark, f"{out}/versions")
     days = [d for d in os.listdir(path.replace("file:", "")) if d.startswith("trade_day=")]
     assert len(days) >= 10
+
+
+def test_sources_read_csv_json_and_catalog_tables_under_the_schema(spark, data_root, scratch):
+    from tradebook.sources.tables import read_source, refresh
+    src = read_table(spark, os.path.join(data_root, "sf0.001"), "sheet_state", clean=False)
+    src.write.option("header", True).csv(f"{scratch}/sheet.csv")
+    src.write.json(f"{scratch}/sheet.json")
+    src.createOrReplaceTempView("sheet_state_view")
+    want = sorted(tuple(r) for r in src.collect())
+    for source, fmt in [(f"{scratch}/sheet.csv", "csv"), (f"{scratch}/sheet.json", "json"),
+                        ("sheet_state_view", "table")]:
+        got = read_source(spark, source, "sheet_state", fmt=fmt)
+        assert got.schema == src.schema and sorted(tuple(r) for r in got.collect()) == want
+    refresh(spark, f"{scratch}/sheet.json")

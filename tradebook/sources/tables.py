@@ -113,3 +113,31 @@ def read_path(spark: SparkSession, path: str, name: str, *, clean: bool = True)
     """Read a table of the book from an explicit file or folder."""
     df = spark.read.schema(schema_of(name)).parquet(path)
     return nan_free(df) if clean else df
+
+
+def read_source(spark: SparkSession, source: str, name: str, *, fmt: str = "parquet",
+                clean: bool = True) -> DataFrame:
+    """Read a table of the book from Parquet, CSV (with a header), JSON or the catalog.
+
+    Files are read under the declared schema; a catalog table (``fmt="table"``,
+    ``source`` its name) is projected and cast to it, so a drifted column
+    fails here rather than inside a job.
+    """
+    schema = schema_of(name)
+    if fmt == "table":
+        df = spark.table(source).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    elif fmt == "csv":
+        df = spark.read.schema(schema).option("header", True).csv(source)
+    elif fmt in ("parquet", "json", "orc"):
+        df = spark.read.schema(schema).format(fmt).load(source)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+    return nan_free(df) if clean else df
+
+
+def refresh(spark: SparkSession, source: str, *, fmt: str = "parquet") -> None:
+    """Forget cached file listings and metadata so the next read sees new files."""
+    if fmt == "table":
+        spark.catalog.refreshTable(source)
+    else:
+        spark.catalog.refreshByPath(source)
