@@ -33,15 +33,18 @@ def _error(start: Column, end: Column, premium: Column) -> Column:
 
 def screen(rows: DataFrame, holidays: DataFrame, as_of: dt.date, *, start: str = "sc_book_date",
            end: str = "sc_exp_date", premium: str = "sc_book_price",
-           ask: str = "ask") -> DataFrame:
+           ask: str = "ask", override: str | None = None) -> DataFrame:
     """Add cutoff_time, max_buyback, should_buy_back and error to ``rows``.
 
     ``rows`` needs the start, end, premium and ask columns (NaN read as
-    null). The last trading day comes from a join with a calendar built for
-    the distinct expiry dates only.
+    null). A positive value in the optional ``override`` column replaces the
+    ask (a quote the desk entered by hand). The last trading day comes from
+    a join with a calendar built for the distinct expiry dates only.
     """
     calendar = last_trading_day_of(rows.select(F.col(end).alias("day")), holidays)
     s, e, p, a = F.col(start), F.col(end), F.col(premium), F.col(ask)
+    if override is not None:
+        a = F.when(F.col(override) > 0, F.col(override)).otherwise(a)
     mid = F.date_add(s, F.floor(F.datediff(e, s) / 2).cast("int"))
     first_half = F.lit(as_of) <= mid
     error = _error(s, e, p)
