@@ -230,13 +230,18 @@ def duplicate_chain_contracts(chain: DataFrame) -> DataFrame:
             .where(F.col("lines") >= 2))
 
 
-def price_options(positions: DataFrame, chain: DataFrame) -> DataFrame:
+def price_options(positions: DataFrame, chain: DataFrame,
+                  sections: list[str] | None = None) -> DataFrame:
     """One outcome per valid leg: shorts at the ask, longs at the bid.
 
     Every distinct contract is requested once and every chain read once; the
     prices then fan back out to the legs by an equi-join on the contract.
+    ``sections`` limits the legs priced (and so the contracts requested and
+    the chains read), e.g. ``["SC"]`` for the short calls alone.
     """
     legs = option_legs(positions)
+    if sections is not None:
+        legs = legs.where(F.col("section").isin(sections))
     quotes = quotes_for(requested_contracts(legs), chain).select(
         "occ", "bid", "ask", "has_quote", "side_imputed")
     price = F.when(F.col("section").isin(SHORT_SECTIONS), F.col("ask")).otherwise(F.col("bid"))

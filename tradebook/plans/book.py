@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.operators import buyback, calendar, closeout, edits
+from tradebook.operators import buyback, calendar, closeout, edits, options
 from tradebook.plans.common import AS_OF, table
-from tradebook.plans.marking import option_marks
 from tradebook.session import work_dir
 from tradebook.sources import versions
 
@@ -72,8 +71,9 @@ def screen_buybacks(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_O
 
 def buyback_after_repricing(spark: SparkSession, data_dir: str, *,
                             as_of: dt.date = AS_OF) -> DataFrame:
-    return (buyback.buyback_after_repricing(table(spark, data_dir, "positions"),
-                                            option_marks(spark, data_dir),
+    positions = table(spark, data_dir, "positions")
+    short_calls = options.price_options(positions, table(spark, data_dir, "option_chain"), ["SC"])
+    return (buyback.buyback_after_repricing(positions, short_calls,
                                             table(spark, data_dir, "market_holidays"), as_of)
             .select("row_id", "ask", "ask_source", "cutoff_time", "max_buyback",
                     "should_buy_back", "error"))
