@@ -88,22 +88,6 @@ def chain_union(calls: DataFrame, puts: DataFrame) -> DataFrame:
             .unionByName(puts.withColumn("call_put", F.lit("P")), allowMissingColumns=True))
 
 
-def latest_fetches(chain: DataFrame) -> DataFrame:
-    """The latest fetch of every chain: (underlying, expiry, fetch_id, fetched_at)."""
-    return (chain.groupBy(*CHAIN)
-            .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("f"))
-            .select(*CHAIN, "f.fetch_id", "f.fetched_at"))
-
-
-def first_lines(chain: DataFrame) -> DataFrame:
-    """The first listed line of each contract within each fetch."""
-    line = F.struct("quote_row_id", "bid", "ask", "last_price")
-    return (chain.groupBy("fetch_id", "contract_symbol")
-            .agg(F.min(line).alias("l"))
-            .select("fetch_id", "contract_symbol", "l.quote_row_id", "l.bid", "l.ask",
-                    "l.last_price"))
-
-
 def chain_lines_for(requested: DataFrame, chain: DataFrame) -> DataFrame:
     """Each requested contract with its chain's latest fetch and its line there.
 
