@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tradebook.operators import buyback, campaigns, closeout, equity, ledger, options, summaries
 from tradebook.sources.tables import schema_of

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradebook.operators import equity, options, summaries
 from tradebook.plans.common import AS_OF, table
