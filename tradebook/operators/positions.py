@@ -77,21 +77,34 @@ def _book_sizes(positions: DataFrame) -> DataFrame:
     return positions.groupBy("book").agg((F.max("row_pos") + 1).alias("_rows"))
 
 
+# Positions a range is cut into before it is expanded, so one huge range on
+# a huge book is expanded by many tasks instead of one.
+RANGE_CHUNK = 1 << 16
+
+
 def covered_positions(positions: DataFrame, ranges: DataFrame) -> DataFrame:
     """Distinct ``(book, row_pos)`` covered by half-open ranges, clipped to the book.
 
     Ranges are expanded to the positions they cover, after clipping to the
     book's rows, so the join back to the positions is an equi-join on the
     unique key ``(book, row_pos)``: no book-sized partition, whatever the skew
-    between books. Empty or reversed ranges cover nothing.
+    between books. Each range is first cut into chunks of ``RANGE_CHUNK``
+    positions that are spread over the cluster, then each chunk is expanded.
+    Empty or reversed ranges cover nothing.
     """
     clipped = (ranges.join(_book_sizes(positions), "book")
                .select("book",
                        F.greatest(F.col("start_pos"), F.lit(0)).alias("lo"),
                        F.least(F.col("end_pos"), F.col("_rows")).alias("hi"))
                .where(F.col("hi") > F.col("lo")))
-    return (clipped
-            .select("book", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("row_pos"))
+    chunks = (clipped
+              .select("book", "hi", F.explode(F.sequence("lo", F.col("hi") - 1,
+                                                         F.lit(RANGE_CHUNK).cast("long")))
+                      .alias("chunk_lo"))
+              .repartition("book", "chunk_lo"))
+    chunk_hi = F.least(F.col("chunk_lo") + F.lit(RANGE_CHUNK), F.col("hi")) - 1
+    return (chunks
+            .select("book", F.explode(F.sequence("chunk_lo", chunk_hi)).alias("row_pos"))
             .distinct())
 
 
