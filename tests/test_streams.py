@@ -64,3 +64,23 @@ def test_streams_over_empty_feeds_return_empty_results(spark, data_root, scratch
     assert jobs.stream_position_edits(spark, feed_dir).count() == 0
     applied = jobs.stream_apply_exports(spark, feed_dir)
     assert applied.count() == read_table(spark, src, "positions").count()
+
+
+def test_bounded_micro_batches_give_the_same_last_closes(spark, data_root, scratch):
+    from tradebook.functions.time import market_date
+    src = os.path.join(data_root, "sf0.01")
+    feed_dir = os.path.join(scratch, "bars_feed")
+    bars = read_table(spark, src, "bars", clean=False)
+    # Four part files, streamed one per micro-batch, newest day first.
+    for day in (20, 19, 18, 17):
+        part = bars.where(F.dayofmonth("ts") == day) if day != 17 else bars.where(F.dayofmonth("ts") <= 17)
+        part.write.mode("append").parquet(f"{feed_dir}/bars.parquet")
+    run = os.path.join(scratch, "run")
+    got = _rows(jobs.stream_last_close(spark, feed_dir, run_root=run, max_files_per_trigger=1,
+                                       late_days=30))
+    batches = [d for d in os.listdir(f"{run}/changes") if d.startswith("batch=")]
+    clean = read_table(spark, src, "bars").where(F.col("close_price").isNotNull())
+    want = _rows(clean.groupBy("ticker", market_date("ts").alias("day"))
+                 .agg(F.max(F.struct("ts", "bar_id", "close_price")).alias("b"))
+                 .select("ticker", "day", "b.close_price", "b.ts", "b.bar_id"))
+    assert len(batches) >= 4 and got == want

@@ -1,9 +1,11 @@
 """Incremental versions of the book's jobs, fed by Structured Streaming.
 
 Every job takes ``(spark, data_dir)``; ``run_root`` names a run folder to
-resume after a restart (default: a new run). A job processes all data
-available now and returns its current result, which equals the batch job's
-result over the whole table.
+resume after a restart (default: a new run), and ``max_files_per_trigger``
+bounds each micro-batch (a large backfill then runs as many bounded
+batches). A job processes all data available now and returns its current
+result, which equals the batch job's result over the whole table; running
+it again with the same ``run_root`` picks up only files that arrived since.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from tradebook.streaming.feeds import (feed, read_changes, run_folder, run_until
 
 
 def stream_last_close(spark: SparkSession, data_dir: str, *, run_root: str | None = None,
-                      late_days: int = 3) -> DataFrame:
+                      late_days: int = 14, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each ticker's last usable close per New York trading day, from the bar feed.
 
     State is one row per (ticker, day), kept by a streaming aggregation whose
@@ -29,7 +31,7 @@ def stream_last_close(spark: SparkSession, data_dir: str, *, run_root: str | Non
     ignored by design.
     """
     root = run_folder(spark, "last_close", run_root)
-    bars = (feed(spark, data_dir, "bars")
+    bars = (feed(spark, data_dir, "bars", max_files_per_trigger=max_files_per_trigger)
             .where(F.col("close_price").isNotNull() & ~F.isnan("close_price"))
             .withColumn("day", market_date("ts"))
             .withColumn("day_start", F.col("day").cast("timestamp"))
@@ -43,7 +45,8 @@ def stream_last_close(spark: SparkSession, data_dir: str, *, run_root: str | Non
 
 
 def stream_latest_chain_quotes(spark: SparkSession, data_dir: str, *,
-                               run_root: str | None = None) -> DataFrame:
+                               run_root: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The current normalized quote of every listed contract, as fetches stream in.
 
     State is one row per contract: its line from the latest fetch listing it
@@ -52,7 +55,7 @@ def stream_latest_chain_quotes(spark: SparkSession, data_dir: str, *,
     fetch of their chain.
     """
     root = run_folder(spark, "chain_quotes", run_root)
-    lines = feed(spark, data_dir, "option_chain")
+    lines = feed(spark, data_dir, "option_chain", max_files_per_trigger=max_files_per_trigger)
     rank = F.struct("fetched_at", "fetch_id", (-F.col("quote_row_id")).alias("neg_row"),
                     "quote_row_id", "underlying", "expiry", "bid", "ask", "last_price")
     best = lines.groupBy("contract_symbol").agg(F.max(rank).alias("l"))
@@ -72,7 +75,8 @@ def stream_latest_chain_quotes(spark: SparkSession, data_dir: str, *,
 
 
 def stream_position_edits(spark: SparkSession, data_dir: str, *,
-                          run_root: str | None = None) -> DataFrame:
+                          run_root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The winning value of every edited cell, as edits stream in.
 
     Edits are validated against the static positions (stream-static joins);
@@ -84,7 +88,8 @@ def stream_position_edits(spark: SparkSession, data_dir: str, *,
     """
     root = run_folder(spark, "position_edits", run_root)
     positions = table(spark, data_dir, "positions", clean=False)
-    checked = edits.checked_edits(feed(spark, data_dir, "position_edits"), positions, dedupe=False)
+    incoming = feed(spark, data_dir, "position_edits", max_files_per_trigger=max_files_per_trigger)
+    checked = edits.checked_edits(incoming, positions, dedupe=False)
     rejects = (checked.where(F.col("reason").isNotNull())
                .select("edit_id", "book", "column_name", "reason", "edited_at"))
     run_until_caught_up(rejects.writeStream.format("parquet").option("path", f"{root}/rejects")
@@ -100,7 +105,8 @@ def stream_position_edits(spark: SparkSession, data_dir: str, *,
 
 
 def stream_apply_exports(spark: SparkSession, data_dir: str, *,
-                         run_root: str | None = None) -> DataFrame:
+                         run_root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Positions carrying each book's current exported prices, as documents arrive.
 
     State is one row per book: its current usable document (greatest created,
@@ -108,7 +114,8 @@ def stream_apply_exports(spark: SparkSession, data_dir: str, *,
     positions apply the current documents to the static positions.
     """
     root = run_folder(spark, "apply_exports", run_root)
-    parsed = exports.parse_exports(feed(spark, data_dir, "price_exports"), dedupe=False)
+    incoming = feed(spark, data_dir, "price_exports", max_files_per_trigger=max_files_per_trigger)
+    parsed = exports.parse_exports(incoming, dedupe=False)
     run_until_caught_up(
         parsed.where(~F.col("usable")).select("export_id", "book", "created")
         .writeStream.format("parquet").option("path", f"{root}/rejects").outputMode("append"),
