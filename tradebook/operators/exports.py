@@ -143,8 +143,9 @@ def export_documents(sections: DataFrame, created: str, *, wkb: Column | None =
     ``sections`` is the output of ``summaries.section_counts``. The workbook
     name defaults to the book's own name (``BK03-00017`` -> ``Book03_00017.xlsm``).
     """
-    wkb = wkb if wkb is not None else F.concat(
-        F.lit("Book"), F.regexp_replace(F.substring("book", 3, 1 << 20), "-", "_"), F.lit(".xlsm"))
+    if wkb is None:
+        wkb = F.concat(F.regexp_replace(F.regexp_replace("book", "^BK", "Book"), "-", "_"),
+                       F.lit(".xlsm"))
     section_doc = F.struct(
         "symbol_column", "target_column", "prices",
         F.struct("total", "succeeded", "failed", "failed_symbols").alias("summary"))
