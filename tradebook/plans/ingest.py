@@ -7,6 +7,7 @@ and returns the written clean table read back under its declared columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradebook.session import work_dir
 from tradebook.sources import ingest, versions
@@ -18,12 +19,20 @@ def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def _keyed(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """One pass flags every row; one write holds both outcomes of the version.
+
+    The version folder is partitioned by ``outcome``: ``outcome=clean`` is the
+    clean table and ``outcome=quarantined`` the rejected rows with their reason.
+    """
     root = _root(spark, out_dir, name)
     raw = read_table(spark, data_dir, name, clean=False)
-    clean, quarantined = ingest.split_by_keys(raw, KEYS[name], ("book", "row_pos"))
-    versions.write_version(quarantined, f"{root}/quarantine")
-    path = versions.write_version(clean, f"{root}/versions")
-    return spark.read.schema(schema_of(name)).parquet(path)
+    flagged = (ingest.flag_keys(raw, KEYS[name], ("book", "row_pos"))
+               .withColumn("outcome", F.when(F.col("reason").isNull(), "clean")
+                           .otherwise("quarantined")))
+    path = versions.write_version(flagged, f"{root}/versions", partition_by=["outcome"])
+    written = schema_of(name).add("reason", "string").add("outcome", "string")
+    clean = spark.read.schema(written).parquet(path).where(F.col("outcome") == "clean")
+    return clean.select(*schema_of(name).fieldNames())
 
 
 def ingest_positions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -15,28 +15,33 @@ from tradebook.functions.time import market_date
 from tradebook.sources.tables import nan_free
 
 
-def split_by_keys(raw: DataFrame, keys: tuple[str, ...], unique_on: tuple[str, ...]
-                  ) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined): null keys or a repeated ``unique_on`` pair are quarantined.
+def flag_keys(raw: DataFrame, keys: tuple[str, ...], unique_on: tuple[str, ...]) -> DataFrame:
+    """Every row with ``reason``: null when clean, else ``null_key`` or ``repeated_position``.
 
     Repeated pairs are found by a count per pair that pre-aggregates in every
     task, so a pair repeated a billion times costs one row per task; the
     (usually few) repeated pairs then join back to the rows, which the
-    planner can broadcast. Rows with a null key are split off first.
+    planner can broadcast. A row with a null key matches no pair.
     """
     cleaned = nan_free(raw)
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    keyed = cleaned.where(~null_key)
-    repeated = (keyed.groupBy(*unique_on).count().where(F.col("count") > 1)
+    repeated = (cleaned.where(~null_key).groupBy(*unique_on).count()
+                .where(F.col("count") > 1)
                 .select(*unique_on, F.lit(True).alias("_repeated")))
-    flagged = keyed.join(repeated, list(unique_on), "left")
-    clean = flagged.where(F.col("_repeated").isNull()).select(*cleaned.columns)
-    quarantined = (flagged.where(F.col("_repeated").isNotNull()).select(*cleaned.columns)
-                   .withColumn("reason", F.lit("repeated_position"))
-                   .unionByName(cleaned.where(null_key).withColumn("reason", F.lit("null_key"))))
-    return clean, quarantined
+    return (cleaned.join(repeated, list(unique_on), "left")
+            .withColumn("reason", F.when(null_key, "null_key")
+                        .when(F.col("_repeated"), "repeated_position"))
+            .select(*cleaned.columns, "reason"))
+
+
+def split_by_keys(raw: DataFrame, keys: tuple[str, ...], unique_on: tuple[str, ...]
+                  ) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) views of :func:`flag_keys`."""
+    flagged = flag_keys(raw, keys, unique_on)
+    return (flagged.where(F.col("reason").isNull()).drop("reason"),
+            flagged.where(F.col("reason").isNotNull()))
 
 
 # Writer spread per partition value: rows of one trading day (or expiry) are
