@@ -21,6 +21,7 @@ PACKAGES = ("tradebook.plans", "tradebook.streaming")
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<function>``."""
     module, _, function = name.rpartition(".")
     for package in PACKAGES:
         try:
@@ -33,6 +34,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, save or count its result."""
     parser = argparse.ArgumentParser(prog="python -m tradebook", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function>, e.g. marking.price_equities")
     parser.add_argument("data_dir", help="folder holding the book's tables")

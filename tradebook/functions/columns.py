@@ -9,6 +9,7 @@ from tradebook.sources.tables import nan_to_null
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -19,6 +20,7 @@ def is_blank(c: str | Column) -> Column:
 
 
 def not_blank(c: str | Column) -> Column:
+    """Neither null nor the empty string."""
     c = col_(c)
     return c.isNotNull() & (c != F.lit(""))
 

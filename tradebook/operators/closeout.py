@@ -122,6 +122,7 @@ def close_out(positions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def status_counts(audit: DataFrame) -> DataFrame:
+    """Expiring rows per book and close-out status."""
     return audit.groupBy("book", "status").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -95,6 +95,7 @@ def apply_winners(positions: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def apply_position_edits(positions: DataFrame, edits: DataFrame) -> DataFrame:
+    """Positions with every valid edit's winning value merged in."""
     return apply_winners(positions, winning_edits(checked_edits(edits, positions)))
 
 

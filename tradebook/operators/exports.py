@@ -71,6 +71,7 @@ def price_entries(parsed: DataFrame) -> DataFrame:
 
 
 def export_price_entries(exports: DataFrame) -> DataFrame:
+    """Price entries of every usable export document."""
     return price_entries(parse_exports(exports))
 
 
@@ -111,6 +112,7 @@ def apply_prices(positions: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def apply_exported_prices(positions: DataFrame, exports: DataFrame) -> DataFrame:
+    """Positions with each book's current exported prices written in."""
     return apply_prices(positions, current_prices(exports))
 
 

@@ -17,10 +17,12 @@ CAMPAIGN = ["book", "symbol", "campaign_id"]
 
 
 def is_closed() -> Column:
+    """The leg's marker is exactly 'Y'."""
     return F.col("is_closed").eqNullSafe("Y")
 
 
 def is_open() -> Column:
+    """Anything but an exact 'Y' marker (null included)."""
     return ~F.col("is_closed").eqNullSafe("Y")
 
 
@@ -39,6 +41,7 @@ def closed_legs(ledger: DataFrame) -> DataFrame:
 
 
 def legs_by_type(ledger: DataFrame, leg_type: str) -> DataFrame:
+    """Legs of one type (SC, SP, LC, LP, LNG), compared exactly."""
     return ledger.where(F.col("leg_type") == leg_type)
 
 

@@ -33,6 +33,7 @@ def leg_symbols(positions: DataFrame) -> DataFrame:
 
 
 def decoded_legs(positions: DataFrame) -> DataFrame:
+    """Every non-blank leg with its decoded contract fields and ``valid``."""
     parts = decode_occ("symbol")
     return leg_symbols(positions).withColumns(parts)
 
@@ -65,6 +66,7 @@ def contract_requests(positions: DataFrame) -> DataFrame:
 
 
 def requested_contracts(legs: DataFrame) -> DataFrame:
+    """Distinct contracts (occ, underlying, expiry) the legs need."""
     return legs.select("occ", "underlying", "expiry").distinct()
 
 

@@ -19,6 +19,7 @@ CALENDAR_END = dt.date(2027, 12, 31)
 # -- cell edits ---------------------------------------------------------------
 
 def edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits of the feed that cannot be applied, with the first reason."""
     return edits.edit_rejects(table(spark, data_dir, "position_edits"),
                               table(spark, data_dir, "positions", clean=False))
 
@@ -44,10 +45,12 @@ def apply_position_edits(spark: SparkSession, data_dir: str, *,
 
 def last_trading_days(spark: SparkSession, data_dir: str, *, start: dt.date = CALENDAR_START,
                       end: dt.date = CALENDAR_END) -> DataFrame:
+    """Calendar days with their trading flag and last trading day."""
     return calendar.last_trading_days(spark, table(spark, data_dir, "market_holidays"), start, end)
 
 
 def exit_fill_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """16:00 New York on every short-call expiry held, as a UTC instant."""
     return calendar.exit_fill_times(table(spark, data_dir, "positions"))
 
 
@@ -71,6 +74,7 @@ def screen_buybacks(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_O
 
 def buyback_after_repricing(spark: SparkSession, data_dir: str, *,
                             as_of: dt.date = AS_OF) -> DataFrame:
+    """The buy-back screen with short-call asks priced from the stored chains."""
     positions = table(spark, data_dir, "positions")
     short_calls = options.price_options(positions, table(spark, data_dir, "option_chain"), ["SC"])
     return (buyback.buyback_after_repricing(positions, short_calls,
@@ -82,6 +86,7 @@ def buyback_after_repricing(spark: SparkSession, data_dir: str, *,
 # -- expiry close-out ---------------------------------------------------------------
 
 def close_out_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per expiring short call, its close-out status and closed leg (no writes)."""
     return closeout.close_out(table(spark, data_dir, "positions"), table(spark, data_dir, "ledger"))
 
 
@@ -124,6 +129,7 @@ def close_out_ledger(spark: SparkSession, data_dir: str, *,
 
 
 def close_out_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book, expiring short calls by close-out status."""
     return closeout.status_counts(close_out_audit(spark, data_dir))
 
 

@@ -13,4 +13,5 @@ AS_OF = dt.date(2026, 11, 20)
 
 
 def table(spark: SparkSession, data_dir: str, name: str, *, clean: bool = True) -> DataFrame:
+    """One table of the data folder under its declared schema."""
     return read_table(spark, data_dir, name, clean=clean)

@@ -17,6 +17,7 @@ from tradebook.sources.tables import read_path
 
 
 def latest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book, the current usable export document."""
     return ex.latest_exports(table(spark, data_dir, "price_exports"))
 
 
@@ -66,6 +67,7 @@ def verify_price_writes(spark: SparkSession, data_dir: str, *, positions_path: s
 
 
 def export_sections(spark: SparkSession, data_dir: str, *, day: dt.date = AS_OF) -> DataFrame:
+    """Per book and section, the export counts, prices and failed symbols."""
     outcomes = summaries.outcomes(equity_marks(spark, data_dir, day=day),
                                   option_marks(spark, data_dir))
     books = table(spark, data_dir, "positions").select("book")

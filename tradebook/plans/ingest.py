@@ -36,10 +36,12 @@ def _keyed(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -
 
 
 def ingest_positions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Clean positions as a new version; rows with unusable keys quarantined."""
     return _keyed(spark, data_dir, "positions", out_dir)
 
 
 def ingest_ledger(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Clean ledger as a new version; rows with unusable keys quarantined."""
     return _keyed(spark, data_dir, "ledger", out_dir)
 
 
@@ -75,6 +77,7 @@ def ingest_option_chain(spark: SparkSession, data_dir: str, *,
 
 def ingest_equity_quotes(spark: SparkSession, data_dir: str, *,
                          out_dir: str | None = None) -> DataFrame:
+    """Equity quote snapshots with NaN as null, as a new version."""
     root = _root(spark, out_dir, "equity_quotes")
     quotes = nan_free(read_table(spark, data_dir, "equity_quotes", clean=False))
     path = versions.write_version(quotes, f"{root}/versions")

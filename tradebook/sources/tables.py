@@ -82,6 +82,7 @@ def schema_of(name: str) -> StructType:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lives in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -22,6 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def new_version_path(root: str) -> str:
+    """A fresh, time-ordered version folder under ``root``."""
     return f"{root.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -51,11 +52,13 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version under ``root``, or None."""
     versions = complete_versions(spark, root)
     return versions[-1] if versions else None
 
 
 def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version under ``root`` as a DataFrame."""
     path = latest_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no complete version under {root}")
