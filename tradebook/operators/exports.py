@@ -84,36 +84,38 @@ def current_prices(exports: DataFrame) -> DataFrame:
     return first.select("book", "section", "symbol", F.col("e.price").alias("price"))
 
 
-def _position_cells(positions: DataFrame) -> DataFrame:
+def _position_cells(positions: DataFrame, layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
     """Positions unpivoted to (row_id, book, section, symbol, stored) per export section."""
     cells = F.array(*[F.struct(F.lit(name).alias("section"), F.col(sym).alias("symbol"),
                                F.col(tgt).alias("stored"))
-                      for s, name, _, _, sym, tgt in EXPORT_SECTIONS])
+                      for s, name, _, _, sym, tgt in layout])
     return (positions.select("row_id", "book", F.inline(cells))
             .where(F.col("symbol").isNotNull()))
 
 
-def apply_prices(positions: DataFrame, prices: DataFrame) -> DataFrame:
+def apply_prices(positions: DataFrame, prices: DataFrame,
+                 layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
     """Write each book's prices into the target columns; untouched cells keep values.
 
     ``prices`` is (book, section, symbol, price) with one price per key. The
     positions are unpivoted once, joined once on (book, section, symbol) and
     the hits pivoted back per row, instead of one join per section.
     """
-    hits = (_position_cells(positions)
+    hits = (_position_cells(positions, layout)
             .join(prices.where(F.col("price").isNotNull()), ["book", "section", "symbol"])
             .groupBy("row_id")
             .agg(*[F.max(F.when(F.col("section") == name, F.col("price"))).alias(f"_new_{name}")
-                   for _, name, *_ in EXPORT_SECTIONS]))
+                   for _, name, *_ in layout]))
     out = positions.join(hits, "row_id", "left")
     updates = {tgt: F.coalesce(F.col(f"_new_{name}"), F.col(tgt))
-               for _, name, _, _, _, tgt in EXPORT_SECTIONS}
+               for _, name, _, _, _, tgt in layout}
     return out.withColumns(updates).select(*positions.columns)
 
 
-def apply_exported_prices(positions: DataFrame, exports: DataFrame) -> DataFrame:
+def apply_exported_prices(positions: DataFrame, exports: DataFrame,
+                          layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
     """Positions with each book's current exported prices written in."""
-    return apply_prices(positions, current_prices(exports))
+    return apply_prices(positions, current_prices(exports), layout)
 
 
 def _status(stored: Column, expected: Column, tolerance: float) -> Column:
@@ -126,14 +128,15 @@ def _status(stored: Column, expected: Column, tolerance: float) -> Column:
 
 
 def verify_price_writes(positions: DataFrame, exports: DataFrame, *,
-                        tolerance: float = 0.001) -> DataFrame:
+                        tolerance: float = 0.001,
+                        layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
     """Classify every expected price against the stored cell.
 
     ``positions`` must be the stored table read back as is (NaN kept), since
     NaN is its own outcome: not comparable.
     """
     expected = current_prices(exports).withColumnRenamed("price", "expected")
-    matched = _position_cells(positions).join(expected, ["book", "section", "symbol"])
+    matched = _position_cells(positions, layout).join(expected, ["book", "section", "symbol"])
     return matched.select("row_id", "section", "symbol", "stored", "expected",
                           _status(F.col("stored"), F.col("expected"), tolerance).alias("status"))
 

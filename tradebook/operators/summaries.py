@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Export layout per section: the document's section name, the sheet's symbol
-# and target column headers, and the position columns behind them.
+# Export layout per section: the outcome section, the document's section name,
+# the sheet's symbol and target column headers, and the position columns
+# behind them. Jobs take another layout where a sheet names its columns
+# differently.
 EXPORT_SECTIONS = [
     ("equity", "equity", "Symbol", "Last Price", "symbol", "last_price"),
     ("SC", "short_calls", "SC Symbol", "SC Current Ask", "sc_symbol", "sc_current_ask"),
@@ -47,20 +49,22 @@ def run_summary(outcome_rows: DataFrame) -> DataFrame:
                    F.lit(0.0)).alias("success_rate"))
 
 
-def _book_sections(books: DataFrame) -> DataFrame:
-    """Every book paired with all five sections, generated per row (no join)."""
+def _book_sections(books: DataFrame, layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
+    """Every book paired with all sections of ``layout``, generated per row (no join)."""
     specs = F.array(*[F.struct(F.lit(i).alias("section_order"), F.lit(s).alias("section"),
                                F.lit(name).alias("export_section"), F.lit(sym).alias("symbol_column"),
                                F.lit(tgt).alias("target_column"))
-                      for i, (s, name, sym, tgt, _, _) in enumerate(EXPORT_SECTIONS)])
+                      for i, (s, name, sym, tgt, _, _) in enumerate(layout)])
     return books.select("book", F.inline(specs))
 
 
-def section_counts(outcome_rows: DataFrame, books: DataFrame) -> DataFrame:
+def section_counts(outcome_rows: DataFrame, books: DataFrame,
+                   layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
     """Per book and section, row-level counts, successful prices and failed symbols.
 
-    All five sections appear for every book in ``books``; empty ones carry
-    zero counts and empty lists. Repeats are kept; lists follow row_pos.
+    All sections of ``layout`` (default: the five of the sheet) appear for
+    every book in ``books``; empty ones carry zero counts and empty lists.
+    Repeats are kept; lists follow row_pos.
     """
     prices = F.sort_array(F.collect_list(F.when(F.col("success"), F.struct(
         "row_pos", F.struct("symbol", F.col("price").cast("double").alias("price")).alias("p")))))
@@ -68,7 +72,7 @@ def section_counts(outcome_rows: DataFrame, books: DataFrame) -> DataFrame:
     agg = (outcome_rows.groupBy("book", "section")
            .agg(F.count(F.lit(1)).alias("total"), F.count_if("success").alias("succeeded"),
                 prices.alias("_prices"), failed.alias("_failed")))
-    out = _book_sections(books.select("book").distinct()).join(agg, ["book", "section"], "left")
+    out = _book_sections(books.select("book").distinct(), layout).join(agg, ["book", "section"], "left")
     return out.select(
         "book", "section", "section_order", "export_section", "symbol_column", "target_column",
         F.coalesce(F.col("_prices.p"), F.array().cast("array<struct<symbol:string,price:double>>"))
