@@ -84,3 +84,21 @@ def test_bounded_micro_batches_give_the_same_last_closes(spark, data_root, scrat
                  .agg(F.max(F.struct("ts", "bar_id", "close_price")).alias("b"))
                  .select("ticker", "day", "b.close_price", "b.ts", "b.bar_id"))
     assert len(batches) >= 4 and got == want
+
+
+def test_export_stream_reports_unparseable_payloads(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    feed_dir = os.path.join(scratch, "feed")
+    read_table(spark, src, "positions", clean=False).write.parquet(f"{feed_dir}/positions.parquet")
+    docs = read_table(spark, src, "price_exports", clean=False)
+    docs.write.mode("append").parquet(f"{feed_dir}/price_exports.parquet")
+    run = os.path.join(scratch, "run")
+    before = _rows(jobs.stream_apply_exports(spark, feed_dir, run_root=run))
+    # Made-up truncated document, newer than every real one, for the first book.
+    book = docs.select("book").first().book
+    spark.createDataFrame([(999, book, "2099-01-01T00:00:00", '{"identity": {"wkb": "x"')],
+                          docs.schema).write.mode("append").parquet(f"{feed_dir}/price_exports.parquet")
+    after = _rows(jobs.stream_apply_exports(spark, feed_dir, run_root=run))
+    rejects = spark.read.parquet(f"{run}/rejects").collect()
+    assert [r.export_id for r in rejects] == [999]
+    assert after == before
