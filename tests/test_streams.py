@@ -102,3 +102,14 @@ def test_export_stream_reports_unparseable_payloads(spark, data_root, scratch):
     rejects = spark.read.parquet(f"{run}/rejects").collect()
     assert [r.export_id for r in rejects] == [999]
     assert after == before
+
+
+def test_edit_stream_writes_the_same_rejects_as_the_batch_job(spark, data_root, scratch):
+    from tradebook.operators import edits
+    d = os.path.join(data_root, "odd")
+    run = os.path.join(scratch, "run")
+    jobs.stream_position_edits(spark, d, run_root=run).count()
+    streamed = {(r.edit_id, r.reason) for r in spark.read.parquet(f"{run}/rejects").collect()}
+    batch = {(r.edit_id, r.reason) for r in edits.edit_rejects(
+        read_table(spark, d, "position_edits"), read_table(spark, d, "positions", clean=False)).collect()}
+    assert streamed == batch and batch
