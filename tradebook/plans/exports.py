@@ -87,9 +87,10 @@ def export_prices(spark: SparkSession, data_dir: str, *, created: str | None = N
     created = created or dt.datetime.now().isoformat(timespec="microseconds")
     path = versions.write_version(export_sections(spark, data_dir, day=day), f"{root}/sections")
     sections = spark.read.parquet(path)
+    # The documents come out of a grouping by book, so each book's document
+    # already sits in one task and the partitioned write gives one file per book.
     docs = ex.export_documents(sections, created)
-    versions.write_version(docs.repartition("book"), f"{root}/documents",
-                           partition_by=["book"], fmt="text")
+    versions.write_version(docs, f"{root}/documents", partition_by=["book"], fmt="text")
     return sections.select("book", F.col("export_section").alias("section"), "symbol_column",
                            "target_column", "prices", "total", "succeeded", "failed",
                            "failed_symbols")
