@@ -21,8 +21,10 @@ from tradebook.llm.texts import with_text_columns
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Encoded words that a worker keeps between batches; beyond it, it starts afresh.
-WORDS_KEPT = 400_000
+# Encoded words and tried pairs of tokens that a worker keeps between batches;
+# beyond it, it starts afresh.
+WORDS_KEPT = 150_000
+PAIRS_KEPT = 400_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -36,6 +38,13 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+def spellings(tokenizer_json: str) -> dict[int, bytes]:
+    """The bytes that each token of the vocabulary stands for."""
+    byte_of = {c: b for b, c in byte_characters().items()}
+    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+    return {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
+
+
 class WordSplitter:
     """Splits a text into the pieces that the tokenizer encodes one by one.
 
@@ -83,19 +92,17 @@ class TrieEncoder:
 
     def __init__(self, tokenizer_json: str):
         model = json.loads(tokenizer_json)["model"]
-        byte_of = {c: b for b, c in byte_characters().items()}
         self._chars = {i: token for token, i in model["vocab"].items()}
-        self.token_bytes = {i: bytes(byte_of[c] for c in token) for i, token in self._chars.items()}
-        self._ids = {b: i for i, b in self.token_bytes.items()}
+        self._ids = {b: i for i, b in spellings(tokenizer_json).items()}
         self._longest = max(map(len, self._ids))
         self._model = Tokenizer.from_str(tokenizer_json).model
-        self._stands: dict[tuple[int, int], bool] = {}
+        self._stands: dict[int, bool] = {}
 
     def _stand_together(self, before: int, token: int) -> bool:
         """Whether merging would leave these neighbours (or, after -1, this token alone) as they are."""
         kept = [before, token] if before >= 0 else [token]
         joined = "".join(self._chars[i] for i in kept)
-        stands = self._stands[before, token] = [t.id for t in self._model.tokenize(joined)] == kept
+        stands = self._stands[before << 32 | token] = [t.id for t in self._model.tokenize(joined)] == kept
         return stands
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
@@ -105,6 +112,8 @@ class TrieEncoder:
         hold the states of the path from the root, and a word drops only those
         below its common prefix with the word before it.
         """
+        if len(self._stands) > PAIRS_KEPT:
+            self._stands.clear()
         ids, stands, longest = self._ids.get, self._stands.get, self._longest
         last, start, path, encoded = [-1], [0], b"", {}
         for word in sorted(w.encode() for w in words):
@@ -119,7 +128,7 @@ class TrieEncoder:
                     token = ids(word[begin:end])
                     if token is not None:
                         before = last[begin]
-                        ok = stands((before, token))
+                        ok = stands(before << 32 | token)
                         if ok or ok is None and self._stand_together(before, token):
                             break
                 last.append(token)
@@ -188,8 +197,8 @@ def decode(encoded: DataFrame, tokenizer_json: str, token_ids: str = "token_ids"
     """
 
     def make():
-        worker = worker_for(tokenizer_json)
-        spelled = worker.trie.token_bytes | {i: w.encode() for w, i in worker.split.added.items()}
+        added = json.loads(tokenizer_json).get("added_tokens") or []
+        spelled = spellings(tokenizer_json) | {t["id"]: t["content"].encode() for t in added}
 
         def rows(packed: list) -> list[tuple]:
             return [(b"".join(map(spelled.__getitem__, array("I", p or b""))).decode("utf-8", "replace"),)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # Texts handed to a worker function at a time: the memory it needs follows
 # these, not the batch that Spark sends.
 TEXTS_AT_ONCE = 500
+# Bytes of a batch that Spark sends, unless the session sets fewer. Texts vary
+# in length too much to bound a batch by its rows.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
           "string": pa.string(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64()),
@@ -33,8 +37,12 @@ def with_text_columns(docs: DataFrame, make: Callable[[], Callable[[list], Itera
     of values (None for null) to one tuple per value. ``kind`` is the type that
     the values are cast to. Only the text travels to
     Python; all other columns stay in the JVM. An input column that has the
-    name of a computed one is replaced.
+    name of a computed one is replaced. The session's Arrow batches are limited
+    to :data:`BATCH_BYTES`.
     """
+    limit = docs.sparkSession.conf.get(_BATCH_SETTING)
+    if not limit.isdigit() or int(limit) > BATCH_BYTES:
+        docs.sparkSession.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     types = {name: _ARROW[t] for name, t in columns.items()}
 
     @F.arrow_udf(", ".join(f"{name} {t}" for name, t in columns.items()))
