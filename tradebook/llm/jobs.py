@@ -105,4 +105,4 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use every document so that the languages get their target shares of tokens."""
     docs = read_table(spark, data_dir, "documents")
     labelled = labelled_languages(docs, read_table(spark, data_dir, "labels"))
-    return mixing.with_rates(docs.select("doc_id", "text"), labelled, LANGUAGE_SHARES).drop("text")
+    return mixing.rates(docs.select("doc_id", "text"), labelled, LANGUAGE_SHARES)

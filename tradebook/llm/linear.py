@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,6 +27,16 @@ def forms(word: str) -> set[str]:
     return {word, *(word[:n] + "*" for n in _PREFIXES if len(word) >= n)}
 
 
+def all_forms(text: str | None) -> set[str]:
+    """The forms of all words of a text."""
+    return {f for w in set(_WORD.findall(text.lower())) for f in forms(w)} if text else set()
+
+
+def plain_words(text: str | None) -> list[str]:
+    """The lower-cased words between white space, for classes that frequent words tell apart."""
+    return text.lower().split() if text else []
+
+
 def sample(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", rows: int = SAMPLE_ROWS) -> DataFrame:
     """At most ``rows`` rows of ``docs`` with the columns of ``labelled``, chosen by a hash of the key."""
     chosen = labelled.where(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key).limit(rows)
@@ -51,11 +62,14 @@ class Features(dict):
         return sorted({n for found in map(self.__getitem__, words) if found for n in found})
 
 
-def telling_words(texts: DataFrame, classes: dict[str, str], text: str = "text", k: int = FEATURES) -> list[str]:
-    """For each class (name to SQL condition), the ``k`` forms that tell it best from the other texts."""
+def telling_words(texts: DataFrame, classes: dict[str, str], text: str = "text", k: int = FEATURES,
+                  found_in: Callable[[str | None], Iterable[str]] = all_forms) -> list[str]:
+    """For each class (name to SQL condition), the ``k`` forms that tell it best from the other texts.
+
+    ``found_in`` gives the forms of a text.
+    """
     def make():
-        return lambda values: [(sorted({f for w in set(_WORD.findall(t.lower())) for f in forms(w)}) if t else [],)
-                               for t in values]
+        return lambda values: [(list(set(found_in(t))),) for t in values]
 
     sizes = texts.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.expr(c)).alias(n) for n, c in classes.items()]).first()
     marked = texts.select(text, *[F.coalesce(F.expr(c), F.lit(False)).alias(n) for n, c in classes.items()])
@@ -73,11 +87,12 @@ def telling_words(texts: DataFrame, classes: dict[str, str], text: str = "text",
     return list(best)
 
 
-def matrix(texts: DataFrame, known: list[str], columns: list[str], text: str = "text") -> tuple[np.ndarray, list]:
+def matrix(texts: DataFrame, known: list[str], columns: list[str], text: str = "text",
+           found_in: Callable[[str | None], Iterable[str]] = all_forms) -> tuple[np.ndarray, list]:
     """The 0/1 features of a bounded sample of texts, and the rows of ``columns``."""
     def make():
-        features = Features(known)
-        return lambda values: [(features.of(t),) for t in values]
+        place = {form: n for n, form in enumerate(known)}
+        return lambda values: [([place[f] for f in place.keys() & found_in(t)],) for t in values]
 
     rows = with_text_columns(texts.select(text, *columns), make, {"found": "array<int>"}, text).drop(text).collect()
     x = np.zeros((len(rows), len(known)))

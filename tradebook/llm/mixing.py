@@ -39,8 +39,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, names: list[str], key: str
     number = reduce(lambda c, n: c.when(F.col("domain") == names[n], n), range(len(names)), F.when(F.lit(False), -1))
     known = linear.sample(docs.select(key, F.col("text").cast("string").alias("text")),
                           marked.select(key, number.alias("domain")), key).select("text", "domain")
-    words = linear.telling_words(known, {f"in_{n}": f"domain = {n}" for n in range(len(names))})
-    x, rows = linear.matrix(known, words, ["domain"])
+    words = linear.telling_words(known, {f"in_{n}": f"domain = {n}" for n in range(len(names))},
+                                found_in=linear.plain_words)
+    x, rows = linear.matrix(known, words, ["domain"], found_in=linear.plain_words)
     domain = np.array([r["domain"] for r in rows], int)
     return Domains(names, words, np.column_stack([linear.fit(x, (domain == n).astype(float)) for n in range(len(names))]))
 
@@ -51,15 +52,17 @@ def with_posteriors(docs: DataFrame, domains: Domains, text: str = "text") -> Da
     Null and empty texts have no tokens and the posteriors of a text without known words.
     """
     def make():
-        features = linear.Features(domains.words)
+        place = {w: n for n, w in enumerate(domains.words)}
+        known = frozenset(place)
 
         def rows(texts: list) -> list[tuple]:
-            x = np.zeros((len(texts), len(domains.words)))
-            for n, t in enumerate(texts):
-                x[n, features.of(t)] = 1
+            x, tokens = np.zeros((len(texts), len(place))), []
+            for n, words in enumerate(map(linear.plain_words, texts)):
+                x[n, [place[w] for w in known.intersection(words)]] = 1
+                tokens.append(len(words))
             p = linear.logistic(x @ domains.weights[:-1] + domains.weights[-1])
             p /= p.sum(axis=1, keepdims=True)
-            return [(len(t.split()) if t else 0, row) for t, row in zip(texts, p)]
+            return list(zip(tokens, p))
 
         return rows
 
@@ -101,9 +104,19 @@ def fit_rates(scored: DataFrame, shares: list[float], least: float = 0.0) -> lis
     return steps
 
 
-def with_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str = "doc_id",
-               least: float = 0.0, seed: int = 0) -> DataFrame:
-    """``docs`` with ``tokens``, ``posteriors``, ``rate`` and ``copies``.
+def _fitted(scored: DataFrame, domains: Domains, shares: dict[str, float], least: float) -> list[np.ndarray]:
+    return fit_rates(scored, [shares[n] for n in domains.names], least) if domains.words else []
+
+
+def _with_copies(scored: DataFrame, steps: list[np.ndarray], key: str, least: float, seed: int) -> DataFrame:
+    chance = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) / F.lit(1 << 30)
+    return (scored.withColumn("rate", _rate(steps, least))
+            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
+
+
+def rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str = "doc_id",
+          least: float = 0.0, seed: int = 0) -> DataFrame:
+    """``docs`` without ``text``, with ``tokens``, ``posteriors``, ``rate`` and ``copies``.
 
     ``labelled`` gives some keys a ``domain``, and ``shares`` the target of each
     domain. ``copies`` is the rate rounded up or down by a seeded hash of the
@@ -111,21 +124,21 @@ def with_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], k
     of the domains all rates are 1. Repeated rows get equal results, and input
     columns that have the name of a result are replaced.
     """
-    names = sorted(shares)
-    domains = fit_domains(docs, labelled, names, key)
-    scored = with_posteriors(docs.select("text"), domains).drop("text").checkpoint()
-    steps = fit_rates(scored, [shares[n] for n in names], least) if domains.words else []
-    chance = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) / F.lit(1 << 30)
-    return (with_posteriors(docs, domains).withColumn("rate", _rate(steps, least))
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
+    domains = fit_domains(docs, labelled, sorted(shares), key)
+    scored = with_posteriors(docs, domains).drop("text").checkpoint()
+    return _with_copies(scored, _fitted(scored, domains, shares, least), key, least, seed)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str = "doc_id",
-        least: float = 0.0) -> DataFrame:
-    """Each row of ``docs`` as often as its ``copies`` say, with the columns of ``docs`` only."""
-    rated, copy = with_rates(docs, labelled, shares, key, least), free_name(docs, "copy")
-    repeated = rated.withColumn(copy, F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    lost = [c for c in docs.columns if c.lower() in {"tokens", "posteriors", "rate", "copies"}]
-    if lost:
-        raise ValueError(f"rename these columns before mixing: {lost}")
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+        least: float = 0.0, seed: int = 0) -> DataFrame:
+    """Each row of ``docs`` as often as its ``copies`` in :func:`rates` say, with the columns of ``docs`` only.
+
+    Texts are scored twice, once for the rates and once as they pass, so that
+    they need not be stored or moved in between.
+    """
+    own = {c: free_name(docs, f"own_{n}") for n, c in enumerate(docs.columns) if c not in (key, "text")}
+    domains = fit_domains(docs, labelled, sorted(shares), key)
+    steps = _fitted(with_posteriors(docs.select("text"), domains).drop("text").checkpoint(), domains, shares, least)
+    rated = _with_copies(with_posteriors(docs.withColumnsRenamed(own), domains), steps, key, least, seed)
+    repeated = rated.select("*", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias(free_name(rated, "copy")))
+    return repeated.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])

@@ -41,7 +41,7 @@ class Measure(NamedTuple):
 
 MEASURES = [
     Measure("symbols", "n_symbols / word_chars", 0.05),
-    Measure("dup_lines", "n_dup_lines / n_lines", 0.3),
+    Measure("dup_lines", "n_dup_lines / n_lines", 0.5),
     Measure("word_length", "word_chars / n_words", 4.0),
 ]
 # Quartile ranges beyond the upper quartile at which a measure fails.
