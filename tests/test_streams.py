@@ -76,8 +76,7 @@ def test_bounded_micro_batches_give_the_same_last_closes(spark, data_root, scrat
         part = bars.where(F.dayofmonth("ts") == day) if day != 17 else bars.where(F.dayofmonth("ts") <= 17)
         part.write.mode("append").parquet(f"{feed_dir}/bars.parquet")
     run = os.path.join(scratch, "run")
-    got = _rows(jobs.stream_last_close(spark, feed_dir, run_root=run, max_files_per_trigger=1,
-                                       late_days=30))
+    got = _rows(jobs.stream_last_close(spark, feed_dir, run_root=run, max_files_per_trigger=1))
     batches = [d for d in os.listdir(f"{run}/changes") if d.startswith("batch=")]
     clean = read_table(spark, src, "bars").where(F.col("close_price").isNotNull())
     want = _rows(clean.groupBy("ticker", market_date("ts").alias("day"))

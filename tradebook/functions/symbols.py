@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tradebook.functions.columns import col_, strip_ws
 
 # Root, optional padding spaces, yymmdd, call/put flag, strike in 1/1000.
-OCC_PATTERN = r"^([A-Z][A-Z0-9]{0,5}) *([0-9]{6})([CP])([0-9]{8})$"
+OCC_PATTERN = r"^([A-Z][A-Z0-9]{0,5}) *([0-9]{6})([CP])([0-9]{8})\z"
 # A campaign id: one or more ASCII digits and nothing else.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def ticker_of(symbol: str | Column) -> Column:
@@ -34,9 +34,7 @@ def suffix_of(symbol: str | Column) -> Column:
 def suffix_id_of(suffix: Column) -> Column:
     """The campaign id before the first '.', or null unless it is plain digits."""
     head = F.substring_index(suffix, ".", 1)
-    # No embedded line breaks may sneak past the anchors.
-    plain = head.rlike(DIGITS_PATTERN) & ~head.contains("\n")
-    return F.when(plain, head.try_cast("int"))
+    return F.when(head.rlike(DIGITS_PATTERN), head.try_cast("int"))
 
 
 def decode_position_symbol(symbol: str | Column) -> dict[str, Column]:
@@ -67,7 +65,7 @@ def decode_occ(symbol: str | Column) -> dict[str, Column]:
     other fields are then null. ``occ`` is the canonical form without padding.
     """
     stripped = strip_ws(symbol)
-    ok = stripped.rlike(OCC_PATTERN) & ~stripped.contains("\n")
+    ok = stripped.rlike(OCC_PATTERN)
     root = F.regexp_extract(stripped, OCC_PATTERN, 1)
     yymmdd = F.regexp_extract(stripped, OCC_PATTERN, 2)
     flag = F.regexp_extract(stripped, OCC_PATTERN, 3)

@@ -39,7 +39,7 @@ def screen(rows: DataFrame, holidays: DataFrame, as_of: dt.date, *, start: str =
     ``rows`` needs the start, end, premium and ask columns (NaN read as
     null). A positive value in the optional ``override`` column replaces the
     ask (a quote the desk entered by hand). The last trading day comes from
-    a join with a calendar built for the distinct expiry dates only.
+    the calendar, which has one row per day and is broadcast.
     """
     calendar = last_trading_day_of(rows.select(F.col(end).alias("day")), holidays)
     s, e, p, a = F.col(start), F.col(end), F.col(premium), F.col(ask)
@@ -51,8 +51,8 @@ def screen(rows: DataFrame, holidays: DataFrame, as_of: dt.date, *, start: str =
     ok = error.isNull()
     limit = p * F.when(first_half, F.lit(FIRST_HALF_SHARE)).otherwise(F.lit(SECOND_HALF_SHARE))
     cutoff_day = F.when(first_half, mid).otherwise(F.col("_ltd"))
-    return (rows.join(calendar.select(F.col("day").alias(end), F.col("last_trading_day").alias("_ltd")),
-                      end, "left")
+    last_days = calendar.select(F.col("day").alias(end), F.col("last_trading_day").alias("_ltd"))
+    return (rows.join(F.broadcast(last_days), end, "left")
             .withColumns({
                 "cutoff_time": F.when(ok, market_close(cutoff_day)),
                 "max_buyback": F.when(ok, limit),
@@ -70,7 +70,7 @@ def screen_buybacks(positions: DataFrame, holidays: DataFrame, as_of: dt.date) -
 
 
 def buyback_after_repricing(positions: DataFrame, option_marks: DataFrame, holidays: DataFrame,
-                            as_of: dt.date) -> DataFrame:
+                            as_of: dt.date, *, override: str | None = None) -> DataFrame:
     """The same screen with the short call's ask priced from the stored chains.
 
     A successful SC outcome (an imputed 0 included) replaces the sheet's ask.
@@ -83,7 +83,7 @@ def buyback_after_repricing(positions: DataFrame, option_marks: DataFrame, holid
                 "ask": F.coalesce(F.col("_chain_ask"), F.col("sc_current_ask")),
                 "ask_source": F.when(F.col("_chain_ask").isNotNull(), "chain").otherwise("sheet"),
             }))
-    return screen(rows, holidays, as_of)
+    return screen(rows, holidays, as_of, override=override)
 
 
 def write_cutoffs(positions: DataFrame, screened: DataFrame) -> DataFrame:

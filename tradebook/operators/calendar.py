@@ -1,49 +1,39 @@
 """Exchange calendar: trading days and the last trading day on or before a date.
 
-A trading day is a Monday to Friday that is not an exchange holiday. Weekends
-and holidays never run longer than a few days, so the last trading day on or
-before a date is found among the ``LOOKBACK_DAYS`` days ending on it.
+A trading day is a Monday to Friday that is not an exchange holiday. One
+calendar covers all days in question; the last trading day is carried forward
+over however many closed days follow it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions.time import market_close
 
-LOOKBACK_DAYS = 10
-
-
-def _is_weekday(day) -> F.Column:
-    return ~F.dayofweek(day).isin(1, 7)
-
 
 def last_trading_day_of(days: DataFrame, holidays: DataFrame, *,
                         floor: dt.date | None = None) -> DataFrame:
-    """(day, is_trading_day, last_trading_day) for each distinct ``day``.
+    """(day, is_trading_day, last_trading_day) for every day from before the first to the last ``day``.
 
-    Each day fans out to its look-back window; the candidates that are
-    holidays are removed by an anti-join with the holiday table and the latest
-    weekday left wins. Candidates before ``floor`` do not count. The result
-    has one row per distinct calendar day, so joining it back is a join with
-    a table bounded by the calendar, not by the data.
+    The calendar starts a week before the earliest day or holiday, so that a
+    trading day comes before any closure, or on ``floor``, before which no day
+    counts. It has one row per calendar day, a few thousand whatever the size
+    of the data, so it may be broadcast.
     """
-    distinct = days.select("day").where(F.col("day").isNotNull()).distinct()
-    start = F.date_sub("day", LOOKBACK_DAYS)
-    if floor is not None:
-        start = F.greatest(start, F.lit(floor))
-    candidates = (distinct
-                  .select("day", F.explode(F.sequence(start, F.col("day"))).alias("cand"))
-                  .where(_is_weekday(F.col("cand"))))
-    hol = holidays.select(F.col("day").alias("cand")).distinct()
-    trading = candidates.join(hol, "cand", "left_anti")
-    last = trading.groupBy("day").agg(F.max("cand").alias("last_trading_day"))
-    return (distinct.join(last, "day", "left")
-            .select("day", F.coalesce(F.col("last_trading_day") == F.col("day"), F.lit(False))
-                    .alias("is_trading_day"), "last_trading_day"))
+    span = (days.select("day").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+            .join(holidays.agg(F.min("day").alias("holiday")), F.lit(True)))
+    start = F.date_sub(F.least("first", "holiday"), 7) if floor is None else F.lit(floor)
+    calendar = span.where(F.col("last") >= start).select(F.explode(F.sequence(start, F.col("last"))).alias("day"))
+    closed = holidays.select("day").distinct().withColumn("closed", F.lit(True))
+    trades = ~F.dayofweek("day").isin(1, 7) & F.col("closed").isNull()
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (calendar.join(F.broadcast(closed), "day", "left").withColumn("is_trading_day", trades)
+            .select("day", "is_trading_day",
+                    F.max(F.when(F.col("is_trading_day"), F.col("day"))).over(so_far).alias("last_trading_day")))
 
 
 def last_trading_days(spark: SparkSession, holidays: DataFrame, start: dt.date,

@@ -49,7 +49,7 @@ def checked_edits(edits: DataFrame, positions: DataFrame, *, dedupe: bool = True
     targeted = by_id.unionByName(by_pos)
     reason = (F.when(F.col("row_id").isNull() & F.col("row_pos").isNull(), "no_target")
               .when(F.col("target_row_id").isNull(), "unknown_row")
-              .when(~F.col("column_name").isin(list(EDITABLE)), "unknown_column")
+              .when(~F.coalesce(F.col("column_name").isin(list(EDITABLE)), F.lit(False)), "unknown_column")
               .when(F.col("new_value").isNotNull()
                     & ~_castable(F.col("column_name"), F.col("new_value")), "bad_value"))
     return targeted.withColumn("reason", reason)

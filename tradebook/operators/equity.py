@@ -69,12 +69,17 @@ def last_close(bars: DataFrame, day: dt.date) -> DataFrame:
             .select("ticker", "b.close_price", "b.ts"))
 
 
-def position_tickers(positions: DataFrame) -> DataFrame:
-    """Active positions with the ticker before the first '_' of their symbol."""
-    return (active_positions(positions)
+def row_tickers(rows: DataFrame) -> DataFrame:
+    """Position rows with the ticker before the first '_' of their symbol."""
+    return (rows
             .select("row_id", "book", "row_pos", "symbol", ticker_of("symbol").alias("ticker")))
 
 
+def position_tickers(positions: DataFrame) -> DataFrame:
+    """Active positions with their tickers."""
+    return row_tickers(active_positions(positions))
+
+
 def ticker_requests(positions: DataFrame) -> DataFrame:
     """Per book, the distinct tickers its active rows need, with their rows.
 
@@ -106,8 +111,12 @@ def price_fallback(positions: DataFrame, quotes: DataFrame, bars: DataFrame,
     price; then every ticker of that book takes its last close of ``day``.
     Each distinct (book, ticker) is looked up once.
     """
-    requested = (position_tickers(positions).where(F.col("ticker").isNotNull())
-                 .select("book", "ticker").distinct())
+    return fallback_for(position_tickers(positions), quotes, bars, day)
+
+
+def fallback_for(tickers: DataFrame, quotes: DataFrame, bars: DataFrame, day: dt.date) -> DataFrame:
+    """The same decision for any rows with a book and a ticker."""
+    requested = tickers.where(F.col("ticker").isNotNull()).select("book", "ticker").distinct()
     primary = requested.join(equity_quote_lookup(quotes).select("ticker", "price"),
                              "ticker", "left")
     # The all-or-nothing decision is a window over the book's requested
@@ -125,13 +134,29 @@ def price_fallback(positions: DataFrame, quotes: DataFrame, bars: DataFrame,
 def price_equities(positions: DataFrame, quotes: DataFrame, bars: DataFrame,
                    day: dt.date) -> DataFrame:
     """One outcome per active row: its ticker's final price and whether found."""
-    final = price_fallback(positions, quotes, bars, day)
-    return (position_tickers(positions)
-            .join(final.select("book", "ticker", "price"), ["book", "ticker"], "left")
+    return price_tickers(position_tickers(positions), quotes, bars, day)
+
+
+def price_tickers(tickers: DataFrame, quotes: DataFrame, bars: DataFrame, day: dt.date) -> DataFrame:
+    """One outcome per row of ``tickers`` (see :func:`row_tickers`), whatever scope they come from."""
+    final = fallback_for(tickers, quotes, bars, day)
+    return (tickers.join(final.select("book", "ticker", "price"), ["book", "ticker"], "left")
             .select("row_id", "book", "row_pos", "symbol", "ticker", "price",
                     F.col("price").isNotNull().alias("success")))
 
 
+def daily_last_closes(bars: DataFrame) -> DataFrame:
+    """Each ticker's last usable close of every New York trading day.
+
+    The latest bar wins, then the greatest bar_id; a task keeps one bar per
+    ticker and day before anything moves.
+    """
+    usable = bars.where(F.col("close_price").isNotNull() & ~F.isnan("close_price"))
+    return (usable.groupBy("ticker", market_date("ts").alias("day"))
+            .agg(F.max(F.struct("ts", "bar_id", "close_price")).alias("b"))
+            .select("ticker", "day", "b.close_price", "b.ts", "b.bar_id"))
+
+
 # Reference SQL (DuckDB) for the jobs above. The as-of day is 2026-11-20.
 
 _PRICE_EXPR = """COALESCE(

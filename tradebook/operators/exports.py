@@ -25,10 +25,13 @@ PAYLOAD_SCHEMA = ("struct<identity:struct<wkb:string,wks:string,tbl:string,creat
 def parse_exports(exports: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Exact repeats collapsed, the payload parsed, ``usable`` and ``created_at`` added.
 
-    A payload is usable when it parses as JSON with an identity object and
-    all five sections; ``created`` is read as a local timestamp.
+    A payload is usable when it parses as one JSON document with an identity
+    object and all five sections; ``created`` is read as a local timestamp.
     """
-    doc = F.from_json("payload", PAYLOAD_SCHEMA)
+    # Read as the only element of an array, as text after a document would
+    # otherwise pass unseen.
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<{PAYLOAD_SCHEMA}>")
+    doc = F.when(F.size(listed) == 1, F.get(listed, 0))
     parsed = (exports.dropDuplicates(["export_id"]) if dedupe else exports).withColumn("doc", doc)
     usable = F.col("doc.identity").isNotNull()
     for _, name, *_ in EXPORT_SECTIONS:
@@ -77,8 +80,10 @@ def export_price_entries(exports: DataFrame) -> DataFrame:
 
 def current_prices(exports: DataFrame) -> DataFrame:
     """Each book's current prices: (book, section, symbol, price), first entry per symbol."""
-    latest = latest_exports(exports).select("export_id")
-    entries = price_entries(parse_exports(exports).join(latest, "export_id", "left_semi"))
+    # The parsed document itself is reduced per book, so that no payload is parsed twice.
+    newest = (parse_exports(exports, dedupe=False).where(F.col("usable")).groupBy("book")
+              .agg(F.max(F.struct("created_at", "export_id", "doc")).alias("d")))
+    entries = price_entries(newest.select("book", "d.export_id", "d.doc", F.lit(True).alias("usable")))
     first = (entries.groupBy("book", "section", "symbol")
              .agg(F.min(F.struct("ordinal", "price")).alias("e")))
     return first.select("book", "section", "symbol", F.col("e.price").alias("price"))

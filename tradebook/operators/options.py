@@ -10,7 +10,7 @@ only the latest fetch of a chain counts (greatest ``fetched_at``, then
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions.columns import not_blank
@@ -93,27 +93,28 @@ def chain_union(calls: DataFrame, puts: DataFrame) -> DataFrame:
 def chain_lines_for(requested: DataFrame, chain: DataFrame) -> DataFrame:
     """Each requested contract with its chain's latest fetch and its line there.
 
-    One scan of the requested chains (narrowed by a semi-join on
-    (underlying, expiry)) feeds one partial aggregate per contract: its
-    latest listing, first line within that fetch. The chain's latest fetch is
-    the greatest of its contracts' listings, and a contract counts as listed
-    only when its own latest listing is that fetch. ``fetch_id`` is null when
-    the chain was never fetched, ``quote_row_id`` when the contract is not
-    listed in the chain's latest fetch.
+    One scan of the chain is reduced in every task to one row per contract:
+    its latest listing, first line within that fetch. Only these rows move, so
+    a chain fetched over and over costs its contracts, not its lines. The
+    chain's latest fetch is the greatest of its contracts' listings, and a
+    contract counts as listed only when its own latest listing is that fetch.
+    ``fetch_id`` is null when the chain was never fetched, ``quote_row_id``
+    when the contract is not listed in the chain's latest fetch.
     """
-    wanted = chain.join(requested.select(*CHAIN).distinct(), CHAIN, "left_semi")
     listing = F.struct("fetched_at", "fetch_id", (-F.col("quote_row_id")).alias("_first"),
                        "quote_row_id", "bid", "ask", "last_price")
-    per_contract = (wanted.groupBy(*CHAIN, F.col("contract_symbol").alias("occ"))
-                    .agg(F.max(listing).alias("l")))
-    latest = (per_contract.groupBy(*CHAIN)
-              .agg(F.max(F.struct(F.col("l.fetched_at"), F.col("l.fetch_id"))).alias("f"))
-              .select(*CHAIN, F.col("f.fetch_id").alias("fetch_id")))
-    lines = (per_contract.join(latest, CHAIN)
-             .where(F.col("l.fetch_id") == F.col("fetch_id"))
-             .select(*CHAIN, "occ", "l.quote_row_id", "l.bid", "l.ask", "l.last_price"))
-    return (requested.join(latest, CHAIN, "left")
-            .join(lines, [*CHAIN, "occ"], "left"))
+    listed = (chain.groupBy(*CHAIN, F.col("contract_symbol").alias("occ"))
+              .agg(F.max(listing).alias("l")))
+    both = (listed.withColumn("wanted", F.lit(False))
+            .unionByName(requested.select(*CHAIN, "occ").distinct().withColumn("wanted", F.lit(True)),
+                         allowMissingColumns=True)
+            .groupBy(*CHAIN, "occ").agg(F.max("l").alias("l"), F.bool_or("wanted").alias("wanted")))
+    latest = F.max(F.struct(F.col("l.fetched_at"), F.col("l.fetch_id"))).over(Window.partitionBy(*CHAIN))
+    found = both.withColumn("fetch_id", latest["fetch_id"]).where("wanted")
+    current = F.col("l.fetch_id") == F.col("fetch_id")
+    return found.select(*CHAIN, "occ", "fetch_id",
+                        *[F.when(current, F.col(f"l.{c}")).alias(c)
+                          for c in ("quote_row_id", "bid", "ask", "last_price")])
 
 
 def chain_lookup(positions: DataFrame, chain: DataFrame) -> DataFrame:

@@ -134,69 +134,6 @@ def clear_short_calls(positions: DataFrame, row_ids: DataFrame) -> DataFrame:
     return joined.withColumns(cleared).select(*positions.columns)
 
 
-def update_rows(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
-    """Set the patch's columns on the rows with its keys; nothing else changes.
-
-    A null in the patch is a real value that is written. The patch must name
-    known columns and existing, distinct keys; the checks are lazy plans the
-    caller can run before writing (see :func:`patch_problems`).
-    """
-    cols = [c for c in patch.columns if c != key]
-    unknown = [c for c in cols if c not in table.columns]
-    if unknown:
-        raise ValueError(f"unknown columns: {unknown}")
-    renamed = patch.select(F.col(key), F.lit(True).alias("_hit"),
-                           *[F.col(c).alias(f"_new_{c}") for c in cols])
-    joined = table.join(renamed, key, "left")
-    updated = {c: F.when(F.col("_hit"), F.col(f"_new_{c}").cast(table.schema[c].dataType))
-                   .otherwise(F.col(c)) for c in cols}
-    return joined.withColumns(updated).select(*table.columns)
-
-
-def patch_problems(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
-    """Keys of a patch that are unknown to the table or repeated in the patch."""
-    unknown = (patch.join(table.select(key), key, "left_anti")
-               .select(key, F.lit("unknown_key").alias("problem")))
-    repeated = (patch.groupBy(key).count().where(F.col("count") > 1)
-                .select(key, F.lit("repeated_key").alias("problem")))
-    return unknown.unionByName(repeated)
-
-
-def slice_problems(table: DataFrame, patch: DataFrame, start_row: int, *,
-                   book: str | None = None) -> DataFrame:
-    """Patch rows that would land past the end of the book (``patch_pos`` kept)."""
-    target = table if book is None else table.where(F.col("book") == book)
-    keyed = patch.select("patch_pos", (F.col("patch_pos") + F.lit(start_row)).alias("row_pos"))
-    return keyed.join(target.select("row_pos"), "row_pos", "left_anti").select("patch_pos")
-
-
-def update_slice(table: DataFrame, patch: DataFrame, start_row: int, *,
-                 book: str | None = None, columns: list[str] | None = None,
-                 strict: bool = True) -> DataFrame:
-    """Overwrite the block of rows from ``start_row``, in the patch's own order.
-
-    ``patch`` carries ``patch_pos`` (its zero-based order); row
-    ``start_row + patch_pos`` of the book takes the patch's values for
-    ``columns`` (all shared columns by default). An empty patch changes
-    nothing. With ``strict`` a patch that overruns the book is an error,
-    found by one small anti-join before the update is planned.
-    """
-    if start_row < 0:
-        raise ValueError("start_row must not be negative")
-    cols = columns or [c for c in patch.columns if c in table.columns and c not in ("row_id", "book", "row_pos")]
-    unknown = [c for c in cols if c not in table.columns or c not in patch.columns]
-    if unknown:
-        raise ValueError(f"unknown columns: {unknown}")
-    if strict and slice_problems(table, patch, start_row, book=book).limit(1).count():
-        raise ValueError("the patch runs past the end of the table")
-    keyed = patch.select((F.col("patch_pos") + F.lit(start_row)).alias("row_pos"), *cols)
-    target = table if book is None else table.where(F.col("book") == book)
-    rest = None if book is None else table.where(F.col("book") != book)
-    ids = target.select("row_id", "row_pos").join(keyed, "row_pos").drop("row_pos")
-    out = update_rows(target, ids, "row_id")
-    return out if rest is None else out.unionByName(rest)
-
-
 # Reference SQL (DuckDB, over tables registered under their names) stating
 # what the jobs above return; the tests compare both.
 

@@ -34,13 +34,16 @@ def outcomes(equity_marks: DataFrame, option_marks: DataFrame) -> DataFrame:
 
 
 def run_summary(outcome_rows: DataFrame) -> DataFrame:
-    """Per book and section, over distinct lookup keys: total, failed, updated, rate."""
-    keys = (outcome_rows.where(F.col("key").isNotNull())
-            .groupBy("book", "section", "key")
+    """Per book and section, over distinct lookup keys: total, failed, updated, rate.
+
+    A section whose outcomes all lack a key has a row with a total of 0.
+    """
+    keys = (outcome_rows.groupBy("book", "section", "key")
             .agg(F.min("row_pos").alias("first_pos"), F.bool_or("success").alias("ok")))
-    failed = F.sort_array(F.collect_list(F.when(~F.col("ok"), F.struct("first_pos", "key"))))
+    failed = F.sort_array(F.collect_list(F.when(F.col("key").isNotNull() & ~F.col("ok"),
+                                                F.struct("first_pos", "key"))))
     summary = (keys.groupBy("book", "section")
-               .agg(F.count(F.lit(1)).alias("total"), failed.alias("_failed"))
+               .agg(F.count("key").alias("total"), failed.alias("_failed"))
                .withColumn("failed", F.col("_failed.key")))
     updated = F.col("total") - F.size("failed")
     return summary.select(
@@ -114,10 +117,10 @@ RUN_SUMMARY_SQL = f"""
 WITH {_outcomes_cte()},
 keys AS (
   SELECT book, section, key, min(row_pos) AS first_pos, bool_or(success) AS ok
-  FROM outc WHERE key IS NOT NULL GROUP BY book, section, key),
+  FROM outc GROUP BY book, section, key),
 s AS (
-  SELECT book, section, count(*) AS total,
-         COALESCE(list(key ORDER BY first_pos, key) FILTER (WHERE NOT ok), []::VARCHAR[]) AS failed
+  SELECT book, section, count(key) AS total,
+         COALESCE(list(key ORDER BY first_pos, key) FILTER (WHERE NOT ok AND key IS NOT NULL), []::VARCHAR[]) AS failed
   FROM keys GROUP BY book, section)
 SELECT book, section, total, failed, (total - len(failed))::BIGINT AS updated,
        CASE WHEN total = 0 THEN 0.0 ELSE (total - len(failed)) / total END AS success_rate

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.functions.columns import strip_ws
 from tradebook.operators import buyback, calendar, closeout, edits, options
-from tradebook.plans.common import AS_OF, table
+from tradebook.plans.common import AS_OF, positions_of, table
+from tradebook.plans.exports import apply_exported_prices
 from tradebook.session import work_dir
 from tradebook.sources import versions
 
@@ -24,11 +27,11 @@ def edit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                               table(spark, data_dir, "positions", clean=False))
 
 
-def apply_position_edits(spark: SparkSession, data_dir: str, *,
+def apply_position_edits(spark: SparkSession, data_dir: str, *, positions_path: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Validate the edit feed, write the rejects, then the merged positions version."""
-    root = out_dir or work_dir(spark, "tradebook", "positions")
-    positions = table(spark, data_dir, "positions", clean=False)
+    root = out_dir or work_dir(spark, "tradebook", "apply_position_edits")
+    positions = positions_of(spark, data_dir, positions_path)
     checked_path = versions.write_version(
         edits.checked_edits(table(spark, data_dir, "position_edits"), positions),
         f"{root}/edit_checks")
@@ -57,17 +60,17 @@ def exit_fill_times(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- buy-back screens -------------------------------------------------------------
 
 def screen_buybacks(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF,
-                    out_dir: str | None = None) -> DataFrame:
+                    positions_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Screen every short call and write the buy-back limits into a new positions version."""
-    root = out_dir or work_dir(spark, "tradebook", "positions")
-    positions = table(spark, data_dir, "positions")
+    root = out_dir or work_dir(spark, "tradebook", "screen_buybacks")
+    positions = positions_of(spark, data_dir, positions_path, clean=True)
     screened_path = versions.write_version(
         buyback.screen_buybacks(positions, table(spark, data_dir, "market_holidays"), as_of)
         .select("row_id", "cutoff_time", "max_buyback", "should_buy_back", "error"),
         f"{root}/buyback_screens")
     screened = spark.read.parquet(screened_path)
     versions.write_version(
-        buyback.write_cutoffs(table(spark, data_dir, "positions", clean=False), screened),
+        buyback.write_cutoffs(positions_of(spark, data_dir, positions_path), screened),
         f"{root}/versions")
     return screened
 
@@ -83,15 +86,40 @@ def buyback_after_repricing(spark: SparkSession, data_dir: str, *,
                     "should_buy_back", "error"))
 
 
+def buyback_with_overrides(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF) -> DataFrame:
+    """The repriced buy-back screen where an ask that someone has typed in overrides all others."""
+    positions = table(spark, data_dir, "positions")
+    checked = edits.checked_edits(table(spark, data_dir, "position_edits"), positions)
+    typed = (edits.winning_edits(checked.where(F.col("column_name") == "sc_current_ask"))
+             .select("row_id", strip_ws("value").try_cast("double").alias("typed")))
+    override = F.when((F.col("typed") > 0) & ~F.isnan("typed"), F.col("typed"))
+    short_calls = options.price_options(positions, table(spark, data_dir, "option_chain"), ["SC"])
+    rows = positions.join(typed.select("row_id", override.alias("ask_override")), "row_id", "left")
+    screened = buyback.buyback_after_repricing(rows, short_calls, table(spark, data_dir, "market_holidays"),
+                                               as_of, override="ask_override")
+    by_hand = F.col("ask_override").isNotNull()
+    # As decimals, so that an ask of 0.07 is at the limit of 20% of 0.35.
+    exact = lambda c: F.coalesce(*c).try_cast("decimal(38,12)")
+    at_limit = exact(["ask_override", "ask"]) <= exact(["max_buyback"])
+    return screened.select("row_id", "ask_override", F.coalesce("ask_override", "ask").alias("ask"),
+                           F.when(by_hand, "override").otherwise(F.col("ask_source")).alias("ask_source"),
+                           "cutoff_time", "max_buyback", at_limit.alias("should_buy_back"), "error")
+
+
 # -- expiry close-out ---------------------------------------------------------------
 
+def _audit(spark: SparkSession, data_dir: str, positions_path: str | None = None) -> DataFrame:
+    return closeout.close_out(positions_of(spark, data_dir, positions_path, clean=True),
+                              table(spark, data_dir, "ledger"))
+
+
 def close_out_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per expiring short call, its close-out status and closed leg (no writes)."""
-    return closeout.close_out(table(spark, data_dir, "positions"), table(spark, data_dir, "ledger"))
+    return _audit(spark, data_dir).select("row_id", "book", "campaign_id", "status", "leg_id")
 
 
 def close_expired_short_calls(spark: SparkSession, data_dir: str, *, strict: bool = False,
-                              out_dir: str | None = None) -> DataFrame:
+                              positions_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Run the close-out: write the audit, then the new ledger and positions versions.
 
     Both new tables derive from one written audit table, so they agree even
@@ -99,7 +127,7 @@ def close_expired_short_calls(spark: SparkSession, data_dir: str, *, strict: boo
     writing any table when a row has an abort-class status.
     """
     root = out_dir or work_dir(spark, "tradebook", "close_out")
-    audit_path = versions.write_version(close_out_audit(spark, data_dir), f"{root}/audit")
+    audit_path = versions.write_version(_audit(spark, data_dir, positions_path), f"{root}/audit")
     audit = spark.read.parquet(audit_path)
     if strict and audit.where(F.col("status").isin(closeout.ABORT_STATUSES)).limit(1).count():
         raise RuntimeError(f"close-out has rows that need attention; see {audit_path}")
@@ -107,7 +135,7 @@ def close_expired_short_calls(spark: SparkSession, data_dir: str, *, strict: boo
         closeout.close_legs(table(spark, data_dir, "ledger", clean=False), audit),
         f"{root}/ledger")
     versions.write_version(
-        closeout.clear_closed(table(spark, data_dir, "positions", clean=False), audit),
+        closeout.clear_closed(positions_of(spark, data_dir, positions_path), audit),
         f"{root}/positions")
     return audit.select("row_id", "book", "symbol", "campaign_id", "status", "leg_id")
 
@@ -120,7 +148,7 @@ def close_out_ledger(spark: SparkSession, data_dir: str, *,
     leg and column is unchanged.
     """
     root = out_dir or work_dir(spark, "tradebook", "close_out")
-    audit_path = versions.write_version(close_out_audit(spark, data_dir), f"{root}/audit")
+    audit_path = versions.write_version(_audit(spark, data_dir), f"{root}/audit")
     path = versions.write_version(
         closeout.close_legs(table(spark, data_dir, "ledger", clean=False),
                             spark.read.parquet(audit_path)),
@@ -130,17 +158,38 @@ def close_out_ledger(spark: SparkSession, data_dir: str, *,
 
 def close_out_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book, expiring short calls by close-out status."""
-    return closeout.status_counts(close_out_audit(spark, data_dir))
+    return closeout.status_counts(_audit(spark, data_dir))
 
 
-def clear_closed_short_calls(spark: SparkSession, data_dir: str, *,
+def clear_closed_short_calls(spark: SparkSession, data_dir: str, *, positions_path: str | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Clear the short-call details of rows the close-out closed; write the new version."""
-    root = out_dir or work_dir(spark, "tradebook", "positions")
-    positions = table(spark, data_dir, "positions", clean=False)
-    cleared = closeout.clear_closed(positions, close_out_audit(spark, data_dir))
+    root = out_dir or work_dir(spark, "tradebook", "clear_closed_short_calls")
+    positions = positions_of(spark, data_dir, positions_path)
+    cleared = closeout.clear_closed(positions, _audit(spark, data_dir, positions_path))
     path = versions.write_version(cleared, f"{root}/versions")
     return spark.read.parquet(path).select(
         "row_id", "sc_symbol", "sc_exp_date", "sc_strike_price", "sc_qty", "sc_book_date",
         "sc_fill_date", "sc_book_price", "sc_fill_delta", "sc_current_ask", "sc_current_delta",
         "sc_buy_back_cutoff", "sc_dte", "sc_intrinsic_value")
+
+
+# -- end of day ------------------------------------------------------------------------
+
+def end_of_day_book(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """Manual edits, exported prices, buy-back limits and the expiry close-out, in this order.
+
+    Every update reads the positions version that the one before has written,
+    so all changes are in the last one, which is returned. Rejected edits,
+    unusable exports, the audit and the closed ledger lie beside it.
+    """
+    root = out_dir or work_dir(spark, "tradebook", "end_of_day_book", uuid.uuid4().hex)
+    written = lambda step: versions.latest_version(spark, f"{root}/{step}")
+    apply_position_edits(spark, data_dir, out_dir=f"{root}/edits")
+    apply_exported_prices(spark, data_dir, positions_path=written("edits/versions"), out_dir=f"{root}/prices")
+    screen_buybacks(spark, data_dir, as_of=as_of, positions_path=written("prices/versions"),
+                    out_dir=f"{root}/limits")
+    close_expired_short_calls(spark, data_dir, positions_path=written("limits/versions"),
+                              out_dir=f"{root}/close_out")
+    return spark.read.parquet(written("close_out/positions"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradebook.operators import exports as ex
 from tradebook.operators import summaries
-from tradebook.plans.common import AS_OF, table
+from tradebook.plans.common import AS_OF, positions_of, table
 from tradebook.plans.marking import equity_marks, option_marks
 from tradebook.session import work_dir
 from tradebook.sources import versions
@@ -30,15 +30,15 @@ def export_price_entries(spark: SparkSession, data_dir: str, *,
     return ex.export_price_entries(exports)
 
 
-def apply_exported_prices(spark: SparkSession, data_dir: str, *,
+def apply_exported_prices(spark: SparkSession, data_dir: str, *, positions_path: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Write each book's current exported prices into a new positions version.
 
     Unparseable payloads are reported beside it; the returned frame is the
     written version read back.
     """
-    root = out_dir or work_dir(spark, "tradebook", "positions")
-    positions = table(spark, data_dir, "positions", clean=False)
+    root = out_dir or work_dir(spark, "tradebook", "apply_exported_prices")
+    positions = positions_of(spark, data_dir, positions_path)
     exports = table(spark, data_dir, "price_exports")
     versions.write_version(ex.unusable_exports(exports), f"{root}/export_rejects")
     path = versions.write_version(ex.apply_exported_prices(positions, exports), f"{root}/versions")

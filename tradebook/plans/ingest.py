@@ -49,26 +49,25 @@ def ingest_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     """Distinct bars, NaN prices null, written partitioned by New York trading day.
 
     Copies are removed with map-side pre-aggregation, then the distinct bars
-    are shuffled by (day, bucket), so each writer task holds few days and a
-    large day is spread over many tasks and files.
+    are gathered by day for writing.
     """
     root = _root(spark, out_dir, "bars")
     bars = ingest.clean_bars(read_table(spark, data_dir, "bars", clean=False))
     path = versions.write_version(bars.sortWithinPartitions("trade_day"), f"{root}/versions",
                                   partition_by=["trade_day"])
-    return spark.read.parquet(path).select(*schema_of("bars").fieldNames())
+    written = schema_of("bars").add("trade_day", "date")
+    return spark.read.schema(written).parquet(path).select(*schema_of("bars").fieldNames())
 
 
 def ingest_option_chain(spark: SparkSession, data_dir: str, *,
                         out_dir: str | None = None) -> DataFrame:
     """Every chain line, NaN as null, written partitioned by expiry.
 
-    One shuffle by (expiry, bucket of quote_row_id) gives each writer task few
-    expiries, so the table is not written as tasks x expiries small files.
+    The lines are gathered by expiry first, so the table is not written as
+    tasks x expiries small files.
     """
     root = _root(spark, out_dir, "option_chain")
-    chain = ingest.spread_by(nan_free(read_table(spark, data_dir, "option_chain", clean=False)),
-                             "expiry", "quote_row_id").drop("_bucket")
+    chain = ingest.gathered_by(nan_free(read_table(spark, data_dir, "option_chain", clean=False)), "expiry")
     path = versions.write_version(chain.sortWithinPartitions("expiry"), f"{root}/versions",
                                   partition_by=["expiry"])
     return (spark.read.schema(schema_of("option_chain")).parquet(path)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradebook.operators import equity, options, summaries
+from tradebook.operators import equity, options, positions, summaries
 from tradebook.plans.common import AS_OF, table
 from tradebook.session import work_dir
 from tradebook.sources import versions
@@ -71,6 +72,33 @@ def price_equities(spark: SparkSession, data_dir: str, *, day: dt.date = AS_OF,
             .select("row_id", "book", "symbol", "ticker", "price", "success"))
 
 
+def price_view_scopes(spark: SparkSession, data_dir: str, *, day: dt.date = AS_OF,
+                      out_dir: str | None = None) -> DataFrame:
+    """Price the selected rows, and the visible rows, each as a run of its own.
+
+    A blank holding does not exclude a row here. Outcomes and a run summary
+    are written for each scope.
+    """
+    root = out_dir or work_dir(spark, "tradebook", "view_scopes")
+    rows, state = table(spark, data_dir, "positions"), table(spark, data_dir, "sheet_state")
+    quotes, bars = table(spark, data_dir, "equity_quotes"), table(spark, data_dir, "bars")
+    found = []
+    for scope, chosen in (("selected", positions.selected_positions(rows, state)),
+                          ("visible", positions.visible_positions(rows, state))):
+        marks = equity.price_tickers(equity.row_tickers(chosen), quotes, bars, day)
+        written = spark.read.parquet(versions.write_version(marks, f"{root}/{scope}/outcomes"))
+        versions.write_version(summaries.run_summary(summaries.outcomes(written, _no_option_marks(written))),
+                               f"{root}/{scope}/run_summary")
+        found.append(written.select(F.lit(scope).alias("scope"), "row_id", "book", "symbol", "ticker",
+                                    "price", "success"))
+    return found[0].unionByName(found[1])
+
+
+def daily_last_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's last usable close of every trading day, rebuilt from all bars."""
+    return equity.daily_last_closes(table(spark, data_dir, "bars"))
+
+
 def _no_option_marks(like: DataFrame) -> DataFrame:
     return like.sparkSession.createDataFrame(
         [], "book string, section string, row_id long, row_pos long, symbol string, "

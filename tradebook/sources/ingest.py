@@ -44,29 +44,22 @@ def split_by_keys(raw: DataFrame, keys: tuple[str, ...], unique_on: tuple[str, .
             flagged.where(F.col("reason").isNotNull()))
 
 
-# Writer spread per partition value: rows of one trading day (or expiry) are
-# hashed over this many buckets, so a large day is written by many tasks and
-# a task holds few days, whatever the cluster's shuffle partition count.
-SPREAD = 1024
+def gathered_by(df: DataFrame, part: str) -> DataFrame:
+    """``df`` shuffled so that a partition value is written by few tasks, a large one by several.
 
-
-def spread_by(df: DataFrame, part: str, key: str) -> DataFrame:
-    """Shuffle once by (partition value, hash bucket of ``key``); adds ``_bucket``."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(SPREAD))
-    return df.withColumn("_bucket", bucket).repartition(part, "_bucket")
+    Spark sizes the tasks at run time: it merges small values and splits large ones.
+    """
+    return df.hint("rebalance", F.col(part))
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
     """Bars with exact repeats (same bar_id) collapsed, NaN prices null, and trade_day.
 
     The de-duplication pre-aggregates in every task before its shuffle, so
-    even a bar copied a billion times costs one row per task; the distinct
-    bars are then spread by (trade_day, bucket) for writing, so each writer
-    task holds few days and a large day is written by many tasks.
+    even a bar copied a billion times costs one row per task.
     """
-    distinct = (nan_free(raw).dropDuplicates(["bar_id"])
-                .withColumn("trade_day", market_date("ts")))
-    return spread_by(distinct, "trade_day", "bar_id").drop("_bucket")
+    return gathered_by(nan_free(raw).dropDuplicates(["bar_id"])
+                       .withColumn("trade_day", market_date("ts")), "trade_day")
 
 
 # Reference SQL (DuckDB) for the ingest jobs, generated from the declared schemas.

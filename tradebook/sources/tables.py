@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 SCHEMAS: dict[str, str] = {
@@ -60,6 +60,16 @@ SCHEMAS: dict[str, str] = {
     ),
     # One row per price-export document of a book.
     "price_exports": "export_id long, book string, created string, payload string",
+    # One row per keyed patch of a position row; set_columns names the columns that it writes.
+    "row_patches": (
+        "patch_id long, row_id long, set_columns array<string>, holding string, last_price double, "
+        "sc_exp_date date, sc_qty int, sc_current_ask double, notes string"
+    ),
+    # One row per row of a block to be written over a book's sheet.
+    "sheet_patches": (
+        "patch_row_id long, block_id long, book string, start_row long, patch_pos long, "
+        "holding string, last_price double, sc_current_ask double, notes string"
+    ),
     # One row per exchange holiday.
     "market_holidays": "day date, name string",
 }
@@ -72,7 +82,8 @@ KEYS: dict[str, tuple[str, ...]] = {
 
 
 _TYPES = {"long": LongType(), "int": IntegerType(), "double": DoubleType(),
-          "string": StringType(), "date": DateType(), "timestamp": TimestampType()}
+          "string": StringType(), "date": DateType(), "timestamp": TimestampType(),
+          "array<string>": ArrayType(StringType())}
 
 
 def schema_of(name: str) -> StructType:

@@ -16,32 +16,26 @@ from pyspark.sql import functions as F
 from tradebook.functions.time import market_date
 from tradebook.operators import edits, exports, options
 from tradebook.plans.common import table
-from tradebook.streaming.feeds import (feed, read_changes, run_folder, run_until_caught_up,
-                                       write_changes)
+from tradebook.streaming.feeds import feed, follow, run_folder, run_until_caught_up
 
 
 def stream_last_close(spark: SparkSession, data_dir: str, *, run_root: str | None = None,
-                      late_days: int = 14, max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Each ticker's last usable close per New York trading day, from the bar feed.
 
-    State is one row per (ticker, day), kept by a streaming aggregation whose
-    key holds the day's start as event time: once the watermark (the latest
-    bar seen minus ``late_days``) passes a day, its state is dropped, so state
-    stays bounded by the days still open. Bars arriving later than that are
-    ignored by design.
+    A bar counts however late it comes. What is kept is one row per ticker and
+    day, in a folder for each day.
     """
     root = run_folder(spark, "last_close", run_root)
     bars = (feed(spark, data_dir, "bars", max_files_per_trigger=max_files_per_trigger)
             .where(F.col("close_price").isNotNull() & ~F.isnan("close_price"))
-            .withColumn("day", market_date("ts"))
-            .withColumn("day_start", F.col("day").cast("timestamp"))
-            .withWatermark("day_start", f"{late_days} days"))
-    best = (bars.groupBy("ticker", "day_start", "day")
-            .agg(F.max(F.struct("ts", "bar_id", "close_price")).alias("b")))
-    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write_changes(root)),
-                        f"{root}/checkpoint")
-    return (read_changes(spark, root, best).groupBy("ticker", "day").agg(F.max("b").alias("b"))
-            .select("ticker", "day", "b.close_price", "b.ts", "b.bar_id"))
+            .select("ticker", market_date("ts").alias("day"), "close_price", "ts", "bar_id"))
+
+    def last(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("ticker", "day").agg(F.max(F.struct("ts", "bar_id", "close_price")).alias("b"))
+                .select("ticker", "day", "b.close_price", "b.ts", "b.bar_id"))
+
+    return follow(spark, bars, root, last, partition_by=["day"])
 
 
 def stream_latest_chain_quotes(spark: SparkSession, data_dir: str, *,
@@ -49,7 +43,7 @@ def stream_latest_chain_quotes(spark: SparkSession, data_dir: str, *,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """The current normalized quote of every listed contract, as fetches stream in.
 
-    State is one row per contract: its line from the latest fetch listing it
+    What is kept is one row per contract: its line from the latest fetch listing it
     (greatest fetched_at, then fetch_id; first line within the fetch). A late
     older fetch never wins. The result keeps contracts listed by the latest
     fetch of their chain.
@@ -58,11 +52,9 @@ def stream_latest_chain_quotes(spark: SparkSession, data_dir: str, *,
     lines = feed(spark, data_dir, "option_chain", max_files_per_trigger=max_files_per_trigger)
     rank = F.struct("fetched_at", "fetch_id", (-F.col("quote_row_id")).alias("neg_row"),
                     "quote_row_id", "underlying", "expiry", "bid", "ask", "last_price")
-    best = lines.groupBy("contract_symbol").agg(F.max(rank).alias("l"))
-    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write_changes(root)),
-                        f"{root}/checkpoint")
-    current = (read_changes(spark, root, best).groupBy("contract_symbol").agg(F.max("l").alias("l"))
-               .select("contract_symbol", "l.*"))
+    latest = follow(spark, lines.select("contract_symbol", rank.alias("l")), root,
+                    lambda rows: rows.groupBy("contract_symbol").agg(F.max("l").alias("l")))
+    current = latest.select("contract_symbol", "l.*")
     chain_latest = (current.groupBy("underlying", "expiry")
                     .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("f"))
                     .select("underlying", "expiry", F.col("f.fetch_id").alias("fetch_id")))
@@ -82,9 +74,8 @@ def stream_position_edits(spark: SparkSession, data_dir: str, *,
     Edits are validated against the static positions (stream-static joins);
     rejects are appended to a Parquet sink as they arrive (exactly once, by
     the sink's own log; an exact repeat of a rejected edit appears again, and
-    readers take distinct rows) and valid edits feed one aggregation per cell
-    keeping the latest (edited_at, edit_id). No per-edit state is kept, and
-    repeats and late edits cannot change the winner beyond that rule.
+    readers take distinct rows), and of the valid edits the latest per cell
+    (edited_at, then edit_id) is kept. Repeats and late edits cannot change the winner beyond that rule.
     """
     root = run_folder(spark, "position_edits", run_root)
     positions = table(spark, data_dir, "positions", clean=False)
@@ -94,12 +85,12 @@ def stream_position_edits(spark: SparkSession, data_dir: str, *,
                .select("edit_id", "book", "column_name", "reason", "edited_at"))
     run_until_caught_up(rejects.writeStream.format("parquet").option("path", f"{root}/rejects")
                         .outputMode("append"), f"{root}/checkpoint_rejects")
-    winners = (checked.where(F.col("reason").isNull())
-               .groupBy(F.col("target_row_id").alias("row_id"), "column_name")
-               .agg(F.max(F.struct("edited_at", "edit_id", "new_value")).alias("w")))
-    run_until_caught_up(winners.writeStream.outputMode("update").foreachBatch(write_changes(root)),
-                        f"{root}/checkpoint")
-    return (read_changes(spark, root, winners).groupBy("row_id", "column_name").agg(F.max("w").alias("w"))
+    valid = (checked.where(F.col("reason").isNull())
+             .select(F.col("target_row_id").alias("row_id"), "column_name",
+                     F.struct("edited_at", "edit_id", "new_value").alias("w")))
+    winners = follow(spark, valid, root,
+                     lambda rows: rows.groupBy("row_id", "column_name").agg(F.max("w").alias("w")))
+    return (winners
             .select("row_id", "column_name", F.col("w.new_value").alias("value"),
                     F.col("w.edited_at").alias("edited_at"), F.col("w.edit_id").alias("edit_id")))
 
@@ -109,7 +100,7 @@ def stream_apply_exports(spark: SparkSession, data_dir: str, *,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Positions carrying each book's current exported prices, as documents arrive.
 
-    State is one row per book: its current usable document (greatest created,
+    What is kept is one row per book: its current usable document (greatest created,
     then export_id). Unparseable payloads go to a rejects sink. The returned
     positions apply the current documents to the static positions.
     """
@@ -120,12 +111,9 @@ def stream_apply_exports(spark: SparkSession, data_dir: str, *,
         parsed.where(~F.col("usable")).select("export_id", "book", "created")
         .writeStream.format("parquet").option("path", f"{root}/rejects").outputMode("append"),
         f"{root}/checkpoint_rejects")
-    current = (parsed.where(F.col("usable"))
-               .groupBy("book")
-               .agg(F.max(F.struct("created_at", "export_id", "created", "payload")).alias("d")))
-    run_until_caught_up(current.writeStream.outputMode("update").foreachBatch(write_changes(root)),
-                        f"{root}/checkpoint")
-    docs = (read_changes(spark, root, current).groupBy("book").agg(F.max("d").alias("d"))
+    usable = (parsed.where(F.col("usable"))
+              .select("book", F.struct("created_at", "export_id", "created", "payload").alias("d")))
+    docs = (follow(spark, usable, root, lambda rows: rows.groupBy("book").agg(F.max("d").alias("d")))
             .select(F.col("d.export_id").alias("export_id"), "book",
                     F.col("d.created").alias("created"), F.col("d.payload").alias("payload")))
     applied = exports.apply_exported_prices(table(spark, data_dir, "positions", clean=False), docs)
