@@ -15,7 +15,7 @@ from tradebook.llm.texts import with_text_columns
 SAMPLE_ROWS = 6_000
 # Telling words per class, and texts of the class that must have one.
 FEATURES = 200
-LEAST_TEXTS = 3
+LEAST_TEXTS = 5
 
 _WORD = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5, 6)

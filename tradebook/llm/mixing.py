@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tradebook.llm import linear
 from tradebook.llm.texts import free_name, with_text_columns
 
-STEPS = 40
+STEPS = 20
 # Share of all tokens by which the totals may miss their targets.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 class Domains(NamedTuple):

@@ -30,7 +30,8 @@ def frequent_words(docs: DataFrame, text: str = "text", k: int = FREQUENT_WORDS)
                 .where("word > ''")
                 .groupBy((F.spark_partition_id() % _SKETCHES).alias("part"))
                 .agg(F.expr(f"approx_top_k_accumulate(word, {_COUNTERS})").alias("sketch")))
-    found = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {k})")
+    # Grouped by a constant, as without any word there is no sketch to read.
+    found = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {k})")
                          .alias("top")).first()
     return [" " + row["item"] for row in found["top"] or []] if found else []
 
