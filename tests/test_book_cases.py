@@ -122,9 +122,9 @@ def _closeout(spark, rows, legs):
 
 def test_nearest_premium_wins_among_matching_legs(spark):
     e = dt.date(2026, 11, 20)
-    legs = [(e, 115.0, "STO 2 Nov-26 $115.00 C @ 10.27"), (e, 115.0, "STO 2 Nov-26 $115.00 C @ 8.93"),
-            (e, 115.0, "STO 2 Nov-26 $115.00 C @ 10.36")]
-    _, _, got = _closeout(spark, [("ABC_4.1", e, 115.0, 10.30)], legs)
+    legs = [(e, 64.0, "STO 3 Nov-26 $64.00 C @ 4.41"), (e, 64.0, "STO 3 Nov-26 $64.00 C @ 3.18"),
+            (e, 64.0, "STO 3 Nov-26 $64.00 C @ 4.62")]
+    _, _, got = _closeout(spark, [("ABC_4.1", e, 64.0, 4.50)], legs)
     assert got == {0: ("closed", 10)}
 
 
