@@ -11,21 +11,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradebook.llm import bpe, jobs, mixing, ngrams, rules, toxicity
+from tradebook.llm.texts import rows_where
 from tradebook.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the chain of toxicity classifiers marks."""
     chain = toxicity.fit_chain(docs, jobs.read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, chain).where("not is_toxic").select(*docs.columns)
+    return rows_where(docs, lambda d: toxicity.score_toxicity(d, chain), "not is_toxic")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the rules of their language and source."""
-    return rules.judge(docs).where("kept").select(*docs.columns)
+    return rows_where(docs, rules.judge, "kept", ("text", "lang", "source"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _text(seed, n=60):
 
 
 def _docs(spark, texts):
-    """Rows with a null key, a repeated row, and columns whose names the operations use too."""
+    """Documents with null sources, and with columns whose names the operations use too."""
     rows = [(n, t, "en", "a" if n % 3 else None, 7, "x") for n, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words int, item string")
 

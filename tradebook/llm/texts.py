@@ -29,6 +29,17 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def rows_where(docs: DataFrame, score: Callable[[DataFrame], DataFrame], condition: str,
+               needed: tuple[str, ...] = ("text",)) -> DataFrame:
+    """The rows of ``docs`` for which ``condition`` holds on what ``score`` adds to them.
+
+    ``score`` sees the columns ``needed`` under their names and all others
+    under names of their own, so none is replaced by a result that is called alike.
+    """
+    names = [c if c in needed else f"own_{n}" for n, c in enumerate(docs.columns)]
+    return score(docs.toDF(*names)).where(condition).select(*names).toDF(*docs.columns)
+
+
 def with_text_columns(docs: DataFrame, make: Callable[[], Callable[[list], Iterable[tuple]]],
                       columns: dict[str, str], text: str = "text", kind: str = "string") -> DataFrame:
     """``docs`` with ``columns`` (name to type) computed from each whole value of ``text``.
