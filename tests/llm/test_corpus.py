@@ -44,6 +44,7 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, vocabulary):
     assert [got[n].decoded for n in range(len(texts))] == [t or "" for t in texts]
     counted = tokens.count_tokens(docs, vocabulary).collect()
     assert {r.doc_id: r.n_tokens for r in counted} == {n: len(ids) for n, ids in enumerate(want)}
+    assert tokens.text_lengths(texts, vocabulary) == list(map(len, want))
     assert tokens.count_tokens(docs.limit(0), vocabulary).count() == 0
 
 
@@ -152,6 +153,19 @@ def test_rates_meet_their_targets_and_every_text_can_be_kept(spark):
     assert {r.rate for r in mixing.rates(docs, labelled.limit(0), shares).collect()} == {1.0}
 
 
+def test_shares_hold_on_encoded_texts(spark, vocabulary):
+    words = {"en": "the of and is with", "fr": "desquelles auxquelles vraisemblablement néanmoins aujourd'hui"}
+    domain = ["fr" if n % 2 else "en" for n in range(200)]
+    texts = [" ".join(random.Random(n).choices(words[d].split(), k=20 + n % 9)) for n, d in enumerate(domain)]
+    docs = _docs(spark, texts)
+    labelled = spark.createDataFrame(list(enumerate(domain)), "doc_id long, domain string")
+    used = Counter()
+    for r in bpe.encode(docs, vocabulary).join(mixing.rates(docs.select("doc_id", "text"), labelled, {"en": 0.6, "fr": 0.4})
+                                               .select("doc_id", "rate"), "doc_id").collect():
+        used[domain[r.doc_id]] += r.rate * r.n_tokens
+    assert abs(used["en"] / sum(used.values()) - 0.6) < 0.01
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r for r in jobs.read_table(spark, folder, "labels").collect()}

@@ -9,6 +9,7 @@ begin alike share the states of their common prefix.
 from __future__ import annotations
 
 import json
+import os
 from array import array
 from functools import lru_cache
 
@@ -27,6 +28,12 @@ WORDS_KEPT = 150_000
 PAIRS_KEPT = 400_000
 
 
+def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """The content of a tokenizer file in ``folder`` (by default, the environment's TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
 def byte_characters() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary.
 

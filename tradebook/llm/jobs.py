@@ -7,12 +7,11 @@ Every job takes ``(spark, data_dir)`` and reads ``documents`` (``doc_id``,
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.llm import bpe, crf, lattice, licences, mixing, ngrams, rules, shards, tokens, toxicity
+from tradebook.llm.bpe import tokenizer_file
 
 # Target shares of the corpus by language.
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.18, "es": 0.15, "fr": 0.17}
@@ -23,12 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
-    """The content of a tokenizer file in ``folder`` (by default, the environment's TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
-        return f.read()
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     vocabulary = tokenizer_file()

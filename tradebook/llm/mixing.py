@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.llm import linear
+from tradebook.llm import bpe, linear, tokens
 from tradebook.llm.texts import free_name, with_text_columns
 
 STEPS = 20
@@ -46,9 +46,11 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, names: list[str], key: str
     return Domains(names, words, np.column_stack([linear.fit(x, (domain == n).astype(float)) for n in range(len(names))]))
 
 
-def with_posteriors(docs: DataFrame, domains: Domains, text: str = "text") -> DataFrame:
-    """``docs`` with ``tokens`` (words between white space) and ``posteriors``, in the order of the domains.
+def with_posteriors(docs: DataFrame, domains: Domains, tokenizer_json: str | None = None,
+                    text: str = "text") -> DataFrame:
+    """``docs`` with ``posteriors``, in the order of the domains, and with ``tokens`` if a tokenizer is given.
 
+    ``tokens`` is the length of the whole text as that tokenizer encodes it.
     Null and empty texts have no tokens and the posteriors of a text without known words.
     """
     def make():
@@ -56,17 +58,17 @@ def with_posteriors(docs: DataFrame, domains: Domains, text: str = "text") -> Da
         known = frozenset(place)
 
         def rows(texts: list) -> list[tuple]:
-            x, tokens = np.zeros((len(texts), len(place))), []
+            x = np.zeros((len(texts), len(place)))
             for n, words in enumerate(map(linear.plain_words, texts)):
                 x[n, [place[w] for w in known.intersection(words)]] = 1
-                tokens.append(len(words))
             p = linear.logistic(x @ domains.weights[:-1] + domains.weights[-1])
             p /= p.sum(axis=1, keepdims=True)
-            return list(zip(tokens, p))
+            return list(zip(tokens.text_lengths(texts, tokenizer_json), p) if tokenizer_json else zip(p))
 
         return rows
 
-    return with_text_columns(docs, make, {"tokens": "long", "posteriors": "array<double>"}, text)
+    columns = {"tokens": "long"} if tokenizer_json else {}
+    return with_text_columns(docs, make, columns | {"posteriors": "array<double>"}, text)
 
 
 def _rate(steps: list[np.ndarray], least: float) -> Column:
@@ -115,22 +117,24 @@ def _with_copies(scored: DataFrame, steps: list[np.ndarray], key: str, least: fl
 
 
 def rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str = "doc_id",
-          least: float = 0.0, seed: int = 0) -> DataFrame:
+          least: float = 0.0, seed: int = 0, tokenizer_json: str | None = None) -> DataFrame:
     """``docs`` without ``text``, with ``tokens``, ``posteriors``, ``rate`` and ``copies``.
 
     ``labelled`` gives some keys a ``domain``, and ``shares`` the target of each
-    domain. ``copies`` is the rate rounded up or down by a seeded hash of the
+    domain among all tokens, as the tokenizer whose file's content is
+    ``tokenizer_json`` (by default :func:`bpe.tokenizer_file`) encodes the
+    texts. ``copies`` is the rate rounded up or down by a seeded hash of the
     key, so that it is the rate on average. Without a text labelled with any
     of the domains all rates are 1. Repeated rows get equal results, and input
     columns that have the name of a result are replaced.
     """
     domains = fit_domains(docs, labelled, sorted(shares), key)
-    scored = with_posteriors(docs, domains).drop("text").checkpoint()
+    scored = with_posteriors(docs, domains, tokenizer_json or bpe.tokenizer_file()).drop("text").checkpoint()
     return _with_copies(scored, _fitted(scored, domains, shares, least), key, least, seed)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str = "doc_id",
-        least: float = 0.0, seed: int = 0) -> DataFrame:
+        least: float = 0.0, seed: int = 0, tokenizer_json: str | None = None) -> DataFrame:
     """Each row of ``docs`` as often as its ``copies`` in :func:`rates` say, with the columns of ``docs`` only.
 
     Texts are scored twice, once for the rates and once as they pass, so that
@@ -138,7 +142,8 @@ def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], key: str
     """
     own = {c: free_name(docs, f"own_{n}") for n, c in enumerate(docs.columns) if c not in (key, "text")}
     domains = fit_domains(docs, labelled, sorted(shares), key)
-    steps = _fitted(with_posteriors(docs.select("text"), domains).drop("text").checkpoint(), domains, shares, least)
+    scored = with_posteriors(docs.select("text"), domains, tokenizer_json or bpe.tokenizer_file())
+    steps = _fitted(scored.drop("text").checkpoint(), domains, shares, least)
     rated = _with_copies(with_posteriors(docs.withColumnsRenamed(own), domains), steps, key, least, seed)
     repeated = rated.select("*", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias(free_name(rated, "copy")))
     return repeated.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])

@@ -36,6 +36,14 @@ def frequent_words(docs: DataFrame, text: str = "text", k: int = FREQUENT_WORDS)
     return [" " + row["item"] for row in found["top"] or []] if found else []
 
 
+def text_lengths(texts: list, tokenizer_json: str) -> list[int]:
+    """The number of tokens of each whole text, from words that the worker has encoded before or encodes now."""
+    worker = worker_for(tokenizer_json)
+    pieces = [worker.split(t) if t else [] for t in texts]
+    code = worker.learn(set().union(*pieces)).__getitem__
+    return [sum(map(len, map(code, p))) // 4 for p in pieces]
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, frequent: list[str] | None = None,
                  text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, the number of tokens of each whole text.
