@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradebook.llm import (bpe, crf, jobs, lattice, licences, links, mixing, ngrams, rules, shards,
@@ -138,6 +139,13 @@ def test_counts_of_the_quality_rules(spark):
     assert rules.judge(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_junk_in_a_third_of_a_source_is_still_rejected(spark):
+    junk = {n for n in range(300) if n % 3 == 0}  # made-up symbol junk
+    texts = [_text(n).replace(" ", " ## ") if n in junk else _text(n) for n in range(300)]
+    docs = _docs(spark, texts).withColumn("source", F.lit("web"))
+    assert {r.doc_id for r in rules.judge(docs).collect() if not r.kept} == junk
+
+
 def test_rates_meet_their_targets_and_every_text_can_be_kept(spark):
     words = {"en": "the of and is with", "fr": "le la des et avec"}
     texts = [" ".join(random.Random(n).choices((words["fr"] if n % 4 == 0 else words["en"]).split(), k=20 + n % 9))

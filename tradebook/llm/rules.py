@@ -32,19 +32,23 @@ BROADCAST_ROWS = 50_000
 
 
 class Measure(NamedTuple):
-    """A share or length per document; ``slack`` is the least distance from the quartiles that fails it."""
+    """A share or length per document; ``slack`` is how far beyond the limit of its group a document may lie.
+
+    It is SQL on the document's counts, as few words or lines vary more.
+    """
 
     name: str
     value: str
-    slack: float
+    slack: str
 
 
 MEASURES = [
-    Measure("symbols", "n_symbols / word_chars", 0.05),
-    Measure("dup_lines", "n_dup_lines / n_lines", 0.5),
-    Measure("word_length", "word_chars / n_words", 4.0),
+    Measure("symbols", "n_symbols / word_chars", "0.05"),
+    Measure("dup_lines", "n_dup_lines / n_lines", "0.2 + 1 / n_lines"),
+    Measure("word_length", "word_chars / n_words", "0.5 + 12 / sqrt(n_words)"),
 ]
-# Quartile ranges beyond the upper quartile at which a measure fails.
+# A limit lies so many times as far above the median as this low quantile lies below it.
+LOW = 0.1
 REACH = 3.0
 
 _COUNTS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_lines": "long",
@@ -85,8 +89,10 @@ def _value(m: Measure) -> Column:
 
 
 def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """The greatest value of each measure (``max_<name>``) that passes, per language and source.
+    """The limit of each measure (``max_<name>``) per language and source, without the slack.
 
+    It comes from the lower half of a group's values only: junk has high ones,
+    so it can't lift the limit until it is half of the group.
     Sketches are summed up in every task first, so a source with most of the
     rows costs no more than any other.
     """
@@ -101,9 +107,9 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     def limit(m: Measure) -> Column:
         sketch = (F.when(F.col("g.n") >= GROUP_ROWS, F.col(f"g.{m.name}"))
                   .when(F.col("l.n") >= GROUP_ROWS, F.col(f"l.{m.name}")).otherwise(F.lit(everywhere[m.name])))
-        low, high = (F.kll_sketch_get_quantile_double(
-            F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch), F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(REACH * (high - low), F.lit(m.slack))).alias(f"max_{m.name}")
+        low, middle = (F.kll_sketch_get_quantile_double(
+            F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch), F.lit(q)) for q in (LOW, 0.5))
+        return (middle + REACH * (middle - low)).alias(f"max_{m.name}")
 
     return both.select("of_lang", "of_source", *map(limit, MEASURES)).checkpoint()
 
@@ -128,7 +134,7 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
                    | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
     within = F.lit(True)
     for m in MEASURES:
-        within &= F.coalesce(_value(m) <= F.col(names[f"max_{m.name}"]), F.lit(True))
+        within &= F.coalesce(_value(m) <= F.col(names[f"max_{m.name}"]) + F.expr(m.slack), F.lit(True))
     judged = measured.join(limits, F.col(lang).eqNullSafe(F.col(names["of_lang"]))
                            & F.col(source).eqNullSafe(F.col(names["of_source"])), "left")
     return (judged.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & within)
