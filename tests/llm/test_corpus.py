@@ -146,6 +146,16 @@ def test_junk_in_a_third_of_a_source_is_still_rejected(spark):
     assert {r.doc_id for r in rules.judge(docs).collect() if not r.kept} == junk
 
 
+def test_one_more_document_hardly_moves_a_limit(spark):
+    def limit(n):
+        rows = [("en", "large", "word " * 20)] * 400 + [("en", "small", "longerwords " * 20)] * n
+        found = rules.thresholds(rules.measure(spark.createDataFrame(rows, "lang string, source string, text string")))
+        return found.where("of_source = 'small'").first().max_word_length
+
+    few, less, more, many = map(limit, (1, 99, 100, 390))
+    assert few < 5 < less <= more < less + 0.1 and more + 1 < many < 11
+
+
 def test_rates_meet_their_targets_and_every_text_can_be_kept(spark):
     words = {"en": "the of and is with", "fr": "le la des et avec"}
     texts = [" ".join(random.Random(n).choices((words["fr"] if n % 4 == 0 else words["en"]).split(), k=20 + n % 9))

@@ -25,8 +25,9 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED = 20
 
-# A group with fewer documents takes the sketch of its language, a small language that of all.
-GROUP_ROWS = 100
+# A group's quantiles are averaged with those of its language, which count as so many
+# documents; a language's likewise with those of all.
+PRIOR_ROWS = 100
 # Rows of thresholds up to which they are sent to every worker (about 10 MB).
 BROADCAST_ROWS = 50_000
 
@@ -92,23 +93,28 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     """The limit of each measure (``max_<name>``) per language and source, without the slack.
 
     It comes from the lower half of a group's values only: junk has high ones,
-    so it can't lift the limit until it is half of the group.
+    so it can't lift the limit until it is half of the group. The more documents
+    a group has, the less its language counts; no size changes a limit at once.
     Sketches are summed up in every task first, so a source with most of the
     rows costs no more than any other.
     """
     groups = (measured.groupBy(F.col(lang).alias("of_lang"), F.col(source).alias("of_source"))
-              .agg(F.count(F.lit(1)).alias("n"),
-                   *[F.kll_sketch_agg_double(_value(m)).alias(m.name) for m in MEASURES]).checkpoint())
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m.name).alias(m.name) for m in MEASURES]]
+              .agg(*[F.kll_sketch_agg_double(_value(m)).alias(m.name) for m in MEASURES]).checkpoint())
+    merged = [F.kll_merge_agg_double(m.name).alias(m.name) for m in MEASURES]
     everywhere = groups.agg(*merged).first()
     languages = groups.groupBy(F.col("of_lang").alias("in_lang")).agg(*merged)
     both = groups.alias("g").join(languages.alias("l"), F.col("of_lang").eqNullSafe(F.col("in_lang")))
 
     def limit(m: Measure) -> Column:
-        sketch = (F.when(F.col("g.n") >= GROUP_ROWS, F.col(f"g.{m.name}"))
-                  .when(F.col("l.n") >= GROUP_ROWS, F.col(f"l.{m.name}")).otherwise(F.lit(everywhere[m.name])))
-        low, middle = (F.kll_sketch_get_quantile_double(
-            F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch), F.lit(q)) for q in (LOW, 0.5))
+        def quantile(q: float) -> Column:
+            found = None
+            for sketch in (F.lit(everywhere[m.name]), F.col(f"l.{m.name}"), F.col(f"g.{m.name}")):
+                n = F.kll_sketch_get_n_double(sketch)
+                own = F.kll_sketch_get_quantile_double(F.when(n > 0, sketch), F.lit(q))
+                found = own if found is None else F.coalesce((n * own + PRIOR_ROWS * found) / (n + PRIOR_ROWS), found)
+            return found
+
+        low, middle = quantile(LOW), quantile(0.5)
         return (middle + REACH * (middle - low)).alias(f"max_{m.name}")
 
     return both.select("of_lang", "of_source", *map(limit, MEASURES)).checkpoint()
