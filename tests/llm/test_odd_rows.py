@@ -62,6 +62,14 @@ def test_no_row_is_lost_and_repeated_rows_fare_alike(docs, labels, name):
     assert operation(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_key_are_judged_by_themselves(spark):
+    a, b, c = (" ".join(f"{x}{n}" for n in range(40)) for x in "abc")
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, b), (4, c), (4, c + " more"), (5, None), (5, ""), (None, c), (None, c)]
+    kept = ngrams.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:1]) for r in kept) == [
+        (0, "c"), (0, "c"), (1, "a"), (2, "b"), (4, "c"), (5, ""), (5, "")]
+
+
 def test_vectors_with_null_and_repeated_keys(spark):
     rows = [(None, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1.0, 0.01], 1), (4, [1.0, 0.0], None),
             (5, [1.0, 0.0, 0.0], 1)]

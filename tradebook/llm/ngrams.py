@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.llm import links
-from tradebook.llm.texts import with_text_columns
+from tradebook.llm.texts import free_name, with_text_columns
 
 # Words in an n-gram, the least similarity of a near-duplicate, and the share
 # of pairs at just that similarity that the bands must bring together.
@@ -163,11 +163,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each class of near-duplicates: that with the smallest key.
 
-    Rows that repeat a key are one document, of which one row stays if any of
-    its texts would. Rows with a null key, and null or empty texts, all stay.
+    Of different texts under one key each is judged by itself, and the digest
+    decides between near-duplicates among them. Rows that repeat key and text
+    are one document, of which one row stays at most. Rows with a null key all
+    stay, and so do null and empty texts.
     """
-    found = (near_duplicates(docs, key, text).where(F.col(key).isNotNull()).groupBy(key)
-             .agg(F.bool_or(F.col(key) == F.col("class_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
+    own = free_name(docs, "document")
+    digest = F.coalesce(F.md5(F.col(text).cast("string").cast("binary")), F.lit(""))
+    marked = docs.withColumn(own, F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), digest.alias("digest"))))
+    found = (near_duplicates(marked, own, text).where(F.col(own).isNotNull()).groupBy(own)
+             .agg(F.bool_or(F.col(own) == F.col("class_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
              .where("not stays or rows > 1").checkpoint())
-    repeated = docs.join(found.where("stays").select(key), key, "left_semi").dropDuplicates([key])
-    return docs.join(found.select(key), key, "left_anti").union(repeated)
+    repeated = marked.join(found.where("stays").select(own), own, "left_semi").dropDuplicates([own])
+    return marked.join(found.select(own), own, "left_anti").union(repeated).drop(own)
