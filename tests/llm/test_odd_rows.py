@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 import corpus_pipeline
-from tradebook.llm import bpe, crf, jobs, lattice, licences, mixing, ngrams, rules, shards, tokens, toxicity
+from tradebook.llm import bpe, crf, jobs, lattice, licences, linear, mixing, ngrams, rules, shards, tokens, toxicity
 
 # Names that the operations use for results or on the way to them.
 CLASHING = ["id", "item", "key", "low", "group", "text_", "computed", "n_words", "score", "kept", "rate", "copies",
@@ -62,6 +62,14 @@ def test_no_row_is_lost_and_repeated_rows_fare_alike(docs, labels, name):
     assert operation(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_key_gives_the_fitting_sample_one_row(spark):
+    docs = spark.createDataFrame([(n % 4, f"text {n}" if n > 9 else None) for n in range(100)], "doc_id long, text string")
+    labelled = spark.createDataFrame([(n, n % 2) for n in range(4)], "doc_id long, quality int")
+    assert sorted(map(tuple, linear.sample(docs, labelled).collect())) == [
+        (0, "text 96", 0), (1, "text 97", 1), (2, "text 98", 0), (3, "text 99", 1)]
+    assert linear.sample(docs, labelled, rows=3).count() == 3
+
+
 def test_different_texts_under_one_key_are_judged_by_themselves(spark):
     a, b, c = (" ".join(f"{x}{n}" for n in range(40)) for x in "abc")
     rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, b), (4, c), (4, c + " more"), (5, None), (5, ""), (None, c), (None, c)]

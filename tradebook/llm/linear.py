@@ -38,9 +38,15 @@ def plain_words(text: str | None) -> list[str]:
 
 
 def sample(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", rows: int = SAMPLE_ROWS) -> DataFrame:
-    """At most ``rows`` rows of ``docs`` with the columns of ``labelled``, chosen by a hash of the key."""
+    """At most ``rows`` rows of ``docs`` with the columns of ``labelled``, chosen by a hash of the key.
+
+    Of rows that repeat a key, the greatest is taken, so one with a text before one without.
+    """
     chosen = labelled.where(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key).limit(rows)
-    return docs.join(F.broadcast(chosen), key)
+    own = [c for c in docs.columns if c != key]
+    known = (docs.join(F.broadcast(chosen.select(key)), key, "left_semi")
+             .groupBy(key).agg(F.max(F.struct(*own)).alias("greatest")).select(key, "greatest.*"))
+    return known.join(F.broadcast(chosen), key)
 
 
 class Features(dict):
