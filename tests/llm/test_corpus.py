@@ -45,7 +45,7 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, vocabulary):
     assert [got[n].decoded for n in range(len(texts))] == [t or "" for t in texts]
     counted = tokens.count_tokens(docs, vocabulary).collect()
     assert {r.doc_id: r.n_tokens for r in counted} == {n: len(ids) for n, ids in enumerate(want)}
-    assert tokens.text_lengths(texts, vocabulary) == list(map(len, want))
+    assert tokens.text_lengths(texts, bpe.WordSplitter(vocabulary), bpe.plain_encoder(vocabulary)) == list(map(len, want))
     assert tokens.count_tokens(docs.limit(0), vocabulary).count() == 0
 
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
+from sys import getsizeof
 
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -22,11 +25,17 @@ from tradebook.llm.texts import with_text_columns
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Encoded words and tried pairs of tokens that a worker keeps between batches;
-# beyond it, it starts afresh.
-WORDS_KEPT = 150_000
+# No piece of the pattern reaches over a single space between two words.
+BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
+
+# Memory for encoded words and number of tried pairs of tokens that a worker
+# keeps between batches; beyond it, it starts afresh.
+CACHE_BYTES = 48 << 20
 PAIRS_KEPT = 400_000
 
+# White space of this length is too much for the fast encoder's pattern.
+_LONG_GAP = re.compile(r"\s{50000}")
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder`` (by default, the environment's TOKENIZER_DIR)."""
@@ -93,6 +102,45 @@ class WordSplitter:
         pieces = self._added.split(text)
         return [w for n, piece in enumerate(pieces) for w in ([piece] if n % 2 else self._plain(piece))]
 
+    def words(self, text: str) -> list[str]:
+        """Coarser pieces, whose tokens are those of the text too: words with the space before and the marks after."""
+        if self._added is None or not any(a in text for a in self.added):
+            return BETWEEN_WORDS.split(text)
+        parts = self._added.split(text)
+        return [w for n, part in enumerate(parts) if part for w in ([part] if n % 2 else BETWEEN_WORDS.split(part))]
+
+
+class PlainEncoder:
+    """The token ids of single texts, in which strings of added tokens are ordinary text.
+
+    The fast encoder's pattern may know another version of Unicode than the
+    tokenizer; each character is tried once, and a text with one that they
+    treat differently is encoded by the tokenizer itself.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self._library = Tokenizer.from_str(tokenizer_json)
+        self._library.encode_special_tokens = True
+        added = {t["id"] for t in json.loads(tokenizer_json).get("added_tokens") or []}
+        ranks = {spelled: i for i, spelled in spellings(tokenizer_json).items() if i not in added}
+        self._fast = tiktoken.Encoding("plain", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+        self._alike, self._unlike = set(), set()
+
+    def _by_library(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
+
+    def __call__(self, text: str) -> list[int]:
+        if not text.isascii():
+            for c in set(text) - self._alike - self._unlike:
+                trial = f"a{c}1{c}-{c} {c}\n"
+                same = self._fast.encode_ordinary(trial) == self._by_library(trial)
+                (self._alike if same else self._unlike).add(c)
+            if self._unlike and not self._unlike.isdisjoint(text):
+                return self._by_library(text)
+        if _LONG_GAP.search(text):
+            return self._by_library(text)
+        return self._fast.encode_ordinary(text)
+
 
 class TrieEncoder:
     """Encodes distinct words by walking their trie depth-first."""
@@ -148,21 +196,38 @@ class TrieEncoder:
         return encoded
 
 
+class WordCache(dict):
+    """What a worker knows by word, besides ``fixed`` entries; it starts afresh beyond :data:`CACHE_BYTES`."""
+
+    def __init__(self, fixed: dict):
+        super().__init__(fixed)
+        self._fixed, self._held = fixed, 0
+
+    def unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` to learn. All others stay known until the next call."""
+        if self._held > CACHE_BYTES:
+            self.clear()
+            self.update(self._fixed)
+            self._held = 0
+        return words - self.keys()
+
+    def learn(self, found: dict) -> None:
+        self.update(found)
+        self._held += sum(map(getsizeof, found)) + sum(map(getsizeof, found.values())) + 100 * len(found)
+
+
 class _Worker:
     """What a Python worker keeps between batches and tasks: the tables and the encoded words."""
 
     def __init__(self, tokenizer_json: str):
         self.split = WordSplitter(tokenizer_json)
-        self.trie = TrieEncoder(tokenizer_json)
-        self.added = {w: array("I", [i]).tobytes() for w, i in self.split.added.items()}
-        self.words = dict(self.added)
+        self._trie = TrieEncoder(tokenizer_json)
+        self._words = WordCache({w: array("I", [i]).tobytes() for w, i in self.split.added.items()})
 
     def learn(self, words: set[str]) -> dict[str, bytes]:
         """The encodings of all ``words``, those not met before computed in one walk."""
-        if len(self.words) > WORDS_KEPT:
-            self.words = dict(self.added)
-        self.words.update(self.trie.encode(words - self.words.keys()))
-        return self.words
+        self._words.learn(self._trie.encode(self._words.unknown(words)))
+        return self._words
 
 
 @lru_cache(maxsize=2)
@@ -170,6 +235,11 @@ def worker_for(tokenizer_json: str) -> _Worker:
     return _Worker(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def plain_encoder(tokenizer_json: str) -> PlainEncoder:
+    return PlainEncoder(tokenizer_json)
+
+
 def encode(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` and ``token_ids``, the encoding of each whole text.
 

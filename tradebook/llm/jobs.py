@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.llm import bpe, crf, lattice, licences, mixing, ngrams, rules, shards, tokens, toxicity
+from tradebook.llm import alignment, bpe, crf, lattice, licences, mixing, ngrams, rules, shards, tokens, toxicity
 from tradebook.llm.bpe import tokenizer_file
 
 # Target shares of the corpus by language.
@@ -31,6 +31,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairings are in the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = alignment.model_file("piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = alignment.align(docs, tokenizer_file(), pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times")
+    return alignment.with_link_counts(aligned, alignment.vocabulary_size(pieces)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Every document's length in bytes and tokens, and whether it exceeds a context of ``limit``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

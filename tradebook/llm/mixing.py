@@ -56,6 +56,7 @@ def with_posteriors(docs: DataFrame, domains: Domains, tokenizer_json: str | Non
     def make():
         place = {w: n for n, w in enumerate(domains.words)}
         known = frozenset(place)
+        encoder = (bpe.WordSplitter(tokenizer_json), bpe.plain_encoder(tokenizer_json)) if tokenizer_json else None
 
         def rows(texts: list) -> list[tuple]:
             x = np.zeros((len(texts), len(place)))
@@ -63,7 +64,7 @@ def with_posteriors(docs: DataFrame, domains: Domains, tokenizer_json: str | Non
                 x[n, [place[w] for w in known.intersection(words)]] = 1
             p = linear.logistic(x @ domains.weights[:-1] + domains.weights[-1])
             p /= p.sum(axis=1, keepdims=True)
-            return list(zip(tokens.text_lengths(texts, tokenizer_json), p) if tokenizer_json else zip(p))
+            return list(zip(tokens.text_lengths(texts, *encoder), p) if encoder else zip(p))
 
         return rows
 

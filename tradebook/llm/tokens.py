@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.llm.bpe import WORDS_KEPT, WordSplitter, worker_for
+from tradebook.llm.bpe import PlainEncoder, WordCache, WordSplitter, plain_encoder
 from tradebook.llm.texts import with_text_columns
 
 # Entries of the table that every worker gets.
@@ -36,12 +36,14 @@ def frequent_words(docs: DataFrame, text: str = "text", k: int = FREQUENT_WORDS)
     return [" " + row["item"] for row in found["top"] or []] if found else []
 
 
-def text_lengths(texts: list, tokenizer_json: str) -> list[int]:
-    """The number of tokens of each whole text, from words that the worker has encoded before or encodes now."""
-    worker = worker_for(tokenizer_json)
-    pieces = [worker.split(t) if t else [] for t in texts]
-    code = worker.learn(set().union(*pieces)).__getitem__
-    return [sum(map(len, map(code, p))) // 4 for p in pieces]
+def _length(word: str, split: WordSplitter, encode: PlainEncoder) -> int:
+    return 1 if word in split.added else len(encode(word))
+
+
+def text_lengths(texts: list, split: WordSplitter, encode: PlainEncoder) -> list[int]:
+    """The number of tokens of each whole text, each encoded in one piece unless it holds an added token."""
+    plain = lambda t: not any(a in t for a in split.added)
+    return [sum(_length(w, split, encode) for w in ([t] if plain(t) else split.words(t))) if t else 0 for t in texts]
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, frequent: list[str] | None = None,
@@ -55,25 +57,21 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, frequent: list[str] | Non
     ``docs`` itself) only save work: any word outside it is encoded where it
     occurs. Repeated rows count alike.
     """
-    split = WordSplitter(tokenizer_json)
+    split, encode = WordSplitter(tokenizer_json), plain_encoder(tokenizer_json)
     if frequent is None:
         frequent = frequent_words(docs, text)
-    whole = {w for w in frequent if split(w) == [w]}
-    lengths = {w: len(ids) // 4 for w, ids in worker_for(tokenizer_json).trie.encode(whole).items()}
-    table = docs.sparkSession.sparkContext.broadcast(lengths)
+    # Only words that a text is cut into are ever looked up.
+    whole = [w for w in frequent if split.words("a" + w) == ["a", w]]
+    table = docs.sparkSession.sparkContext.broadcast({w: _length(w, split, encode) for w in whole})
 
     def make():
-        worker, common = worker_for(tokenizer_json), table.value
-        known = common | dict.fromkeys(worker.split.added, 1)
+        split, encode = WordSplitter(tokenizer_json), plain_encoder(tokenizer_json)
+        known = WordCache(table.value | dict.fromkeys(split.added, 1))
 
         def rows(texts: list) -> list[tuple]:
-            nonlocal known
-            pieces = [worker.split(t) if t else [] for t in texts]
-            if len(known) > WORDS_KEPT + len(common):
-                known = common | dict.fromkeys(worker.split.added, 1)
-            missed = set().union(*pieces) - known.keys()
-            known.update((w, len(ids) // 4) for w, ids in worker.trie.encode(missed).items())
-            return [(sum(map(known.__getitem__, p)),) for p in pieces]
+            words = [split.words(t) if t else [] for t in texts]
+            known.learn({w: len(encode(w)) for w in known.unknown(set().union(*words))})
+            return [(sum(map(known.__getitem__, w)),) for w in words]
 
         return rows
 
