@@ -48,3 +48,8 @@ def first_usable_source(columns: list[str]) -> Column:
 def strip_ws(c: str | Column) -> Column:
     """Strip leading and trailing whitespace, tabs and line breaks included."""
     return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+
+
+def exact_price(c: Column) -> Column:
+    """A price as a decimal, for comparisons at a limit; null if it is too large for one."""
+    return c.try_cast("decimal(38,12)")

@@ -31,6 +31,16 @@ def _error(start: Column, end: Column, premium: Column) -> Column:
             .when(end < start, "expiry before book date"))
 
 
+def _midpoint(start: Column, end: Column) -> Column:
+    return F.date_add(start, F.floor(F.datediff(end, start) / 2).cast("int"))
+
+
+def max_buyback(start: Column, end: Column, premium: Column, day: Column) -> Column:
+    """The most to pay for a buy-back on ``day``."""
+    first_half = day <= _midpoint(start, end)
+    return premium * F.when(first_half, F.lit(FIRST_HALF_SHARE)).otherwise(F.lit(SECOND_HALF_SHARE))
+
+
 def screen(rows: DataFrame, holidays: DataFrame, as_of: dt.date, *, start: str = "sc_book_date",
            end: str = "sc_exp_date", premium: str = "sc_book_price",
            ask: str = "ask", override: str | None = None) -> DataFrame:
@@ -45,11 +55,11 @@ def screen(rows: DataFrame, holidays: DataFrame, as_of: dt.date, *, start: str =
     s, e, p, a = F.col(start), F.col(end), F.col(premium), F.col(ask)
     if override is not None:
         a = F.when(F.col(override) > 0, F.col(override)).otherwise(a)
-    mid = F.date_add(s, F.floor(F.datediff(e, s) / 2).cast("int"))
+    mid = _midpoint(s, e)
     first_half = F.lit(as_of) <= mid
     error = _error(s, e, p)
     ok = error.isNull()
-    limit = p * F.when(first_half, F.lit(FIRST_HALF_SHARE)).otherwise(F.lit(SECOND_HALF_SHARE))
+    limit = max_buyback(s, e, p, F.lit(as_of))
     cutoff_day = F.when(first_half, mid).otherwise(F.col("_ltd"))
     last_days = calendar.select(F.col("day").alias(end), F.col("last_trading_day").alias("_ltd"))
     return (rows.join(F.broadcast(last_days), end, "left")

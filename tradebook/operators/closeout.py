@@ -24,15 +24,17 @@ Abort-class rows change nothing; callers may fail a strict run on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.functions.text import premium_of
 from tradebook.functions.time import market_close
 from tradebook.operators.campaigns import resolve_campaigns
 from tradebook.operators.ledger import is_open
-from tradebook.operators.positions import (SHORT_CALL_DETAIL_COLUMNS, clear_short_calls,
-                                           expired_short_calls)
+from tradebook.operators.positions import (SHORT_CALL_DETAIL_COLUMNS, assigned_short_calls,
+                                           clear_short_calls, expired_short_calls)
 
 ABORT_STATUSES = ["bad_symbol", "unknown_trade", "ambiguous", "missing_premium"]
 
@@ -78,9 +80,18 @@ def _fold_step(legs):
     return step
 
 
-def close_out(positions: DataFrame, ledger: DataFrame) -> DataFrame:
+def assigned_rows(positions: DataFrame) -> DataFrame:
+    """Short calls that expired in the money and still carry their expiry."""
+    return assigned_short_calls(positions).where(F.col("sc_exp_date").isNotNull())
+
+
+def close_out(positions: DataFrame, ledger: DataFrame,
+              scope: Callable[[DataFrame], DataFrame] = expiring_rows) -> DataFrame:
     """Audit table: one row per expiring row with its status and closed leg.
 
+    ``scope`` picks the rows, those that expired worthless or (with
+    :func:`assigned_rows`) in the money.
+
     Columns: row_id, book, row_pos, symbol, ticker, campaign_id, status,
     leg_id, sc_exp_date, last_price. Each campaign's expiring rows and open
     short-call legs become two arrays ordered by sheet and ledger position;
@@ -90,7 +101,7 @@ def close_out(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     per campaign is rows x open short calls of that campaign; only campaigns
     with an expiring row gather their legs.
     """
-    rows = expiring_rows(positions)
+    rows = scope(positions)
     resolved = resolve_campaigns(rows, ledger, carry=(
         "sc_exp_date", "sc_strike_price", "sc_book_price", "last_price"))
     ok = F.col("status") == "ok"
@@ -126,25 +137,26 @@ def status_counts(audit: DataFrame) -> DataFrame:
     return audit.groupBy("book", "status").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def close_legs(ledger: DataFrame, audit: DataFrame, event: str = "Expiration") -> DataFrame:
-    """The ledger with every matched leg closed by the close-out.
+def exit_values(event: str) -> dict[str, Column]:
+    """The exit values that a row of the audit gives its leg.
 
-    Sets is_closed 'Y', exit_trigger 'OPEX', the exit trade (the event), the
-    underlying's last price and a fill time of 16:00 New York on the expiry.
+    The exit trade is the event, the price the underlying's last one, and the
+    fill time 16:00 New York on the expiry.
     """
+    return {"exit_trigger": F.lit("OPEX"), "exit_trade": F.initcap(F.lit(event)),
+            "exit_und_price": F.col("last_price"), "exit_fill_time": market_close("sc_exp_date")}
+
+
+def close_legs(ledger: DataFrame, audit: DataFrame, event: str = "Expiration") -> DataFrame:
+    """The ledger with every leg that the audit matched closed: is_closed 'Y' and its exit values."""
+    exits = exit_values(event)
     closes = (audit.where(F.col("status") == "closed")
-              .select("leg_id", F.lit(True).alias("_hit"),
-                      F.col("last_price").alias("_und"),
-                      market_close("sc_exp_date").alias("_fill")))
+              .select("leg_id", F.lit(True).alias("_hit"), *[v.alias(f"_{c}") for c, v in exits.items()]))
     out = ledger.join(closes, "leg_id", "left")
     hit = F.col("_hit").isNotNull()
-    return (out.withColumns({
-        "is_closed": F.when(hit, F.lit("Y")).otherwise(F.col("is_closed")),
-        "exit_trigger": F.when(hit, F.lit("OPEX")).otherwise(F.col("exit_trigger")),
-        "exit_trade": F.when(hit, F.initcap(F.lit(event))).otherwise(F.col("exit_trade")),
-        "exit_und_price": F.when(hit, F.col("_und")).otherwise(F.col("exit_und_price")),
-        "exit_fill_time": F.when(hit, F.col("_fill")).otherwise(F.col("exit_fill_time")),
-    }).select(*ledger.columns))
+    return (out.withColumn("is_closed", F.when(hit, F.lit("Y")).otherwise(F.col("is_closed")))
+            .withColumns({c: F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)) for c in exits})
+            .select(*ledger.columns))
 
 
 def clear_closed(positions: DataFrame, audit: DataFrame) -> DataFrame:
@@ -155,20 +167,18 @@ def clear_closed(positions: DataFrame, audit: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB): the close-out as a recursive walk over each
 # campaign's expiring rows in sheet order, carrying the list of used legs.
 
-def _audit_cte() -> str:
-    from tradebook.operators.campaigns import _RESOLVED_CTE
-    return _RESOLVED_CTE + r""",
-ex AS (
+_WALK = r"""
+ex@ AS (
   SELECT r.row_id, r.book, r.row_pos, r.symbol, r.ticker, r.campaign_id, r.has_tranches,
          r.status AS status0, p.sc_exp_date, p.sc_strike_price, p.last_price,
          TRY_CAST(p.sc_book_price AS DECIMAL(18,4)) AS book_price
   FROM r JOIN positions p USING (row_id)
-  WHERE p.sc_dte <= 0 AND p.sc_intrinsic_value = 0
+  WHERE p.sc_dte <= 0 AND p.sc_intrinsic_value @matched 0
     AND CAST(p.sc_intrinsic_value AS VARCHAR) NOT LIKE '%nan' AND p.sc_exp_date IS NOT NULL),
-okrows AS (
+okrows@ AS (
   SELECT *, row_number() OVER (PARTITION BY book, ticker, campaign_id ORDER BY row_pos) AS k
-  FROM ex WHERE status0 = 'ok'),
-legs AS (
+  FROM ex@ WHERE status0 = 'ok'),
+legs@ AS (
   SELECT book, symbol AS ticker, campaign_id,
          list({'row_pos': row_pos, 'leg_id': leg_id, 'exp_date': exp_date,
                'strike': CASE WHEN CAST(strike_price AS VARCHAR) NOT LIKE '%nan' THEN strike_price END,
@@ -176,20 +186,20 @@ legs AS (
                    '(?s)^(?:.*\s)?([+-]?[0-9]+(?:\.[0-9]+)?)(?:\s.*)?$', 1), '') AS DECIMAL(18,4)),
                    0)::DECIMAL(18,4)} ORDER BY row_pos) AS legs
   FROM ledger
-  WHERE leg_type = 'SC' AND is_closed IS DISTINCT FROM 'Y' AND campaign_id IS NOT NULL
+  WHERE leg_type = 'SC' AND is_closed IS DISTINCT FROM 'Y' AND campaign_id IS NOT NULL @unused
   GROUP BY book, symbol, campaign_id),
-walk AS (
+walk@ AS (
   SELECT DISTINCT book, ticker, campaign_id, 0::BIGINT AS k, []::BIGINT[] AS used,
          NULL::BIGINT AS row_id, NULL::VARCHAR AS status, NULL::BIGINT AS leg_id
-  FROM okrows
+  FROM okrows@
   UNION ALL
   SELECT w.book, w.ticker, w.campaign_id, w.k + 1,
          CASE WHEN s.status = 'closed' THEN list_append(w.used, s.leg) ELSE w.used END,
          o.row_id, s.status, CASE WHEN s.status = 'closed' THEN s.leg END
-  FROM walk w
-  JOIN okrows o ON o.book = w.book AND o.ticker = w.ticker AND o.campaign_id = w.campaign_id
+  FROM walk@ w
+  JOIN okrows@ o ON o.book = w.book AND o.ticker = w.ticker AND o.campaign_id = w.campaign_id
                AND o.k = w.k + 1
-  LEFT JOIN legs g ON g.book = w.book AND g.ticker = w.ticker AND g.campaign_id = w.campaign_id,
+  LEFT JOIN legs@ g ON g.book = w.book AND g.ticker = w.ticker AND g.campaign_id = w.campaign_id,
   LATERAL (SELECT list_filter(COALESCE(g.legs, []), lambda l: NOT list_contains(w.used, l.leg_id))
                   AS avail) a,
   LATERAL (SELECT list_filter(a.avail, lambda l: l.exp_date = o.sc_exp_date) AS m1) b,
@@ -209,13 +219,23 @@ walk AS (
            list_sort(list_transform(c.m2, lambda l: {'d': abs(l.premium - o.book_price),
                                                'p': l.row_pos, 'id': l.leg_id}))[1].id
     END AS leg) s),
-audit AS (
+audit@ AS (
   SELECT e.row_id, e.book, e.row_pos, e.symbol, e.ticker, e.campaign_id,
          COALESCE(w.status, e.status0) AS status, w.leg_id, e.sc_exp_date, e.last_price
-  FROM ex e LEFT JOIN walk w ON w.row_id = e.row_id AND w.k > 0)
+  FROM ex@ e LEFT JOIN walk@ w ON w.row_id = e.row_id AND w.k > 0)
 """
 
 
+def _walk_cte(suffix: str = "", matched: str = "=", unused: str = "") -> str:
+    """The walk over rows whose intrinsic value is ``matched`` against 0, with the legs left by ``unused``."""
+    return _WALK.replace("@matched", matched).replace("@unused", unused).replace("@", suffix)
+
+
+def _audit_cte() -> str:
+    from tradebook.operators.campaigns import _RESOLVED_CTE
+    return f"{_RESOLVED_CTE},{_walk_cte()}"
+
+
 def _ledger_cols() -> str:
     from tradebook.sources.tables import schema_of
     closed = {"is_closed": "'Y'", "exit_trigger": "'OPEX'", "exit_trade": "'Expiration'",
@@ -251,3 +271,22 @@ a AS (SELECT leg_id, last_price, sc_exp_date FROM audit WHERE status = 'closed')
 SELECT {_ledger_cols()}
 FROM ledger l LEFT JOIN a USING (leg_id)
 """
+
+_ASSIGNED_CTE = _walk_cte("_assigned", ">", "AND leg_id NOT IN (SELECT leg_id FROM audit WHERE status = 'closed')")
+
+CLOSE_ASSIGNED_SHORT_CALLS_SQL = f"""
+WITH RECURSIVE {_audit_cte()},{_ASSIGNED_CTE}
+SELECT row_id, book, campaign_id, status, leg_id,
+       CASE WHEN status = 'closed' THEN 'OPEX' END AS exit_trigger,
+       CASE WHEN status = 'closed' THEN 'Assignment' END AS exit_trade,
+       CASE WHEN status = 'closed' AND CAST(last_price AS VARCHAR) NOT LIKE '%nan' THEN last_price END AS exit_und_price,
+       CASE WHEN status = 'closed' THEN timezone('America/New_York', CAST(sc_exp_date AS TIMESTAMP)
+            + INTERVAL 16 HOUR) END AS exit_fill_time
+FROM audit_assigned
+"""
+
+UNCLOSED_SHORT_CALLS_SQL = f"""
+WITH RECURSIVE {_audit_cte()},{_ASSIGNED_CTE}
+SELECT row_id, book, row_pos, symbol, status FROM audit WHERE status <> 'closed'
+UNION ALL SELECT row_id, book, row_pos, symbol, status FROM audit_assigned WHERE status <> 'closed'
+"""

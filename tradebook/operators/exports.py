@@ -28,10 +28,12 @@ def parse_exports(exports: DataFrame, *, dedupe: bool = True) -> DataFrame:
     A payload is usable when it parses as one JSON document with an identity
     object and all five sections; ``created`` is read as a local timestamp.
     """
-    # Read as the only element of an array, as text after a document would
-    # otherwise pass unseen.
-    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<{PAYLOAD_SCHEMA}>")
-    doc = F.when(F.size(listed) == 1, F.get(listed, 0))
+    # The reader stops at the end of a value and would not see text after it.
+    # No such text fits behind the payload both in an array and in an object.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<{PAYLOAD_SCHEMA}>", strict)
+    named = F.from_json(F.concat(F.lit('{"d":'), "payload", F.lit("}")), "struct<d: struct<identity: string>>", strict)
+    doc = F.when((F.size(listed) == 1) & named["d"].isNotNull(), F.get(listed, 0))
     parsed = (exports.dropDuplicates(["export_id"]) if dedupe else exports).withColumn("doc", doc)
     usable = F.col("doc.identity").isNotNull()
     for _, name, *_ in EXPORT_SECTIONS:
@@ -98,23 +100,30 @@ def _position_cells(positions: DataFrame, layout: list[tuple] = EXPORT_SECTIONS)
             .where(F.col("symbol").isNotNull()))
 
 
-def apply_prices(positions: DataFrame, prices: DataFrame,
-                 layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
-    """Write each book's prices into the target columns; untouched cells keep values.
+def new_prices(positions: DataFrame, prices: DataFrame, layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
+    """The price that each target column of a position takes, for positions that take any.
 
     ``prices`` is (book, section, symbol, price) with one price per key. The
     positions are unpivoted once, joined once on (book, section, symbol) and
     the hits pivoted back per row, instead of one join per section.
     """
-    hits = (_position_cells(positions, layout)
+    return (_position_cells(positions, layout)
             .join(prices.where(F.col("price").isNotNull()), ["book", "section", "symbol"])
             .groupBy("row_id")
-            .agg(*[F.max(F.when(F.col("section") == name, F.col("price"))).alias(f"_new_{name}")
-                   for _, name, *_ in layout]))
-    out = positions.join(hits, "row_id", "left")
-    updates = {tgt: F.coalesce(F.col(f"_new_{name}"), F.col(tgt))
-               for _, name, _, _, _, tgt in layout}
-    return out.withColumns(updates).select(*positions.columns)
+            .agg(*[F.max(F.when(F.col("section") == name, F.col("price"))).alias(f"new_{target}")
+                   for _, name, _, _, _, target in layout]))
+
+
+def write_prices(positions: DataFrame, found: DataFrame, layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
+    """Positions with the prices of :func:`new_prices` written in; untouched cells keep values."""
+    updates = {target: F.coalesce(F.col(f"new_{target}"), F.col(target)) for *_, target in layout}
+    return positions.join(found, "row_id", "left").withColumns(updates).select(*positions.columns)
+
+
+def apply_prices(positions: DataFrame, prices: DataFrame,
+                 layout: list[tuple] = EXPORT_SECTIONS) -> DataFrame:
+    """Write each book's prices into the target columns; untouched cells keep values."""
+    return write_prices(positions, new_prices(positions, prices, layout), layout)
 
 
 def apply_exported_prices(positions: DataFrame, exports: DataFrame,

@@ -93,7 +93,10 @@ def chain_union(calls: DataFrame, puts: DataFrame) -> DataFrame:
 def chain_lines_for(requested: DataFrame, chain: DataFrame) -> DataFrame:
     """Each requested contract with its chain's latest fetch and its line there.
 
-    One scan of the chain is reduced in every task to one row per contract:
+    Only the requested chains are read: their expiries, whose number the
+    calendar bounds, prune the partitions of an ingested chain, and all
+    contracts of other chains are dropped before the grouping. The scan is
+    reduced in every task to one row per contract:
     its latest listing, first line within that fetch. Only these rows move, so
     a chain fetched over and over costs its contracts, not its lines. The
     chain's latest fetch is the greatest of its contracts' listings, and a
@@ -103,7 +106,10 @@ def chain_lines_for(requested: DataFrame, chain: DataFrame) -> DataFrame:
     """
     listing = F.struct("fetched_at", "fetch_id", (-F.col("quote_row_id")).alias("_first"),
                        "quote_row_id", "bid", "ask", "last_price")
-    listed = (chain.groupBy(*CHAIN, F.col("contract_symbol").alias("occ"))
+    expiries = F.broadcast(requested.select("expiry").distinct())
+    wanted = (chain.join(expiries, "expiry", "left_semi")
+              .join(requested.select(*CHAIN).distinct(), CHAIN, "left_semi"))
+    listed = (wanted.groupBy(*CHAIN, F.col("contract_symbol").alias("occ"))
               .agg(F.max(listing).alias("l")))
     both = (listed.withColumn("wanted", F.lit(False))
             .unionByName(requested.select(*CHAIN, "occ").distinct().withColumn("wanted", F.lit(True)),
@@ -129,6 +135,11 @@ def _side(c: str) -> Column:
     return F.when(F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) >= 0), F.col(c))
 
 
+def is_missing(c: str) -> Column:
+    """Whether a quote side is missing."""
+    return _side(c).isNull()
+
+
 def normalized_sides(bid: str = "bid", ask: str = "ask", last: str = "last_price",
                      *, drop_negative_last: bool = True) -> dict[str, Column]:
     """bid, ask, last_price, has_quote and side_imputed of a quote line.

@@ -6,7 +6,7 @@ zero-based place in the book; every positional rule here is per book.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions.columns import not_blank
@@ -77,7 +77,7 @@ def _book_sizes(positions: DataFrame) -> DataFrame:
     return positions.groupBy("book").agg((F.max("row_pos") + 1).alias("_rows"))
 
 
-# Positions a range is cut into before it is expanded, so one huge range on
+# Ranges are cut at multiples of this many positions, so that a huge range on
 # a huge book is expanded by many tasks instead of one.
 RANGE_CHUNK = 1 << 16
 
@@ -85,27 +85,27 @@ RANGE_CHUNK = 1 << 16
 def covered_positions(positions: DataFrame, ranges: DataFrame) -> DataFrame:
     """Distinct ``(book, row_pos)`` covered by half-open ranges, clipped to the book.
 
-    Ranges are expanded to the positions they cover, after clipping to the
-    book's rows, so the join back to the positions is an equi-join on the
-    unique key ``(book, row_pos)``: no book-sized partition, whatever the skew
-    between books. Each range is first cut into chunks of ``RANGE_CHUNK``
-    positions that are spread over the cluster, then each chunk is expanded.
-    Empty or reversed ranges cover nothing.
+    Ranges are expanded to the positions they cover, so the join back to the
+    positions is an equi-join on the unique key ``(book, row_pos)``: no
+    book-sized partition, whatever the skew between books. Before that, each
+    range gives up what the ranges that start before it cover, so that no
+    position is expanded twice. Empty or reversed ranges cover nothing.
     """
     clipped = (ranges.join(_book_sizes(positions), "book")
                .select("book",
                        F.greatest(F.col("start_pos"), F.lit(0)).alias("lo"),
                        F.least(F.col("end_pos"), F.col("_rows")).alias("hi"))
-               .where(F.col("hi") > F.col("lo")))
-    chunks = (clipped
-              .select("book", "hi", F.explode(F.sequence("lo", F.col("hi") - 1,
-                                                         F.lit(RANGE_CHUNK).cast("long")))
-                      .alias("chunk_lo"))
-              .repartition("book", "chunk_lo"))
-    chunk_hi = F.least(F.col("chunk_lo") + F.lit(RANGE_CHUNK), F.col("hi")) - 1
-    return (chunks
-            .select("book", F.explode(F.sequence("chunk_lo", chunk_hi)).alias("row_pos"))
-            .distinct())
+               .where(F.col("hi") > F.col("lo"))
+               .groupBy("book", "lo").agg(F.max("hi").alias("hi")))
+    chunk = F.explode(F.sequence(F.expr(f"lo div {RANGE_CHUNK}"), F.expr(f"(hi - 1) div {RANGE_CHUNK}")))
+    pieces = (clipped.select("book", "lo", "hi", chunk.alias("chunk"))
+              .select("book", "chunk", F.greatest("lo", F.col("chunk") * RANGE_CHUNK).alias("lo"),
+                      F.least("hi", (F.col("chunk") + 1) * RANGE_CHUNK).alias("hi"))
+              .groupBy("book", "chunk", "lo").agg(F.max("hi").alias("hi")))
+    before = Window.partitionBy("book", "chunk").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
+    return (pieces.withColumn("lo", F.greatest("lo", F.max("hi").over(before)))
+            .where(F.col("hi") > F.col("lo"))
+            .select("book", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("row_pos")))
 
 
 def selected_positions(positions: DataFrame, sheet_state: DataFrame) -> DataFrame:

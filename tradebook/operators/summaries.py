@@ -171,3 +171,19 @@ SELECT b.book, s.export_section AS section, s.symbol_column, s.target_column,
        COALESCE(a.failed_symbols, []::VARCHAR[]) AS failed_symbols
 FROM books b CROSS JOIN secs s LEFT JOIN agg a ON a.book = b.book AND a.section = s.section
 """
+
+
+def _repriced_column(section: str, target: str) -> str:
+    return f"COALESCE({section}.price, p.{target}) AS {target}"
+
+
+REPRICE_BOOKS_SQL = f"""
+WITH {_outcomes_cte()},
+entries AS (
+  SELECT book, section, symbol, CAST(max(price) AS DOUBLE) AS price FROM outc WHERE success GROUP BY ALL)
+SELECT p.row_id, p.book, {", ".join(_repriced_column(s, t) for s, *_, t in EXPORT_SECTIONS)},
+       {" + ".join(f"CAST({s}.price IS NOT NULL AS INTEGER)" for s, *_ in EXPORT_SECTIONS)} AS written
+FROM positions p
+{" ".join(f"LEFT JOIN entries {s} ON {s}.section = '{s}' AND {s}.book = p.book AND {s}.symbol = p.{c}"
+          for s, _, _, _, c, _ in EXPORT_SECTIONS)}
+"""

@@ -8,12 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.functions.columns import strip_ws
+from tradebook.functions.columns import exact_price, strip_ws
 from tradebook.operators import buyback, calendar, closeout, edits, options
 from tradebook.plans.common import AS_OF, positions_of, table
 from tradebook.plans.exports import apply_exported_prices
 from tradebook.session import work_dir
 from tradebook.sources import versions
+from tradebook.sources.tables import nan_free, read_path
 
 CALENDAR_START = dt.date(2024, 1, 1)
 CALENDAR_END = dt.date(2027, 12, 31)
@@ -98,9 +99,10 @@ def buyback_with_overrides(spark: SparkSession, data_dir: str, *, as_of: dt.date
     screened = buyback.buyback_after_repricing(rows, short_calls, table(spark, data_dir, "market_holidays"),
                                                as_of, override="ask_override")
     by_hand = F.col("ask_override").isNotNull()
-    # As decimals, so that an ask of 0.07 is at the limit of 20% of 0.35.
-    exact = lambda c: F.coalesce(*c).try_cast("decimal(38,12)")
-    at_limit = exact(["ask_override", "ask"]) <= exact(["max_buyback"])
+    # As decimals, so that an ask of 0.07 is at the limit of 20% of 0.35. What
+    # is too large for a decimal, such as infinity, is compared as it is.
+    ask, limit = F.coalesce("ask_override", "ask"), F.col("max_buyback")
+    at_limit = F.coalesce(exact_price(ask) <= exact_price(limit), ask <= limit)
     return screened.select("row_id", "ask_override", F.coalesce("ask_override", "ask").alias("ask"),
                            F.when(by_hand, "override").otherwise(F.col("ask_source")).alias("ask_source"),
                            "cutoff_time", "max_buyback", at_limit.alias("should_buy_back"), "error")
@@ -140,6 +142,33 @@ def close_expired_short_calls(spark: SparkSession, data_dir: str, *, strict: boo
     return audit.select("row_id", "book", "symbol", "campaign_id", "status", "leg_id")
 
 
+def close_assigned_short_calls(spark: SparkSession, data_dir: str, *, strict: bool = False,
+                               out_dir: str | None = None) -> DataFrame:
+    """Close the short calls that expired in the money: their legs end as assigned.
+
+    The close-out of worthless calls runs first, and this one builds on the
+    ledger and positions that it has written, so no leg is closed twice. The
+    returned audit has each row's status and its leg's new exit values. With
+    ``strict`` the run stops before it changes a table when a row has an
+    abort-class status.
+    """
+    root = out_dir or work_dir(spark, "tradebook", "close_assigned", uuid.uuid4().hex)
+    close_expired_short_calls(spark, data_dir, strict=strict, out_dir=f"{root}/expired")
+    ledger = read_path(spark, versions.latest_version(spark, f"{root}/expired/ledger"), "ledger", clean=False)
+    before = versions.latest_version(spark, f"{root}/expired/positions")
+    audit_path = versions.write_version(
+        closeout.close_out(positions_of(spark, data_dir, before, clean=True), nan_free(ledger), closeout.assigned_rows),
+        f"{root}/audit")
+    audit = spark.read.parquet(audit_path)
+    if strict and audit.where(F.col("status").isin(closeout.ABORT_STATUSES)).limit(1).count():
+        raise RuntimeError(f"assigned calls have rows that need attention; see {audit_path}")
+    versions.write_version(closeout.close_legs(ledger, audit, "Assignment"), f"{root}/ledger")
+    versions.write_version(closeout.clear_closed(positions_of(spark, data_dir, before), audit), f"{root}/positions")
+    exits = closeout.exit_values("Assignment")
+    return audit.select("row_id", "book", "campaign_id", "status", "leg_id",
+                        *[F.when(F.col("status") == "closed", value).alias(c) for c, value in exits.items()])
+
+
 def close_out_ledger(spark: SparkSession, data_dir: str, *,
                      out_dir: str | None = None) -> DataFrame:
     """The ledger after the close-out: matched legs closed with their exit fields.
@@ -176,6 +205,26 @@ def clear_closed_short_calls(spark: SparkSession, data_dir: str, *, positions_pa
 
 # -- end of day ------------------------------------------------------------------------
 
+def end_of_day_versions(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF,
+                        out_dir: str | None = None) -> dict[str, str]:
+    """Run the end-of-day updates in order; return the positions version that each has written."""
+    root = out_dir or work_dir(spark, "tradebook", "end_of_day_book", uuid.uuid4().hex)
+    found: dict[str, str] = {}
+
+    def written(update: str, folder: str) -> str:
+        found[update] = versions.latest_version(spark, f"{root}/{folder}")
+        return found[update]
+
+    apply_position_edits(spark, data_dir, out_dir=f"{root}/edits")
+    apply_exported_prices(spark, data_dir, positions_path=written("edits", "edits/versions"), out_dir=f"{root}/prices")
+    screen_buybacks(spark, data_dir, as_of=as_of, positions_path=written("exports", "prices/versions"),
+                    out_dir=f"{root}/limits")
+    close_expired_short_calls(spark, data_dir, positions_path=written("buyback_limits", "limits/versions"),
+                              out_dir=f"{root}/close_out")
+    written("close_out", "close_out/positions")
+    return found
+
+
 def end_of_day_book(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF,
                     out_dir: str | None = None) -> DataFrame:
     """Manual edits, exported prices, buy-back limits and the expiry close-out, in this order.
@@ -184,12 +233,4 @@ def end_of_day_book(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_O
     so all changes are in the last one, which is returned. Rejected edits,
     unusable exports, the audit and the closed ledger lie beside it.
     """
-    root = out_dir or work_dir(spark, "tradebook", "end_of_day_book", uuid.uuid4().hex)
-    written = lambda step: versions.latest_version(spark, f"{root}/{step}")
-    apply_position_edits(spark, data_dir, out_dir=f"{root}/edits")
-    apply_exported_prices(spark, data_dir, positions_path=written("edits/versions"), out_dir=f"{root}/prices")
-    screen_buybacks(spark, data_dir, as_of=as_of, positions_path=written("prices/versions"),
-                    out_dir=f"{root}/limits")
-    close_expired_short_calls(spark, data_dir, positions_path=written("limits/versions"),
-                              out_dir=f"{root}/close_out")
-    return spark.read.parquet(written("close_out/positions"))
+    return spark.read.parquet(end_of_day_versions(spark, data_dir, as_of=as_of, out_dir=out_dir)["close_out"])

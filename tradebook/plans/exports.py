@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from tradebook.operators import exports as ex
 from tradebook.operators import summaries
 from tradebook.plans.common import AS_OF, positions_of, table
-from tradebook.plans.marking import equity_marks, option_marks
+from tradebook.plans.marking import all_outcomes
 from tradebook.session import work_dir
 from tradebook.sources import versions
 from tradebook.sources.tables import read_path
@@ -68,10 +71,18 @@ def verify_price_writes(spark: SparkSession, data_dir: str, *, positions_path: s
 
 def export_sections(spark: SparkSession, data_dir: str, *, day: dt.date = AS_OF) -> DataFrame:
     """Per book and section, the export counts, prices and failed symbols."""
-    outcomes = summaries.outcomes(equity_marks(spark, data_dir, day=day),
-                                  option_marks(spark, data_dir))
-    books = table(spark, data_dir, "positions").select("book")
-    return summaries.section_counts(outcomes, books)
+    return summaries.section_counts(all_outcomes(spark, data_dir, day=day),
+                                    table(spark, data_dir, "positions").select("book"))
+
+
+def _write_documents(spark: SparkSession, sections: DataFrame, created: str | None, root: str) -> DataFrame:
+    """Write the section rows, then one JSON document per book; return the written rows."""
+    written = spark.read.parquet(versions.write_version(sections, f"{root}/sections"))
+    # The documents come out of a grouping by book, so each book's document
+    # already sits in one task and the partitioned write gives one file per book.
+    docs = ex.export_documents(written, created or dt.datetime.now().isoformat(timespec="microseconds"))
+    versions.write_version(docs, f"{root}/documents", partition_by=["book"], fmt="text")
+    return written
 
 
 def export_prices(spark: SparkSession, data_dir: str, *, created: str | None = None,
@@ -84,13 +95,36 @@ def export_prices(spark: SparkSession, data_dir: str, *, created: str | None = N
     Spark's committer writes ``_SUCCESS`` after all books are written.
     """
     root = out_dir or work_dir(spark, "tradebook", "price_exports")
-    created = created or dt.datetime.now().isoformat(timespec="microseconds")
-    path = versions.write_version(export_sections(spark, data_dir, day=day), f"{root}/sections")
-    sections = spark.read.parquet(path)
-    # The documents come out of a grouping by book, so each book's document
-    # already sits in one task and the partitioned write gives one file per book.
-    docs = ex.export_documents(sections, created)
-    versions.write_version(docs, f"{root}/documents", partition_by=["book"], fmt="text")
+    sections = _write_documents(spark, export_sections(spark, data_dir, day=day), created, root)
     return sections.select("book", F.col("export_section").alias("section"), "symbol_column",
                            "target_column", "prices", "total", "succeeded", "failed",
                            "failed_symbols")
+
+
+def reprice_books(spark: SparkSession, data_dir: str, *, created: str | None = None, day: dt.date = AS_OF,
+                  tolerance: float = 0.001, out_dir: str | None = None) -> DataFrame:
+    """Price every book, write the prices into its positions and check what was written.
+
+    One run writes the outcomes, a run summary, the export documents and a new
+    positions version, each built on what was written before it. The version
+    is read back, and the run fails if a price in it is off by more than
+    ``tolerance``. A failed price never replaces an old one.
+    """
+    root = out_dir or work_dir(spark, "tradebook", "reprice_books", uuid.uuid4().hex)
+    outcomes = spark.read.parquet(versions.write_version(all_outcomes(spark, data_dir, day=day), f"{root}/outcomes"))
+    versions.write_version(summaries.run_summary(outcomes), f"{root}/run_summary")
+    positions = table(spark, data_dir, "positions", clean=False)
+    sections = _write_documents(spark, summaries.section_counts(outcomes, positions.select("book")), created, root)
+    # Rows of one book that share a symbol text share its price.
+    prices = (sections.select("book", F.col("export_section").alias("section"), F.inline("prices"))
+              .groupBy("book", "section", "symbol").agg(F.max("price").alias("price")))
+    found = spark.read.parquet(versions.write_version(ex.new_prices(positions, prices), f"{root}/new_prices"))
+    path = versions.write_version(ex.write_prices(positions, found), f"{root}/positions")
+    targets = [target for *_, target in summaries.EXPORT_SECTIONS]
+    checked = read_path(spark, path, "positions", clean=False).join(found, "row_id", "left")
+    off = [~F.coalesce(F.abs(F.col(t) - F.col(f"new_{t}")) <= tolerance, F.lit(False)) & F.col(f"new_{t}").isNotNull()
+           for t in targets]
+    if checked.where(functools.reduce(operator.or_, off)).limit(1).count():
+        raise AssertionError(f"prices read back from {path} are not those written")
+    written = sum(F.col(f"new_{t}").isNotNull().cast("int") for t in targets)
+    return checked.select("row_id", "book", *targets, written.alias("written"))

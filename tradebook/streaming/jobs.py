@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.functions.columns import exact_price
 from tradebook.functions.time import market_date
-from tradebook.operators import edits, exports, options
-from tradebook.plans.common import table
+from tradebook.operators import buyback, edits, exports, options
+from tradebook.plans.common import AS_OF, table
 from tradebook.streaming.feeds import feed, follow, run_folder, run_until_caught_up
 
 
@@ -121,6 +122,41 @@ def stream_apply_exports(spark: SparkSession, data_dir: str, *,
                           "lc_contract_value", "lp_contract_value")
 
 
+def stream_buyback_alerts(spark: SparkSession, data_dir: str, *, run_root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """When each short call's ask first fell to its buy-back limit, as chain fetches stream in.
+
+    What is kept is one line for each fetch of a contract that a short call
+    holds: the first one listed. So neither the order of arrival nor a line
+    that comes late changes the result. An ask counts on days of the call's
+    term, against the limit of that day.
+    """
+    root = run_folder(spark, "buyback_alerts", run_root)
+    positions = table(spark, data_dir, "positions")
+    screened = buyback.screen_buybacks(positions, table(spark, data_dir, "market_holidays"), AS_OF)
+    terms = screened.where(F.col("error").isNull()).select("row_id", "sc_book_date", "sc_exp_date", "sc_book_price")
+    calls = (options.option_legs(positions).where(F.col("section") == "SC")
+             .select("row_id", "underlying", "expiry", "occ").join(terms, "row_id"))
+    contract = ["underlying", "expiry", "occ"]
+    lines = (feed(spark, data_dir, "option_chain", max_files_per_trigger=max_files_per_trigger)
+             .withColumnRenamed("contract_symbol", "occ")
+             .join(calls.select(*contract).distinct(), contract, "left_semi")
+             .select(*contract, "fetch_id", F.struct("quote_row_id", "fetched_at", "bid", "ask").alias("line")))
+    quotes = follow(spark, lines, root, lambda rows: rows.groupBy(*contract, "fetch_id").agg(F.min("line").alias("line")))
+    sides = options.normalized_sides("line.bid", "line.ask", "line.ask")
+    day = market_date("line.fetched_at")
+    asked = (calls.join(quotes.where(sides["has_quote"]), contract)
+             .where(day.between(F.col("sc_book_date"), F.col("sc_exp_date")))
+             .select("row_id", "fetch_id", "line.fetched_at", sides["ask"].alias("ask"),
+                     options.is_missing("line.ask").alias("ask_imputed"),
+                     buyback.max_buyback(F.col("sc_book_date"), F.col("sc_exp_date"), F.col("sc_book_price"), day)
+                     .alias("max_buyback")))
+    first = F.min(F.struct("fetched_at", "fetch_id", "ask", "ask_imputed", "max_buyback")).alias("first")
+    return (asked.where(exact_price(F.col("ask")) <= exact_price(F.col("max_buyback")))
+            .groupBy("row_id").agg(first)
+            .select("row_id", "first.fetch_id", "first.fetched_at", "first.ask", "first.ask_imputed", "first.max_buyback"))
+
+
 # Reference SQL (DuckDB) for the final results of the streams over whole tables.
 
 STREAM_LAST_CLOSE_SQL = """
@@ -170,3 +206,25 @@ SELECT target AS row_id, column_name, new_value AS value, edited_at, edit_id FRO
 
 
 STREAM_POSITION_EDITS_SQL = _edits_sql()
+
+STREAM_BUYBACK_ALERTS_SQL = f"""
+WITH calls AS (
+  SELECT row_id, o.occ, p.sc_book_date AS s, p.sc_exp_date AS e, CAST(p.sc_book_price AS DECIMAL(18, 6)) AS premium
+  FROM ({options.OPTION_LEGS_SQL}) o JOIN positions p USING (row_id)
+  JOIN ({buyback.SCREEN_BUYBACKS_SQL}) b USING (row_id) WHERE o.section = 'SC' AND b.error IS NULL),
+lines AS (
+  SELECT *, CAST(timezone('America/New_York', fetched_at) AS DATE) AS day,
+         bid >= 0 AND CAST(bid AS VARCHAR) NOT LIKE '%nan' AS has_bid,
+         ask >= 0 AND CAST(ask AS VARCHAR) NOT LIKE '%nan' AS has_ask
+  FROM option_chain
+  QUALIFY row_number() OVER (PARTITION BY fetch_id, underlying, expiry, contract_symbol ORDER BY quote_row_id) = 1),
+asked AS (
+  SELECT row_id, fetch_id, fetched_at, CASE WHEN has_ask THEN ask ELSE 0 END AS ask,
+         NOT COALESCE(has_ask, false) AS ask_imputed,
+         premium * CASE WHEN day <= s + CAST(floor((e - s) / 2) AS INTEGER) THEN 0.20 ELSE 0.10 END AS max_buyback
+  FROM calls JOIN lines ON contract_symbol = occ AND day BETWEEN s AND e
+  WHERE has_ask OR has_bid)
+SELECT * REPLACE (CAST(max_buyback AS DOUBLE) AS max_buyback) FROM asked
+WHERE CAST(ask AS DECIMAL(18, 6)) <= max_buyback
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY fetched_at, fetch_id) = 1
+"""
