@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -211,3 +212,24 @@ def test_classifiers_without_labels_and_with_odd_texts(spark):
     docs, none = _docs(spark, ODD), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in crf.score_quality(docs, crf.fit_field(docs, none)).collect()} == {0.5}
     assert not any(r.is_toxic for r in toxicity.score_toxicity(docs, toxicity.fit_chain(docs, none)).collect())
+
+
+def test_a_text_of_many_short_lines_is_scored_whole_in_little_memory():
+    draw = np.random.default_rng(1)
+    field = crf.Field(draw.normal(size=3 * crf.OWN), draw.normal(size=(2, 2)), np.array([1.0, 0.0]), 0.5)
+    short = [[b"a b", b"##", b"A1"], [b"one"]]
+    long = [b"%d #" % (n % 7) for n in range(100_000)]
+
+    def quality(texts):
+        return crf.quality_of([crf.line_scores(t, field.node) for t in texts],
+                              [np.array(list(map(len, t)), float) for t in texts], field.step)
+
+    tracemalloc.start()
+    together = quality([long, *short * 20])
+    assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    tracemalloc.stop()
+    assert np.allclose(together[1:3], [quality([t])[0] for t in short])
+    # A change in the last lines counts.
+    assert abs(quality([long[:-50_000] + [b"plain words"] * 50_000])[0] - together[0]) > 1e-3
+    own = np.array([crf.line_features(x) for x in long[:300]])
+    assert np.allclose(crf.line_scores(long[:300], field.node), crf.with_neighbours(own) @ field.node)
