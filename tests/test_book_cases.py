@@ -15,32 +15,28 @@ def _table(spark, name, rows):
 
 
 def test_campaign_resolution(spark):
+    """A bare symbol takes its book's highest campaign; a suffix names one, and another book's legs don't count."""
+    symbols = ["QX", "QX_1", "QX_3.5", "ZV", "ZV_7", "QX_-1", None]
     pos = _table(spark, "positions", [
-        {"row_id": 1, "book": "B", "row_pos": 0, "symbol": "YUM"},
-        {"row_id": 2, "book": "B", "row_pos": 1, "symbol": "FCX_20"},
-        {"row_id": 3, "book": "B", "row_pos": 2, "symbol": "MARA_4.2"},
-        {"row_id": 4, "book": "B", "row_pos": 3, "symbol": ""},
-        {"row_id": 5, "book": "B", "row_pos": 4, "symbol": "NOPE"},
-        {"row_id": 6, "book": "B", "row_pos": 5, "symbol": "FCX_0"}])
+        {"row_id": n, "book": "B", "row_pos": n, "symbol": s} for n, s in enumerate(symbols)])
     led = _table(spark, "ledger", [
-        {"leg_id": 10, "book": "B", "row_pos": 0, "symbol": "YUM", "campaign_id": 1, "leg_type": "SC"},
-        {"leg_id": 11, "book": "B", "row_pos": 1, "symbol": "FCX", "campaign_id": 20, "leg_type": "SC"},
-        {"leg_id": 12, "book": "B", "row_pos": 2, "symbol": "MARA", "campaign_id": 4, "leg_type": "SP"}])
-    got = {r.row_id: (r.ticker, r.campaign_id, r.has_tranches, r.status)
+        {"leg_id": n, "book": b, "row_pos": n, "symbol": s, "campaign_id": c, "leg_type": "SC"}
+        for n, (b, s, c) in enumerate([("B", "QX", 1), ("B", "QX", 3), ("C", "QX", 9), ("C", "ZV", 7)])])
+    got = {r.row_id: (r.campaign_id, r.has_tranches, r.status)
            for r in campaigns.resolve_campaigns(pos, led).collect()}
-    assert got == {1: ("YUM", 1, False, "ok"), 2: ("FCX", 20, False, "ok"),
-                   3: ("MARA", 4, True, "ok"), 4: ("", None, False, "bad_symbol"),
-                   5: ("NOPE", None, False, "unknown_trade"), 6: ("FCX", None, False, "bad_symbol")}
+    assert got == {0: (3, False, "ok"), 1: (1, False, "ok"), 2: (3, True, "ok"),
+                   3: (None, False, "unknown_trade"), 4: (7, False, "unknown_trade"),
+                   5: (None, False, "bad_symbol"), 6: (None, False, "bad_symbol")}
 
 
-def test_campaign_leg_counts_of_a_closed_campaign(spark):
-    kinds = ["SC"] * 8 + ["SP"] * 2 + ["LC", "LNG"]
+def test_campaign_leg_counts_tell_open_from_closed(spark):
+    legs = [("SC", "Y"), ("SC", None), ("SC", "y"), ("LNG", ""), ("LP", "Y")]
     led = _table(spark, "ledger", [
-        {"leg_id": i, "book": "B", "row_pos": i, "symbol": "UUUU", "campaign_id": 2, "leg_type": k,
-         "is_closed": "Y"} for i, k in enumerate(kinds)])
+        {"leg_id": i, "book": "B", "row_pos": i, "symbol": "ZV", "campaign_id": 5, "leg_type": k,
+         "is_closed": closed} for i, (k, closed) in enumerate(legs)])
     got = {r.leg_type: (r.legs, r.open_legs, r.closed_legs)
            for r in ledger.campaign_leg_counts(led).collect()}
-    assert got == {"SC": (8, 0, 8), "SP": (2, 0, 2), "LC": (1, 0, 1), "LNG": (1, 0, 1)}
+    assert got == {"SC": (3, 2, 1), "LNG": (1, 1, 0), "LP": (1, 0, 1)}
 
 
 def _quotes(spark, rows):
@@ -51,12 +47,12 @@ def _quotes(spark, rows):
 
 def test_one_lookup_per_ticker_fans_out_to_its_rows(spark):
     pos = _table(spark, "positions", [
-        {"row_id": 1, "book": "B", "row_pos": 0, "symbol": "CCJ_17", "holding": "10"},
-        {"row_id": 2, "book": "B", "row_pos": 1, "symbol": "CCJ_4.1", "holding": "10"}])
-    marks = equity.active_equity_marks(pos, _quotes(spark, [("CCJ", 55.5)])).collect()
-    assert sorted((r.row_id, r.ticker, r.price) for r in marks) == [(1, "CCJ", 55.5), (2, "CCJ", 55.5)]
+        {"row_id": 1, "book": "B", "row_pos": 0, "symbol": "KR_2", "holding": "10"},
+        {"row_id": 2, "book": "B", "row_pos": 1, "symbol": "KR_6.3", "holding": "10"}])
+    marks = equity.active_equity_marks(pos, _quotes(spark, [("KR", 55.5)])).collect()
+    assert sorted((r.row_id, r.ticker, r.price) for r in marks) == [(1, "KR", 55.5), (2, "KR", 55.5)]
     requests = equity.ticker_requests(pos).collect()
-    assert [(r.ticker, r.rows, r.row_ids) for r in requests] == [("CCJ", 2, [1, 2])]
+    assert [(r.ticker, r.rows, r.row_ids) for r in requests] == [("KR", 2, [1, 2])]
 
 
 def test_run_summary_counts_distinct_keys(spark):
