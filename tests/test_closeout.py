@@ -1,5 +1,6 @@
 """The close-out fold against a plain sequential model of the same rules."""
 
+import datetime as dt
 import math
 import os
 import re
@@ -11,6 +12,13 @@ from pyspark.sql import functions as F
 
 from tradebook.operators.closeout import close_out
 from tradebook.plans.common import table
+from tradebook.sources.tables import schema_of
+
+
+def _rows(spark, name, rows):
+    schema = schema_of(name)
+    return spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
+
 
 NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 Q = Decimal("0.0001")
@@ -132,3 +140,18 @@ def test_simple_row_with_two_open_legs_is_ambiguous(spark):
     ).withColumn("exp_date", F.to_date(F.lit("2026-11-20")))
     got = [(r.row_id, r.status, r.leg_id) for r in close_out(positions, ledger).collect()]
     assert got == [(1, "ambiguous", None)]
+
+
+def test_a_split_campaign_tells_why_rows_stay_open(spark):
+    """Tranche rows of two expiries and strikes; each takes a leg until its strike, its expiry, then all are used up."""
+    one, two = dt.date(2026, 11, 13), dt.date(2026, 11, 20)
+    rows = [(one, 10.0, "closed"), (one, 10.0, "no_strike_match"), (one, 11.0, "closed"), (one, 11.0, "no_expiry_match"),
+            (two, 12.0, "no_strike_match"), (two, 10.0, "closed"), (two, 10.0, "no_open_leg"), (one, None, "no_open_leg")]
+    positions = _rows(spark, "positions", [
+        {"row_id": n, "book": "B", "row_pos": n, "symbol": f"QX_1.{n}", "sc_dte": 0, "sc_intrinsic_value": 0.0,
+         "sc_exp_date": e, "sc_strike_price": k} for n, (e, k, _) in enumerate(rows)])
+    ledger = _rows(spark, "ledger", [
+        {"leg_id": n, "book": "B", "row_pos": n, "symbol": "QX", "campaign_id": 1, "leg_type": "SC", "exp_date": e,
+         "strike_price": k} for n, (e, k) in enumerate([(one, 10.0), (one, 11.0), (two, 10.0)])])
+    found = {r.row_id: r.status for r in close_out(positions, ledger).collect()}
+    assert found == {n: status for n, (_, _, status) in enumerate(rows)}

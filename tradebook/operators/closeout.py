@@ -95,41 +95,75 @@ def close_out(positions: DataFrame, ledger: DataFrame,
     Columns: row_id, book, row_pos, symbol, ticker, campaign_id, status,
     leg_id, sc_exp_date, last_price. Each campaign's expiring rows and open
     short-call legs become two arrays ordered by sheet and ledger position;
-    the fold walks the rows carrying the legs already used. Rows whose
-    campaign did not resolve form groups of their own (keyed by row_id) and
-    pass through with their status, so the positions are scanned once. Work
-    per campaign is rows x open short calls of that campaign; only campaigns
-    with an expiring row gather their legs.
+    the fold walks the rows carrying the legs already used. A campaign of
+    tranche rows only is split by expiry and strike first, as such a row takes
+    a leg of its own expiry and strike or none; so even one huge campaign is
+    matched by many tasks. Rows whose campaign did not resolve form groups of
+    their own (keyed by row_id) and pass through with their status. Only
+    campaigns with an expiring row gather their legs.
     """
     rows = scope(positions)
     resolved = resolve_campaigns(rows, ledger, carry=(
         "sc_exp_date", "sc_strike_price", "sc_book_price", "last_price"))
     ok = F.col("status") == "ok"
     campaign = ["book", "ticker", "campaign_id"]
-    row_lists = (resolved
+    kinds = resolved.where(ok).groupBy(*campaign).agg(F.bool_and("has_tranches").alias("split"))
+    part = lambda expiry, strike: {"part_expiry": F.when(F.col("split"), F.col(expiry)),
+                                   "part_strike": F.when(F.col("split"), F.col(strike))}
+    row_lists = (resolved.join(kinds, campaign, "left")
                  .withColumn("_solo", F.when(~ok, F.col("row_id")))
-                 .groupBy(*campaign, "_solo")
+                 .withColumns(part("sc_exp_date", "sc_strike_price"))
+                 .groupBy(*campaign, "_solo", "split", "part_expiry", "part_strike")
                  .agg(F.sort_array(F.collect_list(F.struct(
                      "row_pos", "row_id", "symbol", "status", "has_tranches", "sc_exp_date",
                      "sc_strike_price",
                      F.col("sc_book_price").try_cast("decimal(18,4)").alias("book_price"),
                      "last_price"))).alias("rows")))
-    wanted = row_lists.where(F.col("_solo").isNull()).select(*campaign)
     legs = (ledger.where((F.col("leg_type") == "SC") & is_open())
             .select("book", F.col("symbol").alias("ticker"), "campaign_id", "row_pos", "leg_id",
                     "exp_date", "strike_price", premium_of("entry_trade").alias("premium"))
-            .join(wanted, campaign, "left_semi"))
-    leg_lists = (legs.groupBy(*campaign)
+            .join(kinds, campaign))
+    leg_lists = (legs.withColumns(part("exp_date", "strike_price"))
+                 .groupBy(*campaign, "part_expiry", "part_strike")
                  .agg(F.sort_array(F.collect_list(F.struct(
                      "row_pos", "leg_id", "exp_date", "strike_price", "premium"))).alias("legs")))
-    grouped = row_lists.join(leg_lists, campaign, "left")
+    same_part = [row_lists[c].eqNullSafe(leg_lists[c]) for c in ("part_expiry", "part_strike")]
+    grouped = row_lists.join(leg_lists, [*[row_lists[c] == leg_lists[c] for c in campaign], *same_part], "left")
     legs_col = F.coalesce(F.col("legs"), F.array().cast(leg_lists.schema["legs"].dataType))
     init = F.struct(F.array().cast("array<bigint>").alias("used"),
                     F.array().cast(_OUT_TYPE).alias("out"))
-    folded = grouped.select(*campaign, F.explode(
-        F.aggregate("rows", init, _fold_step(legs_col))["out"]).alias("o"))
-    return folded.select("o.row_id", "book", "o.row_pos", "o.symbol", "ticker", "campaign_id",
-                         "o.status", "o.leg_id", "o.sc_exp_date", "o.last_price")
+    folded = grouped.select(*[row_lists[c] for c in campaign], "split", F.explode(
+        F.aggregate("rows", init, _fold_step(legs_col))["out"]).alias("o")).select(
+        "o.row_id", "book", "o.row_pos", "o.symbol", "ticker", "campaign_id",
+        "o.status", "o.leg_id", "o.sc_exp_date", "o.last_price", "split")
+    return _with_reasons(folded, legs, campaign)
+
+
+def _with_reasons(folded: DataFrame, legs: DataFrame, campaign: list[str]) -> DataFrame:
+    """Tell the unmatched rows of split campaigns why: a part knows nothing of the campaign's other legs.
+
+    No leg is left for a row if as many rows have closed one as there are legs,
+    all of them before it; so sums and last places will do, of the campaign
+    and of each expiry in it.
+    """
+    place = F.struct("row_pos", "row_id")
+    closed = (folded.where(F.col("split") & (F.col("status") == "closed"))
+              .groupBy(*campaign, "sc_exp_date").agg(F.count(F.lit(1)).alias("used"), F.max(place).alias("last")))
+    of_expiry = (legs.where("split").groupBy(*campaign, F.col("exp_date").alias("sc_exp_date"))
+                 .agg(F.count(F.lit(1)).alias("legs")).join(closed, [*campaign, "sc_exp_date"], "left"))
+    of_campaign = of_expiry.groupBy(*campaign).agg(
+        F.sum("legs").alias("all_legs"), F.sum("used").alias("all_used"), F.max("last").alias("all_last"))
+    none_left = lambda legs, used, last: F.col(legs).isNull() | F.coalesce(
+        (F.col(used) == F.col(legs)) & (F.col(last) < place), F.lit(False))
+    unmatched = F.coalesce("split", F.lit(False)) & ~F.col("status").isin("closed", "missing_premium")
+    reason = (F.when(~unmatched, F.col("status"))
+              .when(none_left("all_legs", "all_used", "all_last"), "no_open_leg")
+              .when(none_left("legs", "used", "last"), "no_expiry_match")
+              .otherwise("no_strike_match"))
+    return (folded.join(of_campaign, campaign, "left").join(of_expiry, [*campaign, "sc_exp_date"], "left")
+            .withColumn("status", reason)
+            .select("row_id", "book", "row_pos", "symbol", "ticker", "campaign_id", "status", "leg_id",
+                    "sc_exp_date", "last_price"))
 
 
 def status_counts(audit: DataFrame) -> DataFrame:
