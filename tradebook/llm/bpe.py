@@ -30,7 +30,7 @@ BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
 # Memory for encoded words and number of tried pairs of tokens that a worker
 # keeps between batches; beyond it, it starts afresh.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 24 << 20
 PAIRS_KEPT = 400_000
 
 # White space of this length is too much for the fast encoder's pattern.
