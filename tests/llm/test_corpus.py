@@ -77,6 +77,25 @@ def test_near_duplicate_texts_equal_all_pairs(spark, monkeypatch):
     assert ngrams.near_duplicates(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_signatures_part_boilerplate_and_keep_near_copies():
+    shared = _text(1, 600)
+    factors = ngrams._multipliers(*ngrams.bands_and_rows())
+    boilerplate = [ngrams.signature(ngrams.ngram_set(f"{shared} {_text(n, 600)}"), factors)[1] for n in range(2, 300)]
+    assert not ngrams.similar_signatures(boilerplate, None).any()
+    # Of two texts that differ in 11 % of their length at either end, four fifths are shared.
+    words = [_text(n, 900).split() for n in range(200)]
+    ends = [[ngrams.signature(ngrams.ngram_set(" ".join(w[at:at + 805])), factors)[1] for at in (0, 90)] for w in words]
+    assert all(ngrams.similar_signatures([a], [b]).all() for a, b in ends)
+    linked = ngrams.similar_signatures([x for pair in ends for x in pair], None)
+    assert np.array_equal(np.argwhere(np.triu(linked)), [(n, n + 1) for n in range(0, 400, 2)])
+
+
+def test_keys_of_the_same_items_count_once(spark):
+    keys = [(i, k) for k, items in enumerate(["ab", "ab", "abc", "a", "bc", "abc"]) for i in items]
+    found = links.shared_keys(spark.createDataFrame(keys, "item string, key long")).collect()
+    assert sorted((r.key, r.item) for r in found) == [(0, "a"), (0, "b"), (2, "a"), (2, "b"), (2, "c"), (4, "b"), (4, "c")]
+
+
 def test_near_duplicate_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(12, 16))
@@ -93,7 +112,9 @@ def test_near_duplicate_vectors_equal_all_pairs(spark):
     assert got == {n: (root[n], degree[n], root[n] == n) for n in range(len(rows))}
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("hubs", [1, 1000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, hubs):
+    monkeypatch.setattr(links, "HUBS", hubs)
     edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 130)] + [(7, 7)]
     found = {r.item: r.root for r in links.components(spark.createDataFrame(edges, "item long, low long")).collect()}
     assert found == {n: 0 for n in range(41)} | {n: 100 for n in range(100, 130)}

@@ -16,6 +16,10 @@ BLOCK_WEIGHT = 500_000
 # Small groups share tasks of about this summed weight.
 TASK_WEIGHT = 100_000
 
+# Items with the most edges, up to so many, whose smallest neighbours are sent
+# to every task, so that their edges stay where they are.
+HUBS = 1000
+
 _COMPARED = "item binary, n_links long, low binary"
 
 
@@ -26,16 +30,19 @@ def components(edges: DataFrame) -> DataFrame:
     Every round links each item's neighbours to the smallest of them, first
     the larger ones, then the smaller ones, until only stars are left; their
     number of rounds grows with the logarithm of the longest chain. Minima
-    are taken before the shuffle, and only edges move, so a hub costs no task
-    more than its share.
+    are taken before the shuffle. The edges from a hub to larger items, as all
+    groups of look-alikes have them, are not brought together in one task.
     """
     links = (edges.select(F.greatest("item", "low").alias("item"), F.least("item", "low").alias("low"))
              .where("item != low").distinct().checkpoint())
     state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("item", "low"))).first()
     while state[0]:
         near = links.union(links.select("low", "item")).toDF("item", "near")
-        smallest = near.groupBy("item").agg(F.min("near").alias("root"))
-        large = (near.join(smallest, "item").where("near > item")
+        smallest = near.groupBy("item").agg(F.min("near").alias("root"), F.count(F.lit(1)).alias("edges")).checkpoint()
+        hubs = F.broadcast(smallest.orderBy(F.desc("edges"), "item").limit(HUBS))
+        upward = near.where("near > item")
+        large = (upward.join(hubs, "item")
+                 .union(upward.join(hubs.select("item"), "item", "left_anti").join(smallest, "item"))
                  .select(F.col("near").alias("item"), F.least("item", "root").alias("low")).distinct())
         smallest = large.groupBy("item").agg(F.min("low").alias("root"))
         links = (large.join(smallest, "item").where("low != root").select(F.col("low").alias("item"), "root")
@@ -47,21 +54,32 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` (``item``, ``key``) whose key two items or more have, with its smallest item ``low``."""
-    common = (keys.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high"))
-              .where("low != high").drop("high"))
-    return keys.join(common, "key")
-
+    """The rows of ``keys`` (``item``, ``key``) whose key two items or more have.
 
-def _smallest_reached(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix, the first row that it reaches."""
-    label = np.arange(len(linked))
+    Of keys that the very same items have, only the smallest is returned.
+    """
+    common = (keys.groupBy("key")
+              .agg(F.min("item").alias("low"), F.max("item").alias("high"), F.count(F.lit(1)).alias("items"),
+                   F.bit_xor(F.xxhash64("item")).alias("members"))
+              .where("low != high").groupBy("low", "high", "items", "members").agg(F.min("key").alias("key")))
+    return keys.join(common.select("key"), "key")
+
+
+def _reached(linked: np.ndarray, copies: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """For each row of a symmetric matrix with a link: its number, the linked copies, and the first row it reaches."""
+    row, column = np.nonzero(linked)
+    if not len(row):
+        return
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    at, label = row[starts], np.arange(len(linked))
     while True:
-        near = np.minimum(label, np.where(linked, label[None, :], len(label)).min(axis=1))
+        near = label.copy()
+        near[at] = np.minimum(label[at], np.minimum.reduceat(label[column], starts))
         near = near[near]
         if (near == label).all():
-            return label
+            break
         label = near
+    yield from zip(at.tolist(), np.add.reduceat(copies[column], starts).tolist(), label[at].tolist())
 
 
 def compare(members: DataFrame, similar: Callable[[list, list | None], np.ndarray]) -> DataFrame:
@@ -89,7 +107,6 @@ def compare(members: DataFrame, similar: Callable[[list, list | None], np.ndarra
                    .alias("task")))
 
     def linked_in(rows: pd.DataFrame, within: bool) -> Iterator[tuple]:
-        rows = rows.drop_duplicates("item").sort_values("item")
         items, copies = rows["item"].tolist(), rows["copies"].to_numpy()
         payloads = rows["payload"].tolist()
         if within:
@@ -103,11 +120,11 @@ def compare(members: DataFrame, similar: Callable[[list, list | None], np.ndarra
                 found = similar([payloads[i] for i in left], [payloads[i] for i in right])
                 linked[np.ix_(left, right)] = found
                 linked[np.ix_(right, left)] = found.T
-        low = _smallest_reached(linked)
-        for i in np.flatnonzero(linked.any(axis=1)):
-            yield items[i], int(copies[linked[i]].sum()), items[low[i]]
+        for i, others, low in _reached(linked, copies):
+            yield items[i], others, items[low]
 
     def task(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["group", "a", "b", "item"]).sort_values("item")
         found = [x for (_, a, b), part in rows.groupby(["group", "a", "b"], sort=False) if len(part) > 1
                  for x in linked_in(part, a == b)]
         return pd.DataFrame(found, columns=["item", "n_links", "low"])

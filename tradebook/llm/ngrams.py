@@ -1,7 +1,8 @@
 """Near-duplicate texts: a Jaccard join on word n-grams.
 
-MinHash signatures are cut into bands; texts that agree on a whole band meet,
-and every pair that meets is verified on the full sets of n-grams.
+MinHash signatures are cut into bands, and texts that agree on a whole band
+meet. Where their whole signatures look alike too, they are verified on the
+full sets of n-grams; texts that share no more than boilerplate part before.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SIMILARITY = 0.8
 RECALL = 0.999
 # Hash functions that a signature may have.
 HASHES = 160
+# Share of pairs at just that similarity whose signatures may look too unlike.
+UNLIKE = 1e-5
 
 # N-grams hashed at a time, and n-grams shared by two texts or more that are
 # compared at a time: both bound the memory of a step.
@@ -32,6 +35,8 @@ _AT_ONCE = 4096
 _WORDS_KEPT = 500_000
 # A text counts at least so many n-grams when groups are cut into blocks.
 _LEAST_WEIGHT = 250
+# Weight of a signature there: up to 5,000 in a block.
+_SIGNATURE_WEIGHT = 100
 
 
 def bands_and_rows(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = HASHES) -> tuple[int, int]:
@@ -51,6 +56,16 @@ def bands_and_rows(similarity: float = SIMILARITY, recall: float = RECALL, hashe
     return found
 
 
+def least_agreement(hashes: int, similarity: float = SIMILARITY, unlike: float = UNLIKE) -> int:
+    """On how many of ``hashes`` two signatures agree at least, but for a share ``unlike`` of pairs so similar."""
+    fewer = 0.0
+    for agreed in range(hashes + 1):
+        fewer += math.comb(hashes, agreed) * similarity ** agreed * (1 - similarity) ** (hashes - agreed)
+        if fewer > unlike:
+            return agreed
+    return hashes
+
+
 class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > _WORDS_KEPT:
@@ -85,15 +100,40 @@ def _multipliers(bands: int, rows: int) -> np.ndarray:
     return np.random.default_rng(0).integers(1, 2 ** 63, (bands, rows), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def band_hashes(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """One hash per band of the MinHash signature of a non-empty set of n-grams."""
+def signature(grams: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The MinHash signature of a non-empty set of n-grams: a hash of each band, and a byte of each value."""
     flat = factors.reshape(-1, 1)
     least = np.full(len(flat), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(grams), _AT_ONCE):
         np.minimum(least, (flat * grams[None, at:at + _AT_ONCE]).min(axis=1), out=least)
-    least = (least ^ (least >> np.uint64(31))).reshape(factors.shape)
-    mixed = (least * factors).sum(axis=1, dtype=np.uint64) + np.arange(len(factors), dtype=np.uint64)
-    return (mixed * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+    mixed = (least ^ (least >> np.uint64(31))).reshape(factors.shape) * factors
+    bands = mixed.sum(axis=1, dtype=np.uint64) + np.arange(len(factors), dtype=np.uint64)
+    return (bands * np.uint64(0x9E3779B97F4A7C15)).view(np.int64), (mixed >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
+def similar_signatures(left: list, right: list | None) -> np.ndarray:
+    """Pairs of signatures that look alike: enough of them to connect all that such pairs connect.
+
+    A signature that was reached is compared only with those not reached yet,
+    so a group of near copies takes one pass. Of two blocks only the pairs
+    across are returned; those within connect the rest.
+    """
+    both = left + (right or [])
+    waiting, values = np.arange(len(both)), np.frombuffer(b"".join(both), np.uint8).reshape(len(both), -1).T
+    enough, rest = least_agreement(len(values)), values
+    linked, reached = np.zeros((len(both), len(both)), bool), []
+    while len(waiting):
+        if reached:
+            at = reached.pop()
+        else:
+            at, waiting, rest = waiting[0], waiting[1:], rest[:, 1:]
+        alike = (rest == values[:, at, None]).sum(axis=0, dtype=np.uint8) >= enough
+        if alike.any():
+            found = waiting[alike]
+            linked[at, found] = linked[found, at] = True
+            reached.extend(found)
+            waiting, rest = waiting[~alike], rest[:, ~alike]
+    return linked if right is None else linked[:len(left), len(left):]
 
 
 def similar_texts(left: list, right: list | None, similarity: float = SIMILARITY) -> np.ndarray:
@@ -137,21 +177,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
         def signatures(texts: list) -> list[tuple]:
             sets = [ngram_set(t) for t in texts]
-            return [(len(s), band_hashes(s, factors)) if len(s) else (0, []) for s in sets]
+            return [(len(s), *signature(s, factors)) if len(s) else (0, [], b"") for s in sets]
 
         return signatures
 
     source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     item = F.unhex(F.md5(F.col("text").cast("binary")))
-    signed = (with_text_columns(source.withColumn("item", item), make, {"grams": "long", "bands": "array<long>"})
-              .select("id", F.when(F.col("grams") > 0, F.col("item")).alias("item"), "grams", "bands").checkpoint())
+    signed = (with_text_columns(source.withColumn("item", item), make,
+                                {"grams": "long", "bands": "array<long>", "signature": "binary"})
+              .select("id", F.when(F.col("grams") > 0, F.col("item")).alias("item"), "grams", "bands", "signature")
+              .checkpoint())
     items = (signed.where("item is not null").groupBy("item")
              .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"), F.first("bands").alias("bands"),
+                  F.first("signature").alias("signature"),
                   F.greatest(F.first("grams"), F.lit(_LEAST_WEIGHT)).alias("weight")))
     met = links.shared_keys(items.select("item", F.explode("bands").alias("key")))
-    groups = links.components(met.select("item", "low")).withColumnRenamed("root", "group")
-    # One text for each item that met another: that of the row with the smallest key.
-    wanted = groups.join(items.drop("bands"), "item")
+    in_bands = met.join(items, "item").select(
+        F.col("key").alias("group"), "item", "copies", F.lit(_SIGNATURE_WEIGHT).alias("weight"),
+        F.col("signature").alias("payload"))
+    alike = links.compare(in_bands.checkpoint(), similar_signatures)
+    groups = links.components(alike.select("item", "low")).withColumnRenamed("root", "group")
+    # One text for each item that looks like another: that of the row with the smallest key.
+    wanted = groups.join(items.drop("bands", "signature"), "item")
     texts = source.select(F.col("id").alias("first"), item.alias("item"), F.col("text").alias("payload"))
     members = (wanted.join(texts, (wanted["item"] == texts["item"]) & wanted["first"].eqNullSafe(texts["first"]))
                .select(wanted["item"], "group", "copies", "weight", "payload"))
