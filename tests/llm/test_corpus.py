@@ -254,3 +254,20 @@ def test_a_text_of_many_short_lines_is_scored_whole_in_little_memory():
     assert abs(quality([long[:-50_000] + [b"plain words"] * 50_000])[0] - together[0]) > 1e-3
     own = np.array([crf.line_features(x) for x in long[:300]])
     assert np.allclose(crf.line_scores(long[:300], field.node), crf.with_neighbours(own) @ field.node)
+
+
+def test_kinds_of_abuse_part_words_that_do_not_go_together():
+    rng = np.random.default_rng(0)
+    kind = rng.integers(0, 2, 300)
+    x = (rng.random((300, 8)) < np.where(kind[:, None] == (np.arange(8) >= 4), 0.8, 0.05)).astype(float)
+    toxic = np.arange(300) < 200
+    found = toxicity.kinds(x, toxic)
+    first = found[toxic, 0] == kind[toxic]
+    assert max(first.mean(), 1 - first.mean()) > 0.9 and not found[~toxic].any()
+    assert not toxicity.kinds(x, np.zeros(300, bool)).any() and not toxicity.kinds(x[:0], toxic[:0]).any()
+
+
+def test_earlier_categories_change_later_ones():
+    weights = {"kind_a": np.array([4.0, -2.0]), "kind_b": np.array([0.0, 3.0, -1.0]), "toxic": np.array([0.0, 1.0, 2.0, -1.0])}
+    a, b, toxic = toxicity.Chain(["word"], weights).probabilities(np.array([[0.0], [1.0]])).T
+    assert np.allclose(b, 1 / (1 + np.exp(1 - 3 * a))) and np.allclose(toxic, 1 / (1 + np.exp(1 - a - 2 * b)))

@@ -16,16 +16,8 @@ from pyspark.sql import functions as F
 from tradebook.llm import linear
 from tradebook.llm.texts import with_text_columns
 
-# Words that mark two finer categories in English texts labelled toxic.
-NAMES = "idiot|loser|moron|clown|scum|trash|fool|jerk"
-CONTEMPT = "pathetic|worthless|disgusting|stupid|useless|ugly"
-
-# The chain in order: category to SQL condition on a labelled text.
-CATEGORIES = {
-    "name_calling": f"toxic = 1 and lower(text) rlike '\\\\b({NAMES})\\\\b'",
-    "contempt": f"toxic = 1 and lower(text) rlike '\\\\b({CONTEMPT})\\\\b'",
-    "toxic": "toxic = 1",
-}
+# The chain in order: two kinds of abuse that the labelled texts show, then toxicity itself.
+CATEGORIES = ("kind_a", "kind_b", "toxic")
 FOLDS = 3
 # Probability from which a text counts as toxic.
 THRESHOLD = 0.5
@@ -44,6 +36,25 @@ class Chain(NamedTuple):
         return x[:, len(self.words):]
 
 
+def kinds(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Two kinds of abuse, as columns of 0 and 1: which of the ``toxic`` rows of ``x`` are rich in the words of each.
+
+    The words are parted where they go together least, along the main axis of
+    their covariance in toxic texts. A text may be of both kinds or of neither.
+    """
+    found = np.zeros((len(x), 2))
+    own = x[toxic]
+    if not own.any():
+        return found
+    off = own - own.mean(axis=0)
+    axis = np.linalg.eigh(off.T @ off)[1][:, -1]
+    axis *= np.sign(axis[np.abs(axis).argmax()])
+    for n, side in enumerate((np.maximum(axis, 0), np.maximum(-axis, 0))):
+        rich = own @ side
+        found[toxic, n] = rich > rich.mean()
+    return found
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Chain:
     """Fit the chain on at most :data:`linear.SAMPLE_ROWS` rows of ``docs`` that ``labels`` marks toxic 0 or 1.
 
@@ -51,14 +62,13 @@ def fit_chain(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Chain:
     """
     marked = labels.where("toxic in (0, 1)").groupBy(key).agg(F.max("toxic").alias("toxic"))
     known = linear.sample(docs.select(key, F.col("text").cast("string").alias("text")), marked, key)
-    words = linear.telling_words(known, CATEGORIES)
-    conditions = [F.coalesce(F.expr(c), F.lit(False)).alias(f"is_{n}") for n, c in CATEGORIES.items()]
-    x, rows = linear.matrix(known.select(F.xxhash64(key).alias("fold"), "text", *conditions), words,
-                            ["fold", *[f"is_{n}" for n in CATEGORIES]])
+    words = linear.telling_words(known, {"is_toxic": "toxic = 1"}, k=linear.FEATURES * len(CATEGORIES))
+    x, rows = linear.matrix(known.select(F.xxhash64(key).alias("fold"), "text", "toxic"), words, ["fold", "toxic"])
     fold = np.array([r["fold"] % FOLDS for r in rows], int)
+    toxic = np.array([r["toxic"] == 1 for r in rows], bool)
+    marks = dict(zip(CATEGORIES, np.column_stack([kinds(x, toxic), toxic]).T))
     weights = {}
-    for category in CATEGORIES:
-        y = np.array([r[f"is_{category}"] for r in rows], float)
+    for category, y in marks.items():
         if not y.any():
             weights[category] = np.append(np.zeros(x.shape[1]), -10.0)
             x = np.hstack([x, np.zeros((len(x), 1))])
