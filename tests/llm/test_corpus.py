@@ -153,7 +153,7 @@ def test_licence_phrases_equal_a_plain_search(spark):
 def test_counts_of_the_quality_rules(spark):
     assert rules.repeated_words("a b c d e x a b c d e".split()) == 10
     assert rules.repeated_words(["a"] * 6) == 6 and rules.repeated_words("a b c d e f".split()) == 0
-    assert rules.text_counts("a# b\n\n \na# b\né") == (5, 7, 2, 3, 1, 0)
+    assert rules.text_counts("a# b\n\n \na# b\né") == (5, 7, 2, 1, 0, 2, 2)
     texts = [_text(n) for n in range(30)] + [None, "", "few words", "$$ %% " * 3 + _text(99).replace(" ", " ## ")]
     got = {r.doc_id: r for r in rules.judge(_docs(spark, texts)).collect()}
     assert len(got) == len(texts) and all(got[n].kept for n in range(30))
@@ -168,11 +168,47 @@ def test_junk_in_a_third_of_a_source_is_still_rejected(spark):
     assert {r.doc_id for r in rules.judge(docs).collect() if not r.kept} == junk
 
 
+def test_what_is_usual_equals_exact_quantiles(spark):
+    draw = random.Random(5)
+    rows = [(lang, lang + source, " ".join("x" * draw.randint(least, least + 8) for _ in range(40)))
+            for lang, source, least, n in (("en", "a", 2, 400), ("en", "b", 6, 50), ("de", "a", 9, 250)) for _ in range(n)]
+    lengths = [(lang, source, np.mean([len(w) for w in text.split()])) for lang, source, text in rows]
+
+    def exact(lang, source):
+        """Median and spread of a group, averaged with those of its language and of all by their sizes."""
+        middle = spread = None
+        for group in ([v for *_, v in lengths], [v for l, _, v in lengths if l == lang],
+                      [v for l, s, v in lengths if (l, s) == (lang, source)]):
+            low, own = np.quantile(group, [rules.LOW, 0.5])
+            share = len(group) / (len(group) + rules.PRIOR_ROWS) if middle else 1
+            apart = share * (1 - share) * abs(own - (middle or 0))
+            spread = share * (own - low) + (1 - share) * (spread or 0) + apart
+            middle = share * own + (1 - share) * (middle or 0)
+        return middle, spread
+
+    limits = rules.thresholds(rules.measure(spark.createDataFrame(rows, "lang string, source string, text string")))
+    found = {(r.of_lang, r.of_source): (r.usual_word_length, r.spread_word_length) for r in limits.collect()}
+    assert set(found) == {("en", "ena"), ("en", "enb"), ("de", "dea")}
+    for group, values in found.items():
+        assert values == pytest.approx(exact(*group), rel=0.05)
+
+
+def test_a_text_is_judged_by_what_its_source_usually_shows(spark):
+    def written(n, mark):
+        return " ".join(w + mark if k % 2 else w for k, w in enumerate(_text(n).split()))
+
+    # Made-up code has brackets after every other word; prose, three quarters of the texts, has none.
+    rows = [(n, written(n, "" if n % 4 else "()"), "en", "prose" if n % 4 else "code") for n in range(800)]
+    rows += [(900, written(900, "()"), "en", "code"), (901, written(900, "()"), "en", "prose")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in rules.judge(docs).where("not kept").collect()] == [901]
+
+
 def test_one_more_document_hardly_moves_a_limit(spark):
     def limit(n):
         rows = [("en", "large", "word " * 20)] * 400 + [("en", "small", "longerwords " * 20)] * n
         found = rules.thresholds(rules.measure(spark.createDataFrame(rows, "lang string, source string, text string")))
-        return found.where("of_source = 'small'").first().max_word_length
+        return found.where("of_source = 'small'").first().usual_word_length
 
     few, less, more, many = map(limit, (1, 99, 100, 390))
     assert few < 5 < less <= more < less + 0.1 and more + 1 < many < 11

@@ -1,9 +1,9 @@
 """Quality rules whose thresholds follow each language and source.
 
-What is normal differs between sources: code has symbols, verse repeats its
-lines. Instead of one cutoff for all, quantile sketches of every measure are
-kept for each language and source, and a document fails a measure only where
-it lies far outside what its own group usually shows.
+What is normal differs between sources: code is full of punctuation, verse
+repeats its words, German ones are long. Instead of one cutoff for all, quantile
+sketches of every measure are kept for each language and source, and a document
+fails a measure only where it lies far outside what its own group usually shows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 # Words in a window whose repetition counts.
 WINDOW = 5
+# Words in a block within which close repeats count; longer texts repeat more words
+# anyway, blocks of one length don't.
+BLOCK = 50
 # Limits that hold everywhere: fewest words, and greatest percentage of repeated words.
 MIN_WORDS = 10
 MAX_REPEATED = 20
@@ -33,27 +36,30 @@ BROADCAST_ROWS = 50_000
 
 
 class Measure(NamedTuple):
-    """A share or length per document; ``slack`` is how far beyond the limit of its group a document may lie.
+    """A share or length per document; ``least`` is how far above the usual value every document may lie.
 
-    It is SQL on the document's counts, as few words or lines vary more.
+    Both are SQL on the document's counts. ``least`` matters only in groups whose
+    documents hardly differ.
     """
 
     name: str
     value: str
-    slack: str
+    least: str
 
 
 MEASURES = [
-    Measure("symbols", "n_symbols / word_chars", "0.05"),
-    Measure("dup_lines", "n_dup_lines / n_lines", "0.2 + 1 / n_lines"),
-    Measure("word_length", "word_chars / n_words", "0.5 + 12 / sqrt(n_words)"),
+    Measure("marks", "n_marks / word_chars", "0.01 + 1 / n_words"),
+    Measure("close_repeats", "n_close_repeats / n_words", "0.02"),
+    Measure("word_length", "word_chars / n_words", "0.1"),
 ]
-# A limit lies so many times as far above the median as this low quantile lies below it.
+# The usual value of a group is its median; its spread is how far this low quantile lies below.
 LOW = 0.1
-REACH = 3.0
+# Spreads that a document may lie above the usual value. Averages over few words vary
+# more, with the square root of their number.
+REACH = "3 + 40 / sqrt(n_words)"
 
-_COUNTS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_lines": "long",
-           "n_dup_lines": "long", "n_repeat_words": "long"}
+_COUNTS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
+           "n_repeat_words": "long", "n_marks": "long", "n_close_repeats": "long"}
 
 
 def repeated_words(words: list) -> int:
@@ -70,13 +76,19 @@ def repeated_words(words: list) -> int:
 
 
 def text_counts(text: str | None) -> tuple[int, ...]:
-    """The counts of a text, in the order of the measured columns."""
+    """The counts of a text, in the order of the measured columns.
+
+    Marks are characters of words that are neither letters nor digits; a close
+    repeat is a word that stands earlier in the same block of :data:`BLOCK` words.
+    """
     if not text:
         return (0,) * len(_COUNTS)
     words = text.encode("utf-8", "replace").split()
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
-    return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines), len(lines) - len(set(lines)), repeated_words(words))
+    chars = len(text) - sum(map(text.count, SPACES))
+    distinct = sum(len(set(words[at:at + BLOCK])) for at in range(0, len(words), BLOCK))
+    return (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
+            repeated_words(words), chars - sum(map(str.isalnum, text)), len(words) - distinct)
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -90,11 +102,13 @@ def _value(m: Measure) -> Column:
 
 
 def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """The limit of each measure (``max_<name>``) per language and source, without the slack.
+    """What is usual in each language and source: ``usual_<name>`` and ``spread_<name>`` of every measure.
 
-    It comes from the lower half of a group's values only: junk has high ones,
-    so it can't lift the limit until it is half of the group. The more documents
+    Both come from the lower half of a group's values only: junk has high ones,
+    so it can't lift a limit until it is half of the group. The more documents
     a group has, the less its language counts; no size changes a limit at once.
+    While a small group differs from its language, its spread is the wider for it,
+    so an unusual source isn't rejected for being small.
     Sketches are summed up in every task first, so a source with most of the
     rows costs no more than any other.
     """
@@ -105,19 +119,21 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     languages = groups.groupBy(F.col("of_lang").alias("in_lang")).agg(*merged)
     both = groups.alias("g").join(languages.alias("l"), F.col("of_lang").eqNullSafe(F.col("in_lang")))
 
-    def limit(m: Measure) -> Column:
-        def quantile(q: float) -> Column:
-            found = None
-            for sketch in (F.lit(everywhere[m.name]), F.col(f"l.{m.name}"), F.col(f"g.{m.name}")):
-                n = F.kll_sketch_get_n_double(sketch)
-                own = F.kll_sketch_get_quantile_double(F.when(n > 0, sketch), F.lit(q))
-                found = own if found is None else F.coalesce((n * own + PRIOR_ROWS * found) / (n + PRIOR_ROWS), found)
-            return found
-
-        low, middle = quantile(LOW), quantile(0.5)
-        return (middle + REACH * (middle - low)).alias(f"max_{m.name}")
+    def usual(m: Measure) -> list[Column]:
+        middle = spread = None
+        for sketch in (F.lit(everywhere[m.name]), F.col(f"l.{m.name}"), F.col(f"g.{m.name}")):
+            n = F.kll_sketch_get_n_double(sketch)
+            own, low = [F.kll_sketch_get_quantile_double(F.when(n > 0, sketch), F.lit(q)) for q in (0.5, LOW)]
+            if middle is None:
+                middle, spread = own, own - low
+                continue
+            weight = n / (n + PRIOR_ROWS)
+            apart = weight * (1 - weight) * F.abs(own - middle)
+            spread = F.coalesce(weight * (own - low) + (1 - weight) * spread + apart, spread)
+            middle = F.coalesce(weight * own + (1 - weight) * middle, middle)
+        return [middle.alias(f"usual_{m.name}"), spread.alias(f"spread_{m.name}")]
 
-    return both.select("of_lang", "of_source", *map(limit, MEASURES)).checkpoint()
+    return both.select("of_lang", "of_source", *[c for m in MEASURES for c in usual(m)]).checkpoint()
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -140,7 +156,10 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
                    | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
     within = F.lit(True)
     for m in MEASURES:
-        within &= F.coalesce(_value(m) <= F.col(names[f"max_{m.name}"]) + F.expr(m.slack), F.lit(True))
+        usual, spread = F.col(names[f"usual_{m.name}"]), F.col(names[f"spread_{m.name}"])
+        # Measured only where there are words, so the divisions by their number are safe.
+        limit = F.when(F.col("n_words") > 0, usual + spread * F.expr(REACH) + F.expr(m.least))
+        within &= F.coalesce(_value(m) <= limit, F.lit(True))
     judged = measured.join(limits, F.col(lang).eqNullSafe(F.col(names["of_lang"]))
                            & F.col(source).eqNullSafe(F.col(names["of_source"])), "left")
     return (judged.withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & within)
