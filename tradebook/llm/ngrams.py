@@ -32,7 +32,7 @@ UNLIKE = 1e-5
 # compared at a time: both bound the memory of a step.
 _AT_ONCE = 4096
 # Distinct words whose hashes a worker keeps.
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 200_000
 # A text counts at least so many n-grams when groups are cut into blocks.
 _LEAST_WEIGHT = 250
 # Weight of a signature there: up to 5,000 in a block.
