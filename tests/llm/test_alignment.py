@@ -1,7 +1,8 @@
 """Token alignment of two vocabularies against a walk over both token lists, on made-up texts."""
 
 import os
-from collections import Counter, defaultdict
+import tracemalloc
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
@@ -78,6 +79,17 @@ def test_rare_pairs_are_joined_and_count_alike(spark, vocabulary, pieces, monkey
     assert alignment.with_link_counts(alignment.align(docs.limit(0), vocabulary, pieces), 32_000).count() == 0
 
 
+def test_memory_does_not_follow_the_number_of_texts(vocabulary, pieces, monkeypatch):
+    monkeypatch.setattr(alignment, "with_text_columns", lambda docs, make, *_: make())
+    align = alignment.align(None, vocabulary, pieces)
+    texts = [f"The river ran past mill {n} and on to the sea. " * 40 for n in range(500)]
+    tracemalloc.start()
+    deque(align(texts), maxlen=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_pointers_lead_to_the_last_token_of_a_long_group():
     # A's tokens end at even places, B's at odd ones but for the last: one group.
     ends_a = np.arange(2, 2002, 2)

@@ -23,7 +23,7 @@ from tradebook.llm.texts import free_name, with_text_columns
 from tradebook.session import work_dir
 
 # Bytes of text aligned at a time, but for longer texts.
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 18
 # Id pairs with at least one link in so many are looked up in a table that
 # every task gets, which can't hold more pairs than that.
 FREQUENT_PAIRS = 200_000
