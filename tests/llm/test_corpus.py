@@ -121,6 +121,32 @@ def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, hubs):
     assert links.components(spark.createDataFrame([], "item long, low long")).count() == 0
 
 
+def test_stars_are_not_linked_anew(spark):
+    edges = spark.createDataFrame([(n, n % 10) for n in range(10, 200)], "item long, low long")
+    context = spark.sparkContext
+    context.setJobGroup("stars", "components of stars")
+    found = {r.item: r.root for r in links.components(edges).collect()}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {n: n % 10 for n in range(200)}
+    jobs_run = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup("stars")]
+    # Each stage leaves files for each of its tasks, however few the rows.
+    assert 0 < len({s for job in jobs_run for s in job.stageIds}) <= 12
+
+
+def test_texts_are_moved_once_to_drop_near_duplicates(spark, tmp_path):
+    docs = _docs(spark, [_text(n % 7) for n in range(20)])
+    docs.union(docs).write.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ngrams.keep_one_of_each(spark.read.parquet(f"{tmp_path}/docs"))
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(7))
+        plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ReusedExchange" in plan
+
+
 def test_shards_hold_the_mixture_and_slots_have_no_gaps(spark):
     rows = [(n, "big" if n % 3 else None if n % 2 else f"s{n % 7}", n) for n in range(1003)]
     table = spark.createDataFrame(rows, "key long, source string, slot long")

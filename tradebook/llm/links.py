@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Summed weight up to which a group is compared in one piece. A larger group
@@ -17,7 +17,7 @@ BLOCK_WEIGHT = 500_000
 TASK_WEIGHT = 100_000
 
 # Items with the most edges, up to so many, whose smallest neighbours are sent
-# to every task, so that their edges stay where they are.
+# to every task, so that their edges need not meet in one.
 HUBS = 1000
 
 _COMPARED = "item binary, n_links long, low binary"
@@ -29,28 +29,27 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``item`` and ``low`` of any one orderable type.
     Every round links each item's neighbours to the smallest of them, first
     the larger ones, then the smaller ones, until only stars are left; their
-    number of rounds grows with the logarithm of the longest chain. Minima
-    are taken before the shuffle. The edges from a hub to larger items, as all
-    groups of look-alikes have them, are not brought together in one task.
+    number of rounds grows with the logarithm of the longest chain. The edges
+    from a hub to larger items, as all groups of look-alikes have them, are
+    not brought together in one task.
     """
     links = (edges.select(F.greatest("item", "low").alias("item"), F.least("item", "low").alias("low"))
              .where("item != low").distinct().checkpoint())
-    state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("item", "low"))).first()
-    while state[0]:
+    while True:
         near = links.union(links.select("low", "item")).toDF("item", "near")
         smallest = near.groupBy("item").agg(F.min("near").alias("root"), F.count(F.lit(1)).alias("edges")).checkpoint()
-        hubs = F.broadcast(smallest.orderBy(F.desc("edges"), "item").limit(HUBS))
-        upward = near.where("near > item")
-        large = (upward.join(hubs, "item")
-                 .union(upward.join(hubs.select("item"), "item", "left_anti").join(smallest, "item"))
-                 .select(F.col("near").alias("item"), F.least("item", "root").alias("low")).distinct())
-        smallest = large.groupBy("item").agg(F.min("low").alias("root"))
-        links = (large.join(smallest, "item").where("low != root").select(F.col("low").alias("item"), "root")
-                 .union(smallest).toDF("item", "low").distinct().checkpoint())
-        before, state = state, links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("item", "low"))).first()
-        if state == before:
-            break
-    return links.union(links.select("low", "low").distinct()).toDF("item", "root")
+        # In a star only the smallest item has several edges.
+        if smallest.where("edges > 1 and root < item").isEmpty():
+            return smallest.select("item", F.least("item", "root").alias("root"))
+        hubs = smallest.orderBy(F.desc("edges"), "item").limit(HUBS).select(F.col("item").alias("low"), F.col("root").alias("known"))
+        # What a hub's edge needs is known before the join, so there it goes by its larger item.
+        upward = (links.join(F.broadcast(hubs), "low", "left")
+                  .withColumn("at", F.when(F.col("known").isNull(), F.col("low")).otherwise(F.col("item"))))
+        large = upward.join(smallest.select(F.col("item").alias("at"), "root"), "at").select(
+            "item", F.least("low", F.coalesce("known", "root")).alias("low"))
+        small = large.withColumn("root", F.min("low").over(Window.partitionBy("item")))
+        links = (small.select("root", F.explode(F.array("item", "low")).alias("item")).where("item != root")
+                 .select("item", F.col("root").alias("low")).distinct().checkpoint())
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:

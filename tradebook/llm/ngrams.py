@@ -221,5 +221,8 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     found = (near_duplicates(marked, own, text).where(F.col(own).isNotNull()).groupBy(own)
              .agg(F.bool_or(F.col(own) == F.col("class_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
              .where("not stays or rows > 1").checkpoint())
-    repeated = marked.join(found.where("stays").select(own), own, "left_semi").dropDuplicates([own])
-    return marked.join(found.select(own), own, "left_anti").union(repeated).drop(own)
+    # Both joins read the same rows, so texts are moved once.
+    keyed = marked.where(F.col(own).isNotNull())
+    repeated = keyed.join(found.where("stays").select(own), own, "left_semi").dropDuplicates([own])
+    others = keyed.join(found.select(own), own, "left_anti")
+    return others.union(repeated).drop(own).union(docs.where(F.col(key).isNull()))
